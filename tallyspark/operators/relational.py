@@ -112,13 +112,12 @@ def pair_with_parent(
 
     Rows whose parent is null or names no row are left out.
     """
+    parent_key = fresh_name(df.columns, "parent_key")
     parents = df.select(
-        col(id_column).alias(f"{prefix}{id_column}"),
+        col(id_column).alias(parent_key),
         *[col(c).alias(f"{prefix}{c}") for c in carry],
     )
-    return df.join(parents, col(parent_column) == F.col(f"{prefix}{id_column}"), "inner").drop(
-        f"{prefix}{id_column}"
-    )
+    return df.join(parents, col(parent_column) == F.col(parent_key), "inner").drop(parent_key)
 
 
 def lookup(

@@ -8,8 +8,10 @@ target warehouse; both describe one customer summary keyed by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyspark.operators import reconcile
+from tallyspark.operators import aggregate, ordering, reconcile, relational
+from tallyspark.sources import catalog
 from tallyspark.sources.files import read_table
 
 SOURCE_TABLE = "recon_source"
@@ -55,3 +57,51 @@ def recon_unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def recon_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names, positions and types of both extracts side by side."""
     return reconcile.schema_comparison(*_pair(spark, data_dir))
+
+
+def non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null values of every target column, each under the column's own name."""
+    return aggregate.non_null_counts(read_table(spark, data_dir, TARGET_TABLE))
+
+
+def column_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sum of each amount column of the source extract (0 when empty)."""
+    return aggregate.column_totals(read_table(spark, data_dir, SOURCE_TABLE), AMOUNT_COLUMNS)
+
+
+def fill_numeric_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source extract with missing numbers (null, NaN) replaced by zero."""
+    return reconcile.fill_numeric_nulls(read_table(spark, data_dir, SOURCE_TABLE))
+
+
+def transpose_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null counts of both extracts laid out as one row per compared column."""
+    source, target = _pair(spark, data_dir)
+    compared = [c for c in source.columns if c not in KEYS]
+    measures = aggregate.non_null_counts(source, compared).withColumn("side", F.lit("Source")).unionByName(
+        aggregate.non_null_counts(target, compared).withColumn("side", F.lit("Target"))
+    )
+    return aggregate.transpose(measures, "side", ["Source", "Target"], compared)
+
+
+def join_using_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source and target sales side by side for every pair of rows sharing the key."""
+    source, target = _pair(spark, data_dir)
+    s = source.select(*KEYS, F.col("total_sales").alias("source_total_sales"))
+    t = target.select(*KEYS, F.col("total_sales").alias("target_total_sales"))
+    return relational.join_using(s, t, KEYS, "inner")
+
+
+def union_all_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target rows appended below source rows by position, sorted by customer."""
+    source, target = _pair(spark, data_dir)
+    return ordering.union_by_position_sorted(source, target, [F.col("customer_id")])
+
+
+# Row count per category, run by SQL over the target registered as a view.
+CATEGORY_COUNT_SQL = "SELECT category, count(*) AS n FROM recon_target_view GROUP BY category"
+
+
+def sql_temp_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count per category of the target, by SQL over a session view."""
+    return catalog.sql_over_view(read_table(spark, data_dir, TARGET_TABLE), "recon_target_view", CATEGORY_COUNT_SQL)

@@ -78,7 +78,7 @@ def read_delimited_schema(
     Fields beyond the schema are ignored, missing fields are null, and a
     field that is not a valid value of its type is null (permissive mode).
     """
-    reader = spark.read.schema(ddl).option("mode", "PERMISSIVE")
+    reader = spark.read.schema(ddl).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     return reader.csv(
@@ -92,7 +92,7 @@ def read_delimited_schema(
 
 def read_csv_positional(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
     """Delimited files read as text columns named by position; no header handling."""
-    df = spark.read.csv(
+    df = spark.read.option("recursiveFileLookup", "true").csv(
         path,
         sep=sep,
         header=False,
