@@ -149,3 +149,41 @@ def file_lineage(spark: SparkSession, path: str) -> DataFrame:
     """Per Parquet file under ``path``: its full location and its number of rows."""
     tagged = with_source_file(read_parquet(spark, path), "file_path")
     return tagged.groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# --- the same reports stated in plain SQL over a ``ledger_entries`` table ----
+# (DuckDB dialect; used to check the Spark plans above)
+
+ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM ledger_entries"
+SUM_BY_ACCOUNT_SQL = "SELECT acct, CAST(sum(amt) AS DECIMAL(28,2)) AS total FROM ledger_entries GROUP BY acct"
+ROWS_PER_CUSTOMER_SQL = "SELECT cust, CAST(count(*) AS BIGINT) AS n FROM ledger_entries GROUP BY cust"
+AMOUNT_RANGE_SQL = "SELECT min(amt) AS min_amt, max(amt) AS max_amt FROM ledger_entries"
+CUSTOMER_ACCOUNTS_SQL = "SELECT DISTINCT cust, acct FROM ledger_entries"
+AMOUNT_BY_TYPE_SQL = """
+SELECT cust,
+       CAST(sum(amt) FILTER (WHERE entry_type = 'C') AS DECIMAL(28,2)) AS "C",
+       CAST(sum(amt) FILTER (WHERE entry_type = 'D') AS DECIMAL(28,2)) AS "D",
+       CAST(sum(amt) FILTER (WHERE entry_type = 'R') AS DECIMAL(28,2)) AS "R"
+FROM ledger_entries GROUP BY cust
+"""
+TYPE_NAMES_SQL = """
+SELECT entry_id, entry_type,
+       CASE entry_type WHEN 'C' THEN 'credit' WHEN 'D' THEN 'debit' WHEN 'R' THEN 'reversal' END AS type_name
+FROM ledger_entries
+"""
+PROJECTED_ENTRIES_SQL = """
+SELECT entry_id, cust AS customer, amt AS amount, entry_ts, 'ledger' AS source FROM ledger_entries
+"""
+LARGE_DEBITS_SQL = "SELECT * FROM ledger_entries WHERE entry_type = 'D' AND amt > 1000.00"
+ENTRY_RECORDS_SQL = """
+SELECT entry_id, concat_ws('|', cust, acct, entry_type, CAST(amt AS VARCHAR)) AS record FROM ledger_entries
+"""
+ENTRIES_BY_AMOUNT_SQL = "SELECT * FROM ledger_entries ORDER BY amt DESC NULLS LAST, entry_id"
+FIRST_ENTRIES_SQL = "SELECT * FROM ledger_entries ORDER BY entry_ts, entry_id LIMIT 100"
+CUSTOMER_BALANCE_SQL = """
+SELECT cust,
+       CAST(coalesce(sum(CASE WHEN entry_type = 'C' THEN amt WHEN entry_type = 'D' THEN -amt END), 0)
+            AS DECIMAL(38,2)) AS total_remaining_amount
+FROM ledger_entries GROUP BY cust ORDER BY cust
+"""
+ALL_ENTRIES_SQL = "SELECT * FROM ledger_entries"

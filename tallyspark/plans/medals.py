@@ -211,3 +211,58 @@ def medal_validated_totals_job(spark: SparkSession, input_path: str, output_path
     written = spark.read.text(output_path)
     parts = F.split(F.col("value"), ",(?=[^,]*$)")
     return written.select(parts[0].alias("country"), parts[1].cast("bigint").alias("total"))
+
+
+# --- the same reports stated in plain SQL over ``medal_records`` and
+# ``medal_lines`` (DuckDB dialect; used to check the Spark plans above) ---
+
+MEDALS_PER_COUNTRY_SQL = "SELECT country, CAST(sum(total_medals) AS BIGINT) AS total FROM medal_records GROUP BY country"
+SWIMMING_BY_COUNTRY_SQL = """
+SELECT country, sport, CAST(sum(total_medals) AS BIGINT) AS total
+FROM medal_records WHERE sport = 'Swimming' GROUP BY country, sport
+"""
+_TOP_COUNTRY = """
+(SELECT country FROM medal_records WHERE country IS NOT NULL
+ GROUP BY country ORDER BY count(*) DESC, country LIMIT 1)
+"""
+TOP_COUNTRY_BY_YEAR_SQL = f"""
+SELECT country, year, CAST(sum(total_medals) AS BIGINT) AS total
+FROM medal_records WHERE country = {_TOP_COUNTRY} GROUP BY country, year ORDER BY year DESC
+"""
+TOP_COUNTRY_TOTAL_SQL = f"""
+SELECT country, CAST(sum(total_medals) AS BIGINT) AS total
+FROM medal_records WHERE country = {_TOP_COUNTRY} GROUP BY country
+"""
+MEDAL_ROWS_SQL = """
+SELECT name, country, year, sport, 'gold' AS medal_type, gold_medals AS medal_count FROM medal_records
+UNION ALL
+SELECT name, country, year, sport, 'silver', silver_medals FROM medal_records
+UNION ALL
+SELECT name, country, year, sport, 'bronze', bronze_medals FROM medal_records
+"""
+SWIMMING_ANY_CASE_SQL = "SELECT * FROM medal_records WHERE lower(sport) = 'swimming'"
+ROWS_PER_SPORT_SQL = "SELECT sport, count(*) AS n FROM medal_records GROUP BY sport"
+MEDALS_AS_TEXT_SQL = "SELECT " + ", ".join(
+    f"CAST({c} AS VARCHAR) AS {c}"
+    for c in [
+        "name", "age", "country", "year", "closing_date", "sport",
+        "gold_medals", "silver_medals", "bronze_medals", "total_medals",
+    ]
+) + " FROM medal_records"
+_TAB_FIELDS = """
+CASE WHEN line = '' THEN ['']
+     WHEN rtrim(line, chr(9)) = '' THEN CAST([] AS VARCHAR[])
+     ELSE string_split(rtrim(line, chr(9)), chr(9)) END
+"""
+MEDAL_LINE_FIELDS_SQL = f"""
+SELECT file_name, line_number, f AS fields, CAST(len(f) AS INTEGER) AS n_fields
+FROM (SELECT file_name, line_number, {_TAB_FIELDS} AS f FROM medal_lines)
+"""
+_VALID = "len(f) >= 10 AND lower(f[6]) = 'swimming' AND regexp_full_match(f[10], '[0-9]+')"
+VALID_SWIMMING_LINES_SQL = f"""
+SELECT file_name, line_number, line FROM (SELECT *, {_TAB_FIELDS} AS f FROM medal_lines) WHERE {_VALID}
+"""
+VALID_SWIMMING_TOTALS_SQL = f"""
+SELECT f[3] AS country, CAST(sum(CAST(f[10] AS DECIMAL(38,0))) AS BIGINT) AS total
+FROM (SELECT {_TAB_FIELDS} AS f FROM medal_lines) WHERE {_VALID} GROUP BY f[3]
+"""

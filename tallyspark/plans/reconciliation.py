@@ -105,3 +105,95 @@ CATEGORY_COUNT_SQL = "SELECT category, count(*) AS n FROM recon_target_view GROU
 def sql_temp_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count per category of the target, by SQL over a session view."""
     return catalog.sql_over_view(read_table(spark, data_dir, TARGET_TABLE), "recon_target_view", CATEGORY_COUNT_SQL)
+
+
+# --- the same reports stated in plain SQL over ``recon_source`` and
+# ``recon_target`` (DuckDB dialect), written with one join per measure as
+# the definitions read, to check the single-shuffle Spark plans above ---
+
+_COMPARED = ["category", "total_sales", "revenue", "volume", "sales", "discount_rate", "updated_at"]
+_NUMERIC = ["total_sales", "revenue", "volume", "sales", "discount_rate"]
+_ALL = ["customer_id", "customer_name"] + _COMPARED
+
+
+def _filled(table: str) -> str:
+    cols = []
+    for c in _ALL:
+        if c == "discount_rate":
+            cols.append(f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0 ELSE {c} END AS {c}")
+        elif c in _NUMERIC:
+            cols.append(f"coalesce({c}, 0) AS {c}")
+        else:
+            cols.append(c)
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+def _on(left: str, right: str, cols: list[str]) -> str:
+    return " AND ".join(f"{left}.{c} = {right}.{c}" for c in cols)
+
+
+RECORD_SUMMARY_SQL = f"""
+WITH s AS ({_filled('recon_source')}), t AS ({_filled('recon_target')})
+SELECT
+  (SELECT count(*) FROM s) AS Source_Rec_Count,
+  (SELECT count(*) FROM t) AS Target_Rec_Count,
+  (SELECT count(*) FROM s JOIN t ON {_on('s', 't', _ALL)}) AS Overlap_Rec_Count,
+  (SELECT count(*) FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE {_on('s', 't', _ALL)})) AS Source_Extra_Rec_Count,
+  (SELECT count(*) FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE {_on('s', 't', _ALL)})) AS Target_Extra_Rec_Count
+"""
+
+
+def _per_column_sql(columns: list[str], measure: str, out_type: str) -> str:
+    parts = []
+    for c in columns:
+        keys = _on("s", "t", KEYS + [c])
+        m = (lambda side: f"count({side}.{c})") if measure == "count" else (lambda side: f"sum({side}.{c})")
+        parts.append(
+            f"""SELECT '{c}' AS Column_Name,
+  CAST(coalesce((SELECT {m('s')} FROM recon_source s), 0) AS {out_type}) AS Source_Rec_Count,
+  CAST(coalesce((SELECT {m('t')} FROM recon_target t), 0) AS {out_type}) AS Target_Rec_Count,
+  CAST(coalesce((SELECT {m('s')} FROM recon_source s JOIN recon_target t ON {keys}), 0) AS {out_type}) AS Overlap_Rec_Count,
+  CAST(coalesce((SELECT {m('s')} FROM recon_source s WHERE NOT EXISTS
+       (SELECT 1 FROM recon_target t WHERE {keys})), 0) AS {out_type}) AS Source_Extra_Rec_Count,
+  CAST(coalesce((SELECT {m('t')} FROM recon_target t WHERE NOT EXISTS
+       (SELECT 1 FROM recon_source s WHERE {keys})), 0) AS {out_type}) AS Target_Extra_Rec_Count"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_COUNTS_SQL = _per_column_sql(_COMPARED, "count", "BIGINT")
+COLUMN_SUMS_SQL = _per_column_sql(AMOUNT_COLUMNS, "sum", "DECIMAL(38,2)")
+
+ROW_DIFF_SQL = f"""
+SELECT s.*,
+  CASE WHEN t.customer_id IS NOT NULL AND {' AND '.join(f's.{c} = t.{c}' for c in _COMPARED)}
+       THEN 'Y' ELSE 'N' END AS MATCHING,
+  concat_ws(',', {', '.join(f"CASE WHEN s.{c} <> t.{c} THEN '{c}' END" for c in _COMPARED)}) AS MissMatch_Column
+FROM recon_source s LEFT JOIN recon_target t ON {_on('s', 't', KEYS)}
+"""
+MATCHING_ROWS_SQL = "SELECT * FROM recon_source INTERSECT SELECT * FROM recon_target"
+UNMATCHED_ROWS_SQL = """
+SELECT *, 'source' AS side FROM (SELECT * FROM recon_source EXCEPT ALL SELECT * FROM recon_target)
+UNION ALL
+SELECT *, 'target' AS side FROM (SELECT * FROM recon_target EXCEPT ALL SELECT * FROM recon_source)
+"""
+NON_NULL_COUNTS_SQL = "SELECT " + ", ".join(f"count({c}) AS {c}" for c in _ALL) + " FROM recon_target"
+COLUMN_TOTALS_SQL = """
+SELECT CAST(coalesce(sum(total_sales), 0) AS DECIMAL(28,2)) AS total_sales,
+       CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue,
+       CAST(coalesce(sum(volume), 0) AS BIGINT) AS volume,
+       CAST(coalesce(sum(sales), 0) AS BIGINT) AS sales
+FROM recon_source
+"""
+FILLED_SOURCE_SQL = _filled("recon_source")
+TRANSPOSED_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS Column_Name, CAST((SELECT count({c}) FROM recon_source) AS VARCHAR) AS Source, "
+    f"CAST((SELECT count({c}) FROM recon_target) AS VARCHAR) AS Target"
+    for c in _COMPARED
+)
+SALES_SIDE_BY_SIDE_SQL = """
+SELECT customer_id, customer_name, s.total_sales AS source_total_sales, t.total_sales AS target_total_sales
+FROM recon_source s JOIN recon_target t USING (customer_id, customer_name)
+"""
+BOTH_EXTRACTS_SORTED_SQL = "SELECT * FROM recon_source UNION ALL SELECT * FROM recon_target ORDER BY customer_id"
+ROWS_PER_CATEGORY_SQL = "SELECT category, count(*) AS n FROM recon_target GROUP BY category"

@@ -187,3 +187,64 @@ def sink_text(spark: SparkSession, data_dir: str, path: str | None = None, form:
 def share_staff_view(spark: SparkSession, data_dir: str) -> str:
     """Expose staff as an application-wide view; returns its qualified name."""
     return catalog.share_view(_staff(spark, data_dir), "staff_shared")
+
+
+# --- the same reports stated in plain SQL over ``staff`` and ``departments``
+# (DuckDB dialect; used to check the Spark plans above) ---
+
+_DEPT_CODE = "TRY_CAST(trim(s.emp_dept_id) AS INTEGER)"
+_PAIR_COLUMNS = "s.emp_id, s.name, s.emp_dept_id, d.dept_id, d.dept_name"
+STAFF_DEPARTMENT_INNER_SQL = f"SELECT {_PAIR_COLUMNS} FROM staff s JOIN departments d ON {_DEPT_CODE} = d.dept_id"
+STAFF_DEPARTMENT_LEFT_SQL = f"SELECT {_PAIR_COLUMNS} FROM staff s LEFT JOIN departments d ON {_DEPT_CODE} = d.dept_id"
+STAFF_DEPARTMENT_RIGHT_SQL = f"SELECT {_PAIR_COLUMNS} FROM staff s RIGHT JOIN departments d ON {_DEPT_CODE} = d.dept_id"
+STAFF_DEPARTMENT_FULL_SQL = f"SELECT {_PAIR_COLUMNS} FROM staff s FULL JOIN departments d ON {_DEPT_CODE} = d.dept_id"
+STAFF_WITH_DEPARTMENT_SQL = (
+    f"SELECT s.* FROM staff s WHERE EXISTS (SELECT 1 FROM departments d WHERE {_DEPT_CODE} = d.dept_id)"
+)
+STAFF_WITHOUT_DEPARTMENT_SQL = (
+    f"SELECT s.* FROM staff s WHERE NOT EXISTS (SELECT 1 FROM departments d WHERE {_DEPT_CODE} = d.dept_id)"
+)
+STAFF_DEPARTMENT_PAIRS_SQL = "SELECT s.emp_id, d.dept_id FROM staff s CROSS JOIN departments d"
+STAFF_DEPARTMENT_NAMES_SQL = (
+    f"SELECT s.emp_id, s.name, d.dept_name FROM staff s JOIN departments d ON {_DEPT_CODE} = d.dept_id"
+)
+NAMES_PER_DEPARTMENT_SQL = """
+SELECT emp_dept_id, list_sort(list(name)) AS names, array_to_string(list_sort(list(name)), ',') AS names_joined
+FROM staff GROUP BY emp_dept_id
+"""
+STAFF_WITH_SUPERIOR_SQL = """
+SELECT s.emp_id, s.name, s.superior_emp_id, b.name AS superior_name
+FROM staff s JOIN staff b ON s.superior_emp_id = b.emp_id
+"""
+REPORTING_CHAIN_SQL = """
+WITH RECURSIVE chain(emp_id, ancestor_emp_id, depth, path) AS (
+  SELECT s.emp_id, s.superior_emp_id, 1, [s.emp_id, s.superior_emp_id]
+  FROM staff s JOIN staff b ON s.superior_emp_id = b.emp_id
+  WHERE s.superior_emp_id <> s.emp_id
+  UNION ALL
+  SELECT c.emp_id, s.superior_emp_id, c.depth + 1, list_append(c.path, s.superior_emp_id)
+  FROM chain c JOIN staff s ON s.emp_id = c.ancestor_emp_id
+  JOIN staff b ON s.superior_emp_id = b.emp_id
+  WHERE NOT list_contains(c.path, s.superior_emp_id)
+)
+SELECT emp_id, ancestor_emp_id, CAST(depth AS INTEGER) AS depth FROM chain
+"""
+HEAD_COUNT_SQL = """
+SELECT emp_id, emp_dept_id, count(*) OVER (PARTITION BY emp_dept_id) AS dept_head_count FROM staff
+"""
+SALARY_BAND_SQL = """
+SELECT emp_id, salary,
+       CASE WHEN salary >= 100000 THEN 'high' WHEN salary >= 50000 THEN 'mid' END AS salary_band
+FROM staff
+"""
+UPPER_NAMES_SQL = "SELECT emp_id, upper(name) AS name_upper FROM staff"
+TOP_EARNERS_SQL = """
+SELECT salary, list_sort(list(emp_id)) AS emp_ids, list_sort(list(name)) AS names
+FROM staff WHERE salary = (SELECT max(salary) FROM staff) GROUP BY salary
+"""
+LOWEST_EARNERS_SQL = """
+SELECT salary, list_sort(list(emp_id)) AS emp_ids, list_sort(list(name)) AS names
+FROM staff WHERE salary = (SELECT min(salary) FROM staff) GROUP BY salary
+"""
+DEPARTMENTS_THRICE_SQL = "SELECT d.* FROM departments d, range(3)"
+STAFF_LINES_SQL = "SELECT CAST(emp_id AS VARCHAR) || ',' || name AS line FROM staff"

@@ -225,3 +225,80 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
         value = field(fields, i)
         cols.append(F.when(value != "", value).alias(name))
     return _table(spark, data_dir, CREATURES).select(*cols)
+
+
+# --- the same reports stated in plain SQL over the landed-lines tables
+# (DuckDB dialect; used to check the Spark plans above) ---
+
+_WORDS = """
+CASE WHEN line = '' THEN ['']
+     WHEN rtrim(line, ' ') = '' THEN CAST([] AS VARCHAR[])
+     ELSE string_split(rtrim(line, ' '), ' ') END
+"""
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest({_WORDS}) AS word FROM prose_lines) GROUP BY word
+"""
+WORD_TOTALS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total, CAST(count(DISTINCT word) AS BIGINT) AS distinct
+FROM (SELECT unnest({_WORDS}) AS word FROM prose_lines)
+"""
+LINES_WITH_SPARK_SQL = "SELECT * FROM prose_lines WHERE strpos(line, 'Spark') > 0"
+LINE_POSITIONS_SQL = """
+SELECT file_name, line_number, CAST(row_number() OVER (ORDER BY file_name, line_number) - 1 AS BIGINT) AS idx
+FROM prose_lines
+"""
+PAYROLL_RECORD_LINES_SQL = r"SELECT * FROM payroll_lines WHERE regexp_full_match(line, '[0-9]+\|[^|]*\|[0-9]*')"
+PAYROLL_BODY_SQL = """
+WITH h AS (SELECT file_name, arg_min(line, line_number) AS header FROM payroll_lines GROUP BY file_name),
+body AS (
+  SELECT p.file_name, p.line,
+         row_number() OVER (PARTITION BY p.file_name ORDER BY p.line_number) - 1 AS idx,
+         count(*) OVER (PARTITION BY p.file_name) AS n
+  FROM payroll_lines p JOIN h USING (file_name)
+  WHERE strpos(p.line, h.header) = 0)
+SELECT file_name, CAST(idx AS BIGINT) AS idx, line FROM body WHERE idx < n - 1
+"""
+PAYROLL_EMPLOYEE_ROWS_SQL = """
+SELECT CASE WHEN regexp_full_match(trim(f[1]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[1]) AS BIGINT) END AS ID,
+       CASE WHEN f[2] <> '' THEN f[2] END AS Name,
+       CASE WHEN regexp_full_match(trim(f[3]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[3]) AS INTEGER) END AS Salary
+FROM (SELECT string_split(line, '|') AS f FROM payroll_lines)
+WHERE regexp_full_match(trim(f[1]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[1]) AS BIGINT) IS NOT NULL
+"""
+SCORE_TOTALS_SQL = """
+SELECT trim(f[1]) AS name, CAST(sum(CAST(trim(f[2]) AS DECIMAL(38,0))) AS BIGINT) AS total
+FROM (SELECT CASE WHEN line = '' THEN [''] WHEN rtrim(line, '=') = '' THEN CAST([] AS VARCHAR[])
+                  ELSE string_split(rtrim(line, '='), '=') END AS f FROM score_lines)
+WHERE len(f) = 2 AND regexp_full_match(trim(f[2]), '[+-]?[0-9]+')
+GROUP BY 1
+"""
+_CREATURE_DATA = """
+SELECT c.* FROM creature_lines c
+JOIN (SELECT file_name, arg_min(line, line_number) AS header FROM creature_lines GROUP BY file_name) h
+  USING (file_name)
+WHERE c.line <> h.header
+"""
+CREATURE_DATA_LINES_SQL = _CREATURE_DATA
+_DEFENCE = f"""
+SELECT string_split(line, ',')[2] AS name, TRY_CAST(trim(string_split(line, ',')[7]) AS DOUBLE) AS defence
+FROM ({_CREATURE_DATA})
+"""
+DEFENCE_EXTREMES_SQL = f"""
+WITH d AS ({_DEFENCE})
+SELECT 'max' AS measure, defence, list_sort(list(name)) AS names FROM d
+WHERE defence = (SELECT max(defence) FROM d) GROUP BY defence
+UNION ALL
+SELECT 'min', defence, list_sort(list(name)) FROM d
+WHERE defence = (SELECT min(defence) FROM d) GROUP BY defence
+"""
+LOWEST_DEFENCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY defence) AS INTEGER) AS rank, defence
+FROM (SELECT DISTINCT defence FROM ({_DEFENCE}) WHERE defence IS NOT NULL ORDER BY defence LIMIT 5)
+"""
+CREATURE_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"NULLIF(string_split(line, ',')[{i + 1}], '') AS {name}" for i, name in enumerate(CREATURE_COLUMNS)
+) + " FROM creature_lines"
+PROSE_LINES_SQL = "SELECT * FROM prose_lines"
+PAYROLL_FILES_SQL = """
+SELECT file_name, string_agg(line || chr(10), '' ORDER BY line_number) AS content FROM payroll_lines GROUP BY file_name
+"""
