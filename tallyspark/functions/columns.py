@@ -33,3 +33,20 @@ def fresh_name(taken: list[str], stem: str) -> str:
         i += 1
         candidate = f"__{stem}_{i}"
     return candidate
+
+
+def literal_rows(spark, rows: list[tuple], fields: list[tuple[str, str]]):
+    """A small DataFrame of literal rows built inside the JVM.
+
+    ``fields`` lists (name, SQL type) pairs. The rows become one array of
+    structs that is exploded in place, so no Python worker is started and
+    the table's size is that of the given list.
+    """
+    from pyspark.sql import functions as F
+
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))

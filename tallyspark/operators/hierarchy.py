@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import col
+from tallyspark.functions.columns import col, literal_rows
 from tallyspark.session import checkpoint_root
 
 
@@ -70,9 +70,7 @@ def ancestors(
 
     if not levels:
         id_type = df.schema[id_column].dataType.simpleString()
-        return df.sparkSession.createDataFrame(
-            [], f"{node_out} {id_type}, {ancestor_out} {id_type}, {depth_out} int"
-        )
+        return literal_rows(df.sparkSession, [], [(node_out, id_type), (ancestor_out, id_type), (depth_out, "int")])
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tallyspark.functions.columns import all_not_null, col, fresh_name
+from tallyspark.functions.columns import all_not_null, col, fresh_name, literal_rows
 
 MEASURES = [
     "Source_Rec_Count",
@@ -94,11 +94,16 @@ def schema_comparison(source: DataFrame, target: DataFrame) -> DataFrame:
                 bool(sf and tf and s_type == t_type),
             )
         )
-    schema = (
-        "position int, source_column string, source_type string, "
-        "target_column string, target_type string, same_name boolean, same_type boolean"
-    )
-    return source.sparkSession.createDataFrame(rows, schema)
+    fields = [
+        ("position", "int"),
+        ("source_column", "string"),
+        ("source_type", "string"),
+        ("target_column", "string"),
+        ("target_type", "string"),
+        ("same_name", "boolean"),
+        ("same_type", "boolean"),
+    ]
+    return literal_rows(source.sparkSession, rows, fields)
 
 
 def require_same_columns(source: DataFrame, target: DataFrame, check_types: bool = False) -> None:
@@ -279,9 +284,10 @@ def _column_report(
         stats = stats.unionByName(part)
 
     out_type = SUM_TYPE if weighted else T.LongType()
-    # One row per compared column: bounded by the schema, not the data.
-    names = spark.createDataFrame(list(enumerate(columns)), "__idx int, Column_Name string")
-    report = F.broadcast(names).join(stats, "__idx", "left")
+    # Both sides hold one row per compared column: bounded by the schema,
+    # not the data, so the measures are broadcast.
+    names = literal_rows(spark, list(enumerate(columns)), [("__idx", "int"), ("Column_Name", "string")])
+    report = names.join(F.broadcast(stats), "__idx", "left")
     return report.orderBy("__idx").select(
         "Column_Name",
         *[F.coalesce(F.col(x), F.lit(0)).cast(out_type).alias(x) for x in MEASURES],

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import col, fresh_name
+from tallyspark.functions.columns import col, fresh_name, literal_rows
 
 # Largest number of copies one generated array holds; more copies of a row
 # are produced in two levels so no single array grows with the count.
@@ -138,6 +138,6 @@ def lookup(
         raise ValueError(f"lookup of {len(pairs)} entries is too large to broadcast; join a table instead")
     spark = df.sparkSession
     k = fresh_name(df.columns, "lookup_key")
-    table = spark.createDataFrame(pairs, f"{k} {key_type}, {out_column} {value_type}")
+    table = literal_rows(spark, pairs, [(k, key_type), (out_column, value_type)])
     key_col = F.col(key) if isinstance(key, str) else key
     return df.join(F.broadcast(table), key_col == F.col(k), "left").drop(k)
