@@ -437,3 +437,58 @@ def row_diff(
         F.when(F.coalesce(all_equal, F.lit(False)), F.lit("Y")).otherwise(F.lit("N")).alias(flag_column),
         F.concat_ws(",", *differing).alias(diff_column),
     )
+
+
+# ---------------------------------------------------------------------------
+# Profiles that explain the reports
+# ---------------------------------------------------------------------------
+
+
+def key_profile(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Per side: rows, distinct keys, keys held more than once, rows with a null key part.
+
+    Repeated keys are why overlaps multiply (``m × n``) and null key parts
+    why rows never match; this profile shows both before the reports are read.
+    """
+    missing = [k for k in keys if k not in source.columns or k not in target.columns]
+    if missing:
+        raise SchemaMismatchError(f"key columns missing: {missing}")
+    side = fresh_name(keys, "side")
+    s, t = _aligned(source, target, keys)
+    tagged = s.withColumn(side, F.lit("source")).unionByName(t.withColumn(side, F.lit("target")))
+    per_key = tagged.groupBy(side, *[col(k) for k in keys]).agg(
+        F.count(F.lit(1)).alias("__rows"), all_not_null(keys).alias("__complete")
+    )
+    # Both sides appear even when one of them is empty.
+    sides = literal_rows(source.sparkSession, [("source",), ("target",)], [(side, "string")])
+    profile = per_key.groupBy(side).agg(
+        F.sum("__rows").alias("rows"),
+        F.count_if(F.col("__complete")).alias("distinct_keys"),
+        F.count_if(F.col("__complete") & (F.col("__rows") > 1)).alias("repeated_keys"),
+        F.sum(F.when(~F.col("__complete"), F.col("__rows"))).alias("null_key_rows"),
+    )
+    out = sides.join(F.broadcast(profile), side, "left").orderBy(side)
+    return out.select(
+        F.col(side).alias("side"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "distinct_keys", "repeated_keys", "null_key_rows")],
+    )
+
+
+def mismatch_by_column(diff: DataFrame, columns: list[str], diff_column: str = "MissMatch_Column") -> DataFrame:
+    """From a row diff: per compared column, the keyed pairs whose values differ.
+
+    One row per compared column in order (0 when it never differs), so the
+    columns that drift most stand out without reading the row diff itself.
+    """
+    names = literal_rows(diff.sparkSession, list(enumerate(columns)), [("__idx", "int"), ("Column_Name", "string")])
+    listed = (
+        diff.where(F.col(diff_column) != "")
+        .select(F.explode(F.split(F.col(diff_column), ",")).alias("Column_Name"))
+        .groupBy("Column_Name")
+        .agg(F.count(F.lit(1)).alias("differing_pairs"))
+    )
+    return (
+        names.join(F.broadcast(listed), "Column_Name", "left")
+        .orderBy("__idx")
+        .select("Column_Name", F.coalesce("differing_pairs", F.lit(0)).cast("bigint").alias("differing_pairs"))
+    )

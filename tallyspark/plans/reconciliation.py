@@ -197,3 +197,35 @@ FROM recon_source s JOIN recon_target t USING (customer_id, customer_name)
 """
 BOTH_EXTRACTS_SORTED_SQL = "SELECT * FROM recon_source UNION ALL SELECT * FROM recon_target ORDER BY customer_id"
 ROWS_PER_CATEGORY_SQL = "SELECT category, count(*) AS n FROM recon_target GROUP BY category"
+
+
+def recon_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract: rows, distinct keys, repeated keys and rows with a null key part."""
+    return reconcile.key_profile(*_pair(spark, data_dir), keys=KEYS)
+
+
+def recon_mismatch_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per compared column, the keyed source/target pairs whose values differ."""
+    source, target = _pair(spark, data_dir)
+    compared = [c for c in source.columns if c not in KEYS]
+    return reconcile.mismatch_by_column(reconcile.row_diff(source, target, KEYS), compared)
+
+
+KEY_PROFILE_SQL = """
+WITH k AS (
+  SELECT 'source' AS side, customer_id, customer_name, count(*) AS n FROM recon_source GROUP BY ALL
+  UNION ALL
+  SELECT 'target', customer_id, customer_name, count(*) FROM recon_target GROUP BY ALL)
+SELECT side,
+       CAST(sum(n) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL) AS BIGINT) AS distinct_keys,
+       CAST(count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND n > 1) AS BIGINT)
+         AS repeated_keys,
+       CAST(coalesce(sum(n) FILTER (WHERE customer_id IS NULL OR customer_name IS NULL), 0) AS BIGINT) AS null_key_rows
+FROM k GROUP BY side ORDER BY side
+"""
+MISMATCH_BY_COLUMN_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS Column_Name, CAST(count(*) AS BIGINT) AS differing_pairs
+FROM recon_source s JOIN recon_target t ON {_on('s', 't', KEYS)} WHERE s.{c} <> t.{c}"""
+    for c in _COMPARED
+)

@@ -28,6 +28,8 @@ CASES = {
     "file_job": (recon_jobs.recon_file_job, reconciliation.COLUMN_COUNTS_SQL),
     "sum_job": (recon_jobs.recon_sum_job, reconciliation.COLUMN_SUMS_SQL),
     "row_diff_job": (recon_jobs.recon_row_diff_job, reconciliation.ROW_DIFF_SQL),
+    "key_profile": (reconciliation.recon_key_profile, reconciliation.KEY_PROFILE_SQL),
+    "mismatch_by_column": (reconciliation.recon_mismatch_by_column, reconciliation.MISMATCH_BY_COLUMN_SQL),
     "non_null_counts": (reconciliation.non_null_counts, reconciliation.NON_NULL_COUNTS_SQL),
     "column_totals": (reconciliation.column_sums, reconciliation.COLUMN_TOTALS_SQL),
     "fill_numeric_nulls": (reconciliation.fill_numeric_nulls, reconciliation.FILLED_SOURCE_SQL),
