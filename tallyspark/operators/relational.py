@@ -60,17 +60,32 @@ def replicate_rows(df: DataFrame, copies: int) -> DataFrame:
 def replicate_by_column(df: DataFrame, count_column: str) -> DataFrame:
     """Each row as many times as its ``count_column`` says (0 or null: dropped).
 
-    Copies are generated in chunks of at most ``_COPY_CHUNK`` so that a row
-    wanted a billion times never builds a billion-element array.
+    Rows wanted at most ``_COPY_CHUNK`` times are expanded in place. A row
+    wanted more often (one group of copies may be a large share of a table)
+    is first cut into pieces of at most ``_COPY_CHUNK`` copies, in two levels
+    so no generated array grows with the count; the pieces are spread over
+    the cluster before they are expanded, so no single task writes them all.
     """
-    chunk = fresh_name(df.columns, "chunk")
-    rep = fresh_name(df.columns + [chunk], "rep")
-    cnt = F.col(count_column)
-    chunked = df.where(cnt > 0).withColumn(
-        chunk, F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((cnt - 1) / _COPY_CHUNK).cast("bigint")))
-    )
-    in_chunk = F.least(F.lit(_COPY_CHUNK).cast("bigint"), cnt - F.col(chunk) * _COPY_CHUNK)
-    return chunked.withColumn(rep, F.explode(F.sequence(F.lit(1).cast("bigint"), in_chunk))).drop(chunk, rep)
+    chunk = _COPY_CHUNK
+    taken = df.columns
+    piece, size, sub, rep = (fresh_name(taken, x) for x in ("piece", "piece_size", "sub", "rep"))
+    cnt = F.col(count_column).cast("bigint")
+
+    small = df.where((cnt > 0) & (cnt <= chunk))
+    small = small.withColumn(rep, F.explode(F.sequence(F.lit(1).cast("bigint"), cnt))).drop(rep)
+
+    def pieces(frame: DataFrame, total: Column, unit: int, name: str, out_size: str) -> DataFrame:
+        ids = F.sequence(F.lit(0).cast("bigint"), F.floor((total - 1) / unit).cast("bigint"))
+        frame = frame.withColumn(name, F.explode(ids))
+        return frame.withColumn(out_size, F.least(F.lit(unit).cast("bigint"), total - F.col(name) * unit))
+
+    hot = df.where(cnt > chunk)
+    hot = pieces(hot, cnt, chunk * chunk, piece, size)
+    hot = pieces(hot, F.col(size), chunk, sub, f"{size}_2")
+    spread = hot.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = spread.withColumn(rep, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(f"{size}_2"))))
+    spread = spread.drop(piece, size, sub, f"{size}_2", rep)
+    return small.unionByName(spread)
 
 
 def int_code(c: Column) -> Column:

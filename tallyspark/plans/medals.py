@@ -16,7 +16,7 @@ from tallyspark.operators import aggregate
 from tallyspark.session import scratch_path
 from tallyspark.sinks.writers import key_value_line, write_csv, write_text_lines
 from tallyspark.sources import catalog
-from tallyspark.sources.files import read_delimited_schema, read_table, read_text_lines
+from tallyspark.sources.files import read_delimited_schema, read_table, read_text
 
 RECORDS = "medal_records"
 LINES = "medal_lines"
@@ -206,7 +206,7 @@ def medal_validated_totals_job(spark: SparkSession, input_path: str, output_path
     Writes one ``country,total`` text line per country to ``output_path``
     and returns the totals read back from what was written.
     """
-    totals = validated_totals(read_text_lines(spark, input_path))
+    totals = validated_totals(read_text(spark, input_path))
     write_text_lines(totals.select(key_value_line(F.col("country"), F.col("total")).alias("line")), output_path)
     written = spark.read.text(output_path)
     parts = F.split(F.col("value"), ",(?=[^,]*$)")

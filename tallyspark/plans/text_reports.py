@@ -17,7 +17,7 @@ from tallyspark.operators import ordering
 from tallyspark.operators.window import global_index
 from tallyspark.sinks.writers import key_value_line, write_text_lines
 from tallyspark.sources import catalog
-from tallyspark.sources.files import read_csv_positional, read_table, read_text_lines
+from tallyspark.sources.files import read_csv_positional, read_table, read_text, read_text_lines
 
 PROSE = "prose_lines"
 PAYROLL = "payroll_lines"
@@ -58,7 +58,7 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> Da
     Returns the counts as computed (word, count); the written lines are the
     same counts rendered as text.
     """
-    counts = line_ops.word_counts(read_text_lines(spark, input_path)).persist()
+    counts = line_ops.word_counts(read_text(spark, input_path)).persist()
     write_text_lines(counts.select(key_value_line(F.col("word"), F.col("count")).alias("line")), output_path)
     return counts
 
@@ -131,7 +131,7 @@ def payroll_view(records: DataFrame) -> DataFrame:
 
 def payroll_view_job(spark: SparkSession, input_path: str) -> DataFrame:
     """Employee rows of raw payroll files, selected by SQL over a view."""
-    return payroll_view(payroll_records(read_text_lines(spark, input_path)))
+    return payroll_view(payroll_records(read_text(spark, input_path)))
 
 
 def payroll_view_report(spark: SparkSession, data_dir: str) -> DataFrame:

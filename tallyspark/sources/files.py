@@ -115,13 +115,28 @@ def _relative_name(path_col, folder: str):
     return F.regexp_replace(path_col, pattern, "")
 
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Text files under ``path`` as (file_name, line) rows, in one pass.
+
+    For jobs that do not need line positions; ``file_name`` is relative to
+    ``path``.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    return raw.select(
+        _relative_name(F.col("_metadata.file_path"), path).alias("file_name"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` as (file_name, line_number, line) rows.
 
     ``file_name`` is relative to ``path``; ``line_number`` is the 1-based
     position of the line in its file. The numbering is exact however the
     files are cut into splits (see ``spark.sql.files.maxPartitionBytes``),
-    so large files are still read by many tasks in parallel.
+    so large files are still read by many tasks in parallel. It costs a
+    second, count-only pass over the text and a join against one row per
+    split, which adaptive execution broadcasts.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     raw = reader.text(path).select(

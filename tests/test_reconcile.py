@@ -72,7 +72,10 @@ def test_column_sums_numeric(spark):
         [("ABC", 1, None, 0, "XY", 1, 1), ("XYZ", 1, 1, None, "YZ", 0, 1), ("RST", 0, 0, None, "ZX", 1, 1)], schema
     )
     got = by_column(reconcile.column_sums(source, target, KEYS))
-    d = lambda *xs: tuple(Decimal(x) for x in xs)
+
+    def d(*xs):
+        return tuple(Decimal(x) for x in xs)
+
     assert got == {
         "Total_Sales": d(3, 2, 2, 1, 0),
         "Revenue": d(1, 1, 1, 0, 0),

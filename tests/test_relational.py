@@ -74,8 +74,12 @@ def test_replicate(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     assert rows(relational.replicate_rows(df, 3)) == [(1, "a")] * 3 + [(2, "b")] * 3
     assert relational.replicate_rows(df, 0).count() == 0
-    big = spark.createDataFrame([(1, 10000)], "k int, n bigint")
-    assert relational.replicate_by_column(big, "n").count() == 10000
+    big = spark.createDataFrame([(1, 20000), (2, 3)], "k int, n bigint")
+    out = relational.replicate_by_column(big, "n")
+    assert rows(out.groupBy("k").count()) == [(1, 20000), (2, 3)]
+    # A heavy group of copies is spread over several tasks, not written by one.
+    per_task = out.where("k = 1").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) > 1
 
 
 def test_case_when_has_no_default(spark):
