@@ -18,10 +18,12 @@ Source extra               ``m`` unless matchable and ``n > 0``
 Target extra               ``n`` unless matchable and ``m > 0``
 ========================  =====================================
 
-The per-column reports use one grouping set ``keys + [c]`` per compared
-column, so both inputs are scanned once and shuffled once whatever the
-number of columns. Grouping is by value, so NaN matches NaN and text
-compares exactly.
+The per-column reports group on ``keys + [c]`` for every compared column
+``c`` at once: with one grouping set per column for a few columns, or, for
+wide tables, by turning each row into narrow (keys, column, value) cells so
+the shuffled rows do not widen with the column count. Either way both inputs
+are scanned once and shuffled once. Grouping is by value, so NaN matches NaN
+and text compares exactly.
 """
 
 from __future__ import annotations
@@ -47,6 +49,10 @@ SUM_TYPE = T.DecimalType(38, 2)
 # of keys plus compared columns well inside it.
 _MAX_GROUPING_COLUMNS = 60
 
+# Above this many compared columns the per-column reports switch from
+# grouping sets to the narrow layout (see ``_column_report``).
+NARROW_FROM_COLUMNS = 12
+
 
 class SchemaMismatchError(ValueError):
     """The two sides cannot be reconciled as described."""
@@ -273,16 +279,35 @@ def _column_report(
     keys: list[str],
     columns: list[str],
     weighted: bool,
+    layout: str = "auto",
 ) -> DataFrame:
-    spark = source.sparkSession
-    batch = max(1, _MAX_GROUPING_COLUMNS - len(keys))
-    parts = []
-    for start in range(0, len(columns), batch):
-        parts.append(_column_report_batch(source, target, keys, columns[start : start + batch], start, weighted))
-    stats = parts[0]
-    for part in parts[1:]:
-        stats = stats.unionByName(part)
+    """Per-column measures, in one of two equivalent plan layouts.
+
+    ``grouping_sets`` expands each row once per compared column inside the
+    scan task; every expanded row keeps a slot for every compared column, so
+    the shuffled width grows with the square of the column count.
+    ``narrow`` turns each row into (keys, column index, value as canonical
+    text) cells first, so the shuffled width stays that of one value. Both
+    scan each input once and shuffle once. ``auto`` picks grouping sets for
+    a few columns and the narrow layout for wide tables.
+    """
+    if layout == "auto":
+        layout = "narrow" if len(columns) >= NARROW_FROM_COLUMNS else "grouping_sets"
+    if layout == "narrow":
+        stats = _column_report_narrow(source, target, keys, columns, weighted)
+    elif layout == "grouping_sets":
+        batch = max(1, _MAX_GROUPING_COLUMNS - len(keys))
+        parts = [
+            _column_report_batch(source, target, keys, columns[start : start + batch], start, weighted)
+            for start in range(0, len(columns), batch)
+        ]
+        stats = parts[0]
+        for part in parts[1:]:
+            stats = stats.unionByName(part)
+    else:
+        raise ValueError(f"unknown layout {layout!r}")
 
+    spark = source.sparkSession
     out_type = SUM_TYPE if weighted else T.LongType()
     # Both sides hold one row per compared column: bounded by the schema,
     # not the data, so the measures are broadcast.
@@ -294,6 +319,60 @@ def _column_report(
     )
 
 
+def canonical_text(c: Column, data_type: T.DataType) -> Column:
+    """Text that is equal for two values exactly when the values are equal.
+
+    Floating values fold -0.0 into 0.0 and every NaN into one text, as
+    Spark's own grouping does; binary values are written in hex; other
+    values use Spark's text form, which is one-to-one for a fixed type.
+    """
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return F.when(F.isnan(c), F.lit("NaN")).when(c == 0, F.lit("0.0")).otherwise(c.cast("string"))
+    if isinstance(data_type, T.BinaryType):
+        return F.hex(c)
+    if isinstance(data_type, T.StringType):
+        return c
+    return c.cast("string")
+
+
+def _column_report_narrow(
+    source: DataFrame,
+    target: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    weighted: bool,
+) -> DataFrame:
+    names = list(keys) + list(columns)
+    s, t = _aligned(source, target, names)
+    side = fresh_name(names, "side")
+    m, n = fresh_name(names, "m"), fresh_name(names, "n")
+    types = {f.name: f.dataType for f in s.schema.fields}
+    cells = F.array(
+        *[
+            F.struct(F.lit(i).alias("__idx"), canonical_text(col(c), types[c]).alias("__v"))
+            for i, c in enumerate(columns)
+        ]
+    )
+    narrow = (
+        _tagged_union(s, t, side)
+        .select(*[col(k) for k in keys], F.col(side), F.inline(cells))
+        .where(F.col("__v").isNotNull())
+    )
+    groups = narrow.groupBy(*[col(k) for k in keys], "__idx", "__v").agg(*_side_counts(side, m, n))
+    value = F.col("__v").cast(SUM_TYPE) if weighted else None
+    per_group = groups.select(
+        "__idx",
+        all_not_null(keys).alias("__keys_ok"),
+        F.col(m).alias("__m"),
+        F.col(n).alias("__n"),
+        (value if value is not None else F.lit(None).cast(SUM_TYPE)).alias("__value"),
+    )
+    weight = F.col("__value") if weighted else None
+    return per_group.groupBy("__idx").agg(
+        *_fold_measures(F.col("__m"), F.col("__n"), F.col("__keys_ok"), weight)
+    )
+
+
 def _column_report_batch(
     source: DataFrame,
     target: DataFrame,
@@ -350,6 +429,7 @@ def column_counts(
     target: DataFrame,
     keys: list[str],
     columns: list[str] | None = None,
+    layout: str = "auto",
 ) -> DataFrame:
     """Per compared column: non-null counts on each side, in overlap and extra.
 
@@ -360,7 +440,7 @@ def column_counts(
     """
     cols = _compared(source, keys, columns)
     _check_groupable(source, keys + cols)
-    return _column_report(source, target, list(keys), cols, weighted=False)
+    return _column_report(source, target, list(keys), cols, weighted=False, layout=layout)
 
 
 def column_sums(
@@ -368,6 +448,7 @@ def column_sums(
     target: DataFrame,
     keys: list[str],
     columns: list[str] | None = None,
+    layout: str = "auto",
 ) -> DataFrame:
     """Per numeric compared column: control totals on each side, in overlap and extra.
 
@@ -389,7 +470,7 @@ def column_sums(
     ]
     if bad:
         raise SchemaMismatchError(f"control totals need numeric columns, got: {bad}")
-    return _column_report(source, target, list(keys), cols, weighted=True)
+    return _column_report(source, target, list(keys), cols, weighted=True, layout=layout)
 
 
 # ---------------------------------------------------------------------------

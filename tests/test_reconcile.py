@@ -305,3 +305,29 @@ def test_unique_keys_split_source_rows(spark):
     src, tgt, overlap, s_extra, t_extra = by_column(reconcile.column_counts(s, t, ["k"]))["v"]
     assert src == overlap + s_extra and tgt == overlap + t_extra
     assert not math.isnan(src)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_column_layouts_agree(spark, data_root, folder):
+    import os
+
+    from tallyspark.sources.files import read_table
+
+    s = read_table(spark, os.path.join(data_root, folder), "recon_source")
+    t = read_table(spark, os.path.join(data_root, folder), "recon_target")
+    keys = ["customer_id", "customer_name"]
+    amounts = ["total_sales", "revenue", "volume", "sales"]
+    assert reconcile.column_counts(s, t, keys, layout="narrow").collect() == reconcile.column_counts(
+        s, t, keys, layout="grouping_sets"
+    ).collect()
+    assert reconcile.column_sums(s, t, keys, amounts, layout="narrow").collect() == reconcile.column_sums(
+        s, t, keys, amounts, layout="grouping_sets"
+    ).collect()
+
+
+def test_narrow_layout_folds_float_zero_and_nan(spark):
+    schema = "k string, v double"
+    a = spark.createDataFrame([("a", -0.0), ("b", float("nan")), ("c", 1.5)], schema)
+    b = spark.createDataFrame([("a", 0.0), ("b", float("nan")), ("c", 1.25)], schema)
+    for layout in ("narrow", "grouping_sets"):
+        assert by_column(reconcile.column_counts(a, b, ["k"], layout=layout))["v"] == (3, 3, 2, 1, 1)
