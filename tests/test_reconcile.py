@@ -223,12 +223,18 @@ def test_schema_comparison(spark):
     ]
 
 
-def test_column_report_plan_has_no_join_per_column(mixed_pair):
-    report = reconcile.column_counts(*mixed_pair, keys=KEYS)
-    plan = report._jdf.queryExecution().executedPlan().toString()
-    assert "Expand" in plan
-    assert "SortMergeJoin" not in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+@pytest.mark.parametrize("layout", ["grouping_sets", "narrow"])
+def test_column_report_plan_has_no_join_per_column(spark, layout):
+    schema = "k string, a int, b int, c int"
+    s = spark.createDataFrame([("x", 1, 2, 3)], schema)
+    t = spark.createDataFrame([("x", 1, 2, 4)], schema)
+    for report in (reconcile.column_counts(s, t, ["k"], layout=layout), reconcile.column_sums(s, t, ["k"], layout=layout)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert ("Expand" in plan) == (layout == "grouping_sets")
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        # One data shuffle for the groups, one for the per-column fold, one for the final order.
+        assert plan.count("Exchange hashpartitioning") == 2
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 # --- properties against a brute-force reading of the definitions -------------

@@ -147,3 +147,12 @@ def test_ordered_reports_keep_order(spark, tables, report, sql, order):
     idx = [df.columns.index(c) for c in order]
     want = [tuple(_norm(r[i]) for i in idx) for r in con.execute(sql).fetchall()]
     assert got == want
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_report_plans_stay_in_the_jvm(spark, tiny_dir, case):
+    """No report evaluates Python per row: every expression runs in the JVM."""
+    report, _ = CASES[case]
+    plan = report(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert node not in plan
