@@ -42,8 +42,3 @@ def tiny_dir(data_root) -> str:
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="tallyspark-test-")
-
-
-def rows(df, sort: bool = True):
-    out = [tuple(r) for r in df.collect()]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r)) if sort else out

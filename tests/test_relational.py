@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import aggregate, hierarchy, layout, ordering, relational, window
 
-from conftest import rows
+from support import rows
 
 EMP_SCHEMA = (
     "emp_id int, name string, superior_emp_id int, year_joined string, emp_dept_id string, gender string, salary int"

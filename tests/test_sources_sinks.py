@@ -22,7 +22,7 @@ from tallyspark.sources.files import (
 )
 from tallyspark.sources.jdbc import Connection, read_jdbc, write_jdbc
 
-from conftest import rows
+from support import rows
 
 
 def data_files(folder, suffix):

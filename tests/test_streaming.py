@@ -12,7 +12,7 @@ from tallyspark.plans.order_items import revenue_per_order
 from tallyspark.operators.lines import word_counts
 from tallyspark.streaming import incremental
 
-from conftest import rows
+from support import rows
 
 LEDGER_SCHEMA = "entry_id bigint, cust string, acct string, entry_type string, amt decimal(18,2)"
 
