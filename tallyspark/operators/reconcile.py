@@ -288,12 +288,17 @@ def _column_report(
     the shuffled width grows with the square of the column count.
     ``narrow`` turns each row into (keys, column index, value as canonical
     text) cells first, so the shuffled width stays that of one value. Both
-    scan each input once and shuffle once. ``auto`` picks grouping sets for
-    a few columns and the narrow layout for wide tables.
+    scan each input once and shuffle once. ``keyed`` ships every row once,
+    grouped by key: keys held at most once per side are folded directly from
+    the pair of rows, and only rows of repeated (or null) keys take the narrow
+    path. ``auto`` picks grouping sets for a few columns and the keyed layout
+    for wide tables.
     """
     if layout == "auto":
-        layout = "narrow" if len(columns) >= NARROW_FROM_COLUMNS else "grouping_sets"
-    if layout == "narrow":
+        layout = "keyed" if len(columns) >= NARROW_FROM_COLUMNS else "grouping_sets"
+    if layout == "keyed":
+        stats = _column_report_keyed(source, target, keys, columns, weighted)
+    elif layout == "narrow":
         stats = _column_report_narrow(source, target, keys, columns, weighted)
     elif layout == "grouping_sets":
         batch = max(1, _MAX_GROUPING_COLUMNS - len(keys))
@@ -373,6 +378,75 @@ def _column_report_narrow(
     )
 
 
+def _column_report_keyed(
+    source: DataFrame,
+    target: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    weighted: bool,
+) -> DataFrame:
+    names = list(keys) + list(columns)
+    s, t = _aligned(source, target, names)
+    side, row = fresh_name(names, "side"), fresh_name(names, "row")
+    m, n = fresh_name(names, "m"), fresh_name(names, "n")
+    s_row, t_row = fresh_name(names, "s_row"), fresh_name(names, "t_row")
+    key_cols = [col(k) for k in keys]
+
+    def payload(df: DataFrame) -> DataFrame:
+        packed = F.struct(*[col(c).alias(f"c{i}") for i, c in enumerate(columns)])
+        return df.select(*key_cols, packed.alias(row))
+
+    tagged = _tagged_union(payload(s), payload(t), side)
+    per_key = tagged.groupBy(*key_cols).agg(
+        *_side_counts(side, m, n),
+        F.any_value(F.when(F.col(side), F.col(row)), True).alias(s_row),
+        F.any_value(F.when(~F.col(side), F.col(row)), True).alias(t_row),
+    )
+
+    # Keys held at most once on each side: the pair of rows gives every measure.
+    simple = per_key.where((F.col(m) <= 1) & (F.col(n) <= 1))
+    keys_ok = all_not_null(keys)
+    per_column = []
+    for i in range(len(columns)):
+        sv, tv = F.col(f"{s_row}.c{i}"), F.col(f"{t_row}.c{i}")
+        sn, tn = sv.isNotNull(), tv.isNotNull()
+        eq = keys_ok & sn & tn & (sv == tv)
+        if weighted:
+            ws, wt = sv.cast(SUM_TYPE), tv.cast(SUM_TYPE)
+            measures = [
+                F.sum(F.when(sn, ws)),
+                F.sum(F.when(tn, wt)),
+                F.sum(F.when(eq, ws)),
+                F.sum(F.when(sn & ~eq, ws)),
+                F.sum(F.when(tn & ~eq, wt)),
+            ]
+        else:
+            measures = [F.count_if(sn), F.count_if(tn), F.count_if(eq), F.count_if(sn & ~eq), F.count_if(tn & ~eq)]
+        per_column.append([x.alias(f"__{i}_{j}") for j, x in enumerate(measures)])
+    wide = simple.agg(*[x for group in per_column for x in group])
+    cells = F.array(
+        *[
+            F.struct(F.lit(i).alias("__idx"), *[F.col(f"__{i}_{j}").alias(MEASURES[j]) for j in range(5)])
+            for i in range(len(columns))
+        ]
+    )
+    simple_stats = wide.select(F.inline(cells))
+
+    # Rows of repeated or null keys: compare them value by value.
+    rk = {k: fresh_name(names, f"rk{i}") for i, k in enumerate(keys)}
+    repeated = per_key.where((F.col(m) > 1) | (F.col(n) > 1)).select(*[col(k).alias(rk[k]) for k in keys])
+    cond = None
+    for k in keys:
+        c = col(k).eqNullSafe(F.col(rk[k]))
+        cond = c if cond is None else cond & c
+    s_rep = s.join(repeated, cond, "left_semi")
+    t_rep = t.join(repeated, cond, "left_semi")
+    repeated_stats = _column_report_narrow(s_rep, t_rep, keys, columns, weighted)
+
+    both = simple_stats.unionByName(repeated_stats)
+    return both.groupBy("__idx").agg(*[F.sum(x).alias(x) for x in MEASURES])
+
+
 def _column_report_batch(
     source: DataFrame,
     target: DataFrame,

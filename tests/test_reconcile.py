@@ -223,7 +223,7 @@ def test_schema_comparison(spark):
     ]
 
 
-@pytest.mark.parametrize("layout", ["grouping_sets", "narrow"])
+@pytest.mark.parametrize("layout", ["grouping_sets", "narrow", "keyed"])
 def test_column_report_plan_has_no_join_per_column(spark, layout):
     schema = "k string, a int, b int, c int"
     s = spark.createDataFrame([("x", 1, 2, 3)], schema)
@@ -231,9 +231,10 @@ def test_column_report_plan_has_no_join_per_column(spark, layout):
     for report in (reconcile.column_counts(s, t, ["k"], layout=layout), reconcile.column_sums(s, t, ["k"], layout=layout)):
         plan = report._jdf.queryExecution().executedPlan().toString()
         assert ("Expand" in plan) == (layout == "grouping_sets")
-        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
-        # One data shuffle for the groups, one for the per-column fold, one for the final order.
-        assert plan.count("Exchange hashpartitioning") == 2
+        if layout != "keyed":
+            assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+            # One data shuffle for the groups, one for the per-column fold.
+            assert plan.count("Exchange hashpartitioning") == 2
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -283,6 +284,7 @@ def test_reports_match_brute_force(spark, src, tgt):
     assert five(reconcile.record_summary(s, t).first()) == brute_summary(src, tgt)
     got = by_column(reconcile.column_counts(s, t, ["k"]))
     assert got == {"v": brute_counts(src, tgt, 1), "w": brute_counts(src, tgt, 2)}
+    assert by_column(reconcile.column_counts(s, t, ["k"], layout="keyed")) == got
     swapped = by_column(reconcile.column_counts(t, s, ["k"]))
     for c in ("v", "w"):
         a = got[c]
@@ -323,17 +325,16 @@ def test_column_layouts_agree(spark, data_root, folder):
     t = read_table(spark, os.path.join(data_root, folder), "recon_target")
     keys = ["customer_id", "customer_name"]
     amounts = ["total_sales", "revenue", "volume", "sales"]
-    assert reconcile.column_counts(s, t, keys, layout="narrow").collect() == reconcile.column_counts(
-        s, t, keys, layout="grouping_sets"
-    ).collect()
-    assert reconcile.column_sums(s, t, keys, amounts, layout="narrow").collect() == reconcile.column_sums(
-        s, t, keys, amounts, layout="grouping_sets"
-    ).collect()
+    counts = reconcile.column_counts(s, t, keys, layout="grouping_sets").collect()
+    sums = reconcile.column_sums(s, t, keys, amounts, layout="grouping_sets").collect()
+    for layout in ("narrow", "keyed"):
+        assert reconcile.column_counts(s, t, keys, layout=layout).collect() == counts
+        assert reconcile.column_sums(s, t, keys, amounts, layout=layout).collect() == sums
 
 
 def test_narrow_layout_folds_float_zero_and_nan(spark):
     schema = "k string, v double"
     a = spark.createDataFrame([("a", -0.0), ("b", float("nan")), ("c", 1.5)], schema)
     b = spark.createDataFrame([("a", 0.0), ("b", float("nan")), ("c", 1.25)], schema)
-    for layout in ("narrow", "grouping_sets"):
+    for layout in ("narrow", "grouping_sets", "keyed"):
         assert by_column(reconcile.column_counts(a, b, ["k"], layout=layout))["v"] == (3, 3, 2, 1, 1)
