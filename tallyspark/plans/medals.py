@@ -7,6 +7,8 @@ different values.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tallyspark.sinks.writers import key_value_line, write_csv, write_text_lines
 from tallyspark.sources import catalog
 from tallyspark.sources.files import read_delimited_schema, read_table, read_text
 
+_log = logging.getLogger(__name__)
+
 RECORDS = "medal_records"
 LINES = "medal_lines"
 
@@ -195,8 +199,12 @@ def split_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_medal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed medal lines that pass validation for swimming."""
-    kept, _ = valid_lines(read_table(spark, data_dir, LINES))
+    """Landed medal lines that pass validation for swimming.
+
+    The number of rejected lines is counted and logged.
+    """
+    kept, rejected = valid_lines(read_table(spark, data_dir, LINES))
+    _log.info("medal lines rejected by validation: %d", rejected.count())
     return kept
 
 

@@ -195,10 +195,16 @@ def kind_mentions(lines: DataFrame) -> DataFrame:
     return lines.agg(*[F.count_if(contains_text(F.col("line"), k)).alias(k) for k in COUNTED_KINDS])
 
 
-def creature_defence_job(spark: SparkSession, input_path: str) -> tuple[DataFrame, DataFrame]:
-    """Defence extremes of raw creature files, with the kind-mention counts."""
-    lines = read_text_lines(spark, input_path).persist()
-    return defence_extremes(lines), kind_mentions(lines)
+def creature_defence_job(spark: SparkSession, input_path: str, output_path: str) -> tuple[DataFrame, DataFrame]:
+    """Defence extremes of raw creature files, with the kind-mention counts.
+
+    Both results are written under ``output_path`` (``extremes`` and
+    ``kind_mentions``, Parquet) and returned as read back.
+    """
+    lines = read_text_lines(spark, input_path)
+    defence_extremes(lines).write.mode("errorifexists").parquet(f"{output_path}/extremes")
+    kind_mentions(lines).write.mode("errorifexists").parquet(f"{output_path}/kind_mentions")
+    return spark.read.parquet(f"{output_path}/extremes"), spark.read.parquet(f"{output_path}/kind_mentions")
 
 
 def creature_defence_report(spark: SparkSession, data_dir: str) -> DataFrame:
