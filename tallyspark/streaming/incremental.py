@@ -26,6 +26,11 @@ from tallyspark.functions.text import field, split_fields, words
 
 BATCH_COLUMN = "batch_id"
 
+# Keyed state can outgrow executor memory (one entry per order or word);
+# RocksDB keeps it on local disk with only hot blocks in memory.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _change_log_writer(output_path: str) -> Callable[[DataFrame, int], None]:
     def write(changed: DataFrame, batch_id: int) -> None:
@@ -46,8 +51,13 @@ def start_keyed_totals(
     """Start a query keeping ``totals`` per ``keys`` of ``stream`` up to date.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
-    new files as soon as possible).
+    new files as soon as possible). Unless the session names a state store
+    provider, the RocksDB provider is used so the keyed state may exceed
+    executor memory; a query must keep the provider it started with.
     """
+    spark = stream.sparkSession
+    if spark.conf.get(STATE_STORE_CONF, None) in (None, ""):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     aggregated = stream.groupBy(*keys).agg(*totals)
     writer = (
         aggregated.writeStream.outputMode("update")
