@@ -49,9 +49,9 @@ SUM_TYPE = T.DecimalType(38, 2)
 # of keys plus compared columns well inside it.
 _MAX_GROUPING_COLUMNS = 60
 
-# Above this many compared columns the per-column reports switch from
-# grouping sets to the narrow layout (see ``_column_report``).
-NARROW_FROM_COLUMNS = 12
+# From this many compared columns on, the per-column reports switch from
+# grouping sets to the keyed layout (see ``_column_report``).
+WIDE_FROM_COLUMNS = 12
 
 
 class SchemaMismatchError(ValueError):
@@ -281,7 +281,7 @@ def _column_report(
     weighted: bool,
     layout: str = "auto",
 ) -> DataFrame:
-    """Per-column measures, in one of two equivalent plan layouts.
+    """Per-column measures, in one of three equivalent plan layouts.
 
     ``grouping_sets`` expands each row once per compared column inside the
     scan task; every expanded row keeps a slot for every compared column, so
@@ -295,7 +295,7 @@ def _column_report(
     for wide tables.
     """
     if layout == "auto":
-        layout = "keyed" if len(columns) >= NARROW_FROM_COLUMNS else "grouping_sets"
+        layout = "keyed" if len(columns) >= WIDE_FROM_COLUMNS else "grouping_sets"
     if layout == "keyed":
         stats = _column_report_keyed(source, target, keys, columns, weighted)
     elif layout == "narrow":
@@ -364,7 +364,7 @@ def _column_report_narrow(
         .where(F.col("__v").isNotNull())
     )
     groups = narrow.groupBy(*[col(k) for k in keys], "__idx", "__v").agg(*_side_counts(side, m, n))
-    value = F.col("__v").cast(SUM_TYPE) if weighted else None
+    value = F.col("__v").try_cast(SUM_TYPE) if weighted else None
     per_group = groups.select(
         "__idx",
         all_not_null(keys).alias("__keys_ok"),
@@ -412,7 +412,7 @@ def _column_report_keyed(
         sn, tn = sv.isNotNull(), tv.isNotNull()
         eq = keys_ok & sn & tn & (sv == tv)
         if weighted:
-            ws, wt = sv.cast(SUM_TYPE), tv.cast(SUM_TYPE)
+            ws, wt = sv.try_cast(SUM_TYPE), tv.try_cast(SUM_TYPE)
             measures = [
                 F.sum(F.when(sn, ws)),
                 F.sum(F.when(tn, wt)),
@@ -483,7 +483,7 @@ def _column_report_batch(
         idx = F.when(hit, F.lit(offset + pos)).otherwise(idx)
         present = F.when(hit, col(c).isNotNull()).otherwise(present)
         if weighted:
-            value = F.when(hit, col(c).cast(SUM_TYPE)).otherwise(value)
+            value = F.when(hit, col(c).try_cast(SUM_TYPE)).otherwise(value)
 
     per_group = groups.select(
         idx.alias("__idx"),
@@ -528,8 +528,9 @@ def column_sums(
 
     Same comparison as :func:`column_counts`, but each row adds its value of
     ``c`` instead of 1 (an overlapping pair adds the shared value once).
-    Measures are exact ``decimal(38,2)`` sums; an empty sum is 0.
-    Non-numeric compared columns are rejected.
+    Measures are exact ``decimal(38,2)`` sums; an empty sum is 0; a floating
+    NaN, which has no decimal value, adds nothing. Non-numeric compared
+    columns are rejected.
     """
     cols = _compared(source, keys, columns)
     bad = [

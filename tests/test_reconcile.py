@@ -338,3 +338,12 @@ def test_narrow_layout_folds_float_zero_and_nan(spark):
     b = spark.createDataFrame([("a", 0.0), ("b", float("nan")), ("c", 1.25)], schema)
     for layout in ("narrow", "grouping_sets", "keyed"):
         assert by_column(reconcile.column_counts(a, b, ["k"], layout=layout))["v"] == (3, 3, 2, 1, 1)
+
+
+@pytest.mark.parametrize("layout", ["grouping_sets", "narrow", "keyed"])
+def test_control_totals_skip_nan(spark, layout):
+    schema = "k string, v double"
+    a = spark.createDataFrame([("a", float("nan")), ("b", 1.5), ("c", 2.0)], schema)
+    b = spark.createDataFrame([("a", float("nan")), ("b", 1.5), ("c", 3.0)], schema)
+    got = by_column(reconcile.column_sums(a, b, ["k"], layout=layout))["v"]
+    assert got == tuple(Decimal(x) for x in ("3.50", "4.50", "1.50", "2.00", "3.00"))
