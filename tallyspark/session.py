@@ -59,3 +59,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths``, from the file system's metadata."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = hadoop_path(p)
+        total += int(path.getFileSystem(conf).getContentSummary(path).getLength())
+    return total
+
+
+def size_shuffles(
+    spark: SparkSession,
+    paths: list[str],
+    bytes_per_partition: int = 128 * 1024 * 1024,
+    minimum: int | None = None,
+    maximum: int = 200_000,
+) -> int:
+    """Set ``spark.sql.shuffle.partitions`` for inputs of the given size.
+
+    Aims at ``bytes_per_partition`` of input per shuffle partition (shuffled
+    data is usually no larger than its input), never fewer than the cluster's
+    default parallelism; adaptive execution still merges partitions that turn
+    out small. Returns the number set.
+    """
+    floor = minimum if minimum is not None else spark.sparkContext.defaultParallelism
+    wanted = -(-input_bytes(spark, paths) // bytes_per_partition)
+    n = max(floor, min(maximum, wanted))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n

@@ -167,3 +167,19 @@ def test_keep_and_release(spark, tiny_dir):
     assert df.where(F.col("amt") > 0).count() == read_table(spark, tiny_dir, "ledger_entries").where(F.col("amt") > 0).count()
     layout.release(df)
     assert not layout.is_kept(df) and df.count() == n
+
+
+def test_size_shuffles_follows_input_size(spark, tiny_dir):
+    import os
+
+    from tallyspark.session import input_bytes, size_shuffles
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        path = os.path.join(tiny_dir, "ledger_entries.parquet")
+        size = input_bytes(spark, [path])
+        assert size == os.path.getsize(path)
+        assert size_shuffles(spark, [path], bytes_per_partition=max(1, size // 10), minimum=1) in (10, 11)
+        assert spark.conf.get("spark.sql.shuffle.partitions") in ("10", "11")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
