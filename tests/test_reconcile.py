@@ -347,3 +347,14 @@ def test_control_totals_skip_nan(spark, layout):
     b = spark.createDataFrame([("a", float("nan")), ("b", 1.5), ("c", 3.0)], schema)
     got = by_column(reconcile.column_sums(a, b, ["k"], layout=layout))["v"]
     assert got == tuple(Decimal(x) for x in ("3.50", "4.50", "1.50", "2.00", "3.00"))
+
+
+def test_all_null_column(spark):
+    schema = "k string, v int, note string"
+    a = spark.createDataFrame([("a", 1, None), ("b", 2, None)], schema)
+    b = spark.createDataFrame([("a", 1, None), ("b", 3, None)], schema)
+    got = by_column(reconcile.column_counts(a, b, ["k"]))
+    assert got == {"v": (2, 2, 1, 1, 1), "note": (0, 0, 0, 0, 0)}
+    # A text null never matches, so every row is extra on both sides.
+    assert five(reconcile.record_summary(a, b).first()) == (2, 2, 0, 2, 2)
+    assert sorted(r["k"] for r in reconcile.matching_rows(a, b).collect()) == ["a"]
