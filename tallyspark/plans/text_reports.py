@@ -7,6 +7,7 @@ which recovers the same three columns.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,8 +99,13 @@ def header_footer(lines: DataFrame) -> DataFrame:
 
 
 def header_footer_job(spark: SparkSession, input_path: str) -> DataFrame:
-    """Header and footer stripped from raw payroll files, lines numbered per file."""
-    return header_footer(read_text_lines(spark, input_path))
+    """Header and footer stripped from raw payroll files, lines numbered per file.
+
+    The numbered lines feed both the per-file headers and the body, so they
+    are kept (memory, spilling to disk) instead of reading the files again.
+    """
+    lines = read_text_lines(spark, input_path).persist(StorageLevel.MEMORY_AND_DISK)
+    return header_footer(lines)
 
 
 def payroll_records(lines: DataFrame) -> DataFrame:
@@ -201,9 +207,10 @@ def creature_defence_job(spark: SparkSession, input_path: str, output_path: str)
     Both results are written under ``output_path`` (``extremes`` and
     ``kind_mentions``, Parquet) and returned as read back.
     """
-    lines = read_text_lines(spark, input_path)
+    lines = read_text_lines(spark, input_path).persist(StorageLevel.MEMORY_AND_DISK)
     defence_extremes(lines).write.mode("errorifexists").parquet(f"{output_path}/extremes")
     kind_mentions(lines).write.mode("errorifexists").parquet(f"{output_path}/kind_mentions")
+    lines.unpersist()
     return spark.read.parquet(f"{output_path}/extremes"), spark.read.parquet(f"{output_path}/kind_mentions")
 
 
