@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import col, fresh_name
+from tallyspark.session import checkpoint_root
 
 # Lower bits of monotonically_increasing_id() hold the row's position
 # within its partition; the upper bits hold the partition index.
@@ -39,8 +40,15 @@ def global_index(
     partition; each row's position is its partition's offset (the rows in
     earlier partitions, from a per-partition count) plus its position in
     the partition. Only one row per partition crosses to a single task.
+
+    Range bounds come from a sample, so two evaluations of the same plan may
+    cut the table differently. The partitioned, tagged table is therefore
+    written once to the shared checkpoint folder and both the counts and the
+    positions are read from that one copy (this also keeps a lost executor
+    from changing any position).
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid, rid = fresh_name(df.columns, "pid"), fresh_name(df.columns, "rid")
     ordered = (
@@ -48,6 +56,7 @@ def global_index(
         .sortWithinPartitions(*[col(c) for c in order])
         .withColumn(pid, F.spark_partition_id())
         .withColumn(rid, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = ordered.groupBy(pid).agg(F.count(F.lit(1)).alias("__rows"))
     # One row per partition: bounded by the partition count.

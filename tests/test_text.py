@@ -164,3 +164,16 @@ def test_defence_extremes_and_bottom_k(spark):
     assert ranked == [(1, 5.0), (2, 9.0), (3, 55.0), (4, 160.0)]
     kinds = text_reports.kind_mentions(lines).first()
     assert (kinds["Water"], kinds["Fire"]) == (3, 1)
+
+
+def test_header_footer_on_larger_files_matches_sql(spark, data_root):
+    """Files of a few thousand lines: numbering must not depend on how often Spark samples."""
+    import duckdb
+
+    folder = os.path.join(data_root, "sf0.1")
+    lines = spark.read.parquet(os.path.join(folder, "payroll_lines.parquet"))
+    got = sorted(tuple(r) for r in text_reports.header_footer(lines).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW payroll_lines AS SELECT * FROM read_parquet('{folder}/payroll_lines.parquet')")
+    want = sorted(tuple(r) for r in con.execute(text_reports.PAYROLL_BODY_SQL).fetchall())
+    assert got == want
