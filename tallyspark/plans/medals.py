@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.parse import is_digits
@@ -198,13 +198,26 @@ def split_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_medal_fields(read_table(spark, data_dir, LINES))
 
 
-def valid_medal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed medal lines that pass validation for swimming.
+def validate_lines(lines: DataFrame, output_path: str, sport: str = "swimming") -> tuple[DataFrame, int]:
+    """Write the lines that pass validation and count those that do not, in one pass.
 
-    The number of rejected lines is counted and logged.
+    The counts are observed while the kept lines are written (no second
+    pass over the input). Returns the kept lines as written and the number
+    of rejected lines.
     """
-    kept, rejected = valid_lines(read_table(spark, data_dir, LINES))
-    _log.info("medal lines rejected by validation: %d", rejected.count())
+    fields = split_fields(F.col("line"), LINE_SEPARATOR)
+    ok = F.coalesce(valid_line_condition(fields, sport), F.lit(False))
+    observation = Observation("medal_line_validation")
+    flagged = lines.withColumn("__ok", ok).observe(observation, F.count_if(~F.col("__ok")).alias("rejected"))
+    flagged.where("__ok").drop("__ok").write.mode("errorifexists").parquet(output_path)
+    rejected = int(observation.get["rejected"])
+    _log.info("medal lines rejected by validation: %d", rejected)
+    return lines.sparkSession.read.parquet(output_path), rejected
+
+
+def valid_medal_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Landed medal lines that pass validation for swimming; rejected lines are counted."""
+    kept, _ = validate_lines(read_table(spark, data_dir, LINES), output_path or scratch_path(spark, "valid-medal-lines"))
     return kept
 
 

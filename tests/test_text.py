@@ -177,3 +177,24 @@ def test_header_footer_on_larger_files_matches_sql(spark, data_root):
     con.execute(f"CREATE VIEW payroll_lines AS SELECT * FROM read_parquet('{folder}/payroll_lines.parquet')")
     want = sorted(tuple(r) for r in con.execute(text_reports.PAYROLL_BODY_SQL).fetchall())
     assert got == want
+
+
+def test_medal_line_validation_counts_rejects(spark, workdir):
+    from tallyspark.plans import medals
+
+    # Made-up medal lines: valid, wrong case, short, non-digit total, header, empty.
+    good = "\t".join(["Ann", "20", "Nowhere", "2020", "08/01/2020", "swimming", "1", "0", "0", "1"])
+    files = {
+        "m.tsv": [
+            "Athlete\tAge\tCountry\tYear\tClosing Date\tSport\tGold\tSilver\tBronze\tTotal",
+            good,
+            good.replace("swimming", "SWIMMING"),
+            good.replace("swimming", " swimming"),
+            "\t".join(["Bo", "20", "Nowhere", "2020"]),
+            good[: good.rindex("\t")] + "\t2.0",
+            "",
+        ]
+    }
+    kept, rejected = medals.validate_lines(landed(spark, files), os.path.join(workdir, "kept"))
+    assert sorted(r["line_number"] for r in kept.collect()) == [2, 3]
+    assert rejected == 5
