@@ -198,3 +198,29 @@ def test_medal_line_validation_counts_rejects(spark, workdir):
     kept, rejected = medals.validate_lines(landed(spark, files), os.path.join(workdir, "kept"))
     assert sorted(r["line_number"] for r in kept.collect()) == [2, 3]
     assert rejected == 5
+
+
+def test_distinct_word_estimate_within_five_percent(spark, data_root):
+    for scale in ("sf0.001", "sf0.01", "sf0.1"):
+        folder = os.path.join(data_root, scale)
+        approx = text_reports.word_distinct_approx(spark, folder).first()
+        exact = text_reports.word_totals(spark, folder).first()
+        assert approx["total"] == exact["total"]
+        assert abs(approx["distinct_approx"] - exact["distinct"]) <= 0.05 * exact["distinct"]
+
+
+def test_reports_with_one_hot_key(spark):
+    from tallyspark.operators import reconcile
+
+    # A third of the rows share one key, with repeated values on both sides.
+    hot = [("hot", i % 3) for i in range(3000)]
+    cold = [(f"k{i}", i % 5) for i in range(6000)]
+    s = spark.createDataFrame(hot + cold, "k string, v int")
+    t = spark.createDataFrame(hot[:1500] + cold[::2], "k string, v int")
+    got = {r["Column_Name"]: tuple(r[m] for m in reconcile.MEASURES) for r in reconcile.column_counts(s, t, ["k"]).collect()}
+    # hot: 1000 source and 500 target rows per value: 3 * 1000 * 500 pairs.
+    assert got["v"] == (9000, 4500, 3 * 1000 * 500 + 3000, 3000, 0)
+    summary = reconcile.record_summary(s, t).first()
+    assert tuple(summary) == (9000, 4500, 3 * 1000 * 500 + 3000, 3000, 0)
+    surplus = reconcile.unmatched_rows(s, t).groupBy("side").count().collect()
+    assert {r["side"]: r["count"] for r in surplus} == {"source": 1500 + 3000}
