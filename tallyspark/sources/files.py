@@ -49,12 +49,23 @@ def read_format(
     return spark.read.format(fmt).options(**opts).load(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    sampling_ratio: float | None = None,
+) -> DataFrame:
     """Delimited files with a header line, column types inferred from the data.
 
     Surrounding spaces in fields are kept, as they are part of the values.
+    Inference reads the files once before the load; on very large inputs a
+    ``sampling_ratio`` below 1 limits that pass to a sample of the rows (at
+    the risk of a type that only the unsampled rows would have widened).
     """
-    return spark.read.csv(
+    reader = spark.read
+    if sampling_ratio is not None:
+        reader = reader.option("samplingRatio", str(sampling_ratio))
+    return reader.csv(
         path,
         sep=sep,
         header=True,

@@ -182,3 +182,10 @@ def test_views_local_and_shared(spark, tiny_dir):
         catalog.share_view(df, "medals_shared_v", replace=False)
     with pytest.raises(Exception):
         spark.newSession().sql("SELECT * FROM medals_v").collect()
+
+
+def test_inference_on_a_sample_reads_every_row(spark, workdir):
+    out = os.path.join(workdir, "nums")
+    spark.range(500).selectExpr("id AS n", "cast(id AS string) AS s").write.option("header", True).csv(out)
+    back = read_csv_inferred(spark, out, sampling_ratio=0.5)
+    assert back.count() == 500 and dict(back.dtypes)["n"] == "int"
