@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import contains_text, words
+from tallyspark.functions.parse import is_digits
+from tallyspark.functions.text import contains_text, equals_ignore_case, field, words
 from tallyspark.operators.window import global_index
 
 
@@ -87,3 +88,24 @@ def word_totals_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.approx_count_distinct("word", rsd=rsd).cast("double").alias("distinct_approx"),
     )
+
+
+def record_rules(
+    fields,
+    min_fields: int,
+    equal_ignoring_case: dict[int, str] | None = None,
+    digits_only: list[int] | None = None,
+):
+    """Condition over split fields: enough fields, text fields, digit-only fields.
+
+    ``equal_ignoring_case`` maps 0-based positions to the text they must
+    equal when case is ignored (spaces count); ``digits_only`` lists
+    positions that must hold one or more ASCII digits and nothing else. A
+    missing field fails its rule, never the job.
+    """
+    cond = F.size(fields) >= min_fields
+    for idx, text in (equal_ignoring_case or {}).items():
+        cond = cond & F.coalesce(equals_ignore_case(field(fields, idx), text), F.lit(False))
+    for idx in digits_only or []:
+        cond = cond & is_digits(field(fields, idx))
+    return F.coalesce(cond, F.lit(False))

@@ -12,9 +12,9 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.parse import is_digits
 from tallyspark.functions.text import equals_ignore_case, field, split_fields
 from tallyspark.operators import aggregate
+from tallyspark.operators.lines import record_rules
 from tallyspark.session import scratch_path
 from tallyspark.sinks.writers import key_value_line, write_csv, write_text_lines
 from tallyspark.sources import catalog
@@ -167,11 +167,7 @@ def split_medal_fields(lines: DataFrame) -> DataFrame:
 
 def valid_line_condition(fields, sport: str = "swimming"):
     """Enough fields, the sport in any case, and a digits-only total."""
-    return (
-        (F.size(fields) >= MIN_FIELDS)
-        & F.coalesce(equals_ignore_case(field(fields, SPORT_FIELD), sport), F.lit(False))
-        & is_digits(field(fields, TOTAL_FIELD))
-    )
+    return record_rules(fields, MIN_FIELDS, {SPORT_FIELD: sport}, [TOTAL_FIELD])
 
 
 def valid_lines(lines: DataFrame, sport: str = "swimming") -> tuple[DataFrame, DataFrame]:
