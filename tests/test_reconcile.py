@@ -358,3 +358,15 @@ def test_all_null_column(spark):
     # A text null never matches, so every row is extra on both sides.
     assert five(reconcile.record_summary(a, b).first()) == (2, 2, 0, 2, 2)
     assert sorted(r["k"] for r in reconcile.matching_rows(a, b).collect()) == ["a"]
+
+
+def test_key_profile_and_mismatch_by_column(spark):
+    schema = "k string, j string, v int, w string"
+    # Made-up extracts: a repeated key, a null key part and one drifting column.
+    a = spark.createDataFrame([("a", "x", 1, "p"), ("a", "x", 1, "p"), ("b", None, 2, "q"), ("c", "z", 3, "r")], schema)
+    b = spark.createDataFrame([("a", "x", 1, "P"), ("c", "z", 4, "r")], schema)
+    profile = {r["side"]: tuple(r)[1:] for r in reconcile.key_profile(a, b, ["k", "j"]).collect()}
+    assert profile == {"source": (4, 2, 1, 1), "target": (2, 2, 0, 0)}
+    diff = reconcile.row_diff(a, b, ["k", "j"])
+    drift = [tuple(r) for r in reconcile.mismatch_by_column(diff, ["v", "w"]).collect()]
+    assert drift == [("v", 1), ("w", 2)]
