@@ -183,3 +183,14 @@ def test_size_shuffles_follows_input_size(spark, tiny_dir):
         assert spark.conf.get("spark.sql.shuffle.partitions") in ("10", "11")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_lookup_refuses_unbounded_dictionaries(spark):
+    import pytest
+
+    df = spark.createDataFrame([("a",)], "t string")
+    too_big = {str(i): str(i) for i in range(relational.MAX_LOOKUP_ENTRIES + 1)}
+    with pytest.raises(ValueError, match="too large"):
+        relational.lookup(df, "t", too_big, "name")
+    with pytest.raises(ValueError):
+        relational.replicate_rows(df, -1)
