@@ -189,3 +189,12 @@ def test_inference_on_a_sample_reads_every_row(spark, workdir):
     spark.range(500).selectExpr("id AS n", "cast(id AS string) AS s").write.option("header", True).csv(out)
     back = read_csv_inferred(spark, out, sampling_ratio=0.5)
     assert back.count() == 500 and dict(back.dtypes)["n"] == "int"
+
+
+def test_database_read_of_an_empty_table(spark):
+    conn = derby()
+    write_jdbc(spark.createDataFrame([], "id bigint, name string"), conn, "EMPTY_T")
+    df = read_jdbc(spark, conn, "EMPTY_T", partition_column="id", num_partitions=3)
+    assert df.count() == 0 and df.columns == ["id", "name"]
+    bounded = read_jdbc(spark, conn, "EMPTY_T", partition_column="id", num_partitions=3, lower_bound=0, upper_bound=9)
+    assert bounded.count() == 0
