@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -57,8 +57,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused location under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unused location under the shared checkpoint folder.
+
+    Whatever is written there goes when the application ends.
+    """
+    location = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return location
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table once to the shared checkpoint folder and read it back.
+
+    Later steps then neither compute it again nor depend on the executors
+    that did. Takes less room and time than ``checkpoint()``, which computes a
+    table twice.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
