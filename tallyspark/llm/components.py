@@ -79,8 +79,14 @@ def bucket_cells(members: DataFrame, block: int) -> DataFrame:
     return members.join(sizes, "bucket").withColumn("cell", F.explode(cells)).drop("size")
 
 
-def links_in_buckets(members: DataFrame, near: Callable[[pd.DataFrame, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]], block: int) -> DataFrame:
-    """Links (``a``, ``b``) that join all near members (bucket, id, ...) of each bucket.
+Near = Callable[[pd.DataFrame, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+
+def links_in_buckets(members: DataFrame, near: Near, block: int, details: DataFrame | None = None) -> DataFrame:
+    """Links (``a``, ``b``) that join all near members (bucket, id) of each bucket.
+
+    ``details`` has more columns by ``id`` for the comparison; only members that
+    meet another one are joined with them.
 
     ``near`` gets the rows of whole cells and the cell each row is in, sorted,
     and yields index pairs of near rows. Instead of all pairs, a cell returns
@@ -109,5 +115,8 @@ def links_in_buckets(members: DataFrame, near: Callable[[pd.DataFrame, np.ndarra
         if rest:
             yield compare(pd.concat(rest, ignore_index=True))
 
-    cells = bucket_cells(members, block).repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", "id")
+    cells = bucket_cells(members, block)
+    if details is not None:
+        cells = cells.join(details, "id")
+    cells = cells.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", "id")
     return cells.mapInPandas(links, "a bigint, b bigint").distinct()

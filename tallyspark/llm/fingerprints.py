@@ -86,13 +86,13 @@ def likeness(a: Column, b: Column) -> Column:
     return share(a, b)
 
 
-def jaccard_links(members: DataFrame, similarity: float, block: int = BLOCK) -> DataFrame:
-    """Links (``a``, ``b``) that join all members of a bucket whose shingle sets are similar enough.
+def jaccard_links(members: DataFrame, sets: DataFrame, similarity: float, block: int = BLOCK) -> DataFrame:
+    """Links (``a``, ``b``) that join all members (bucket, id) of a bucket whose shingle sets are similar enough.
 
-    ``members`` holds ``bucket``, ``id`` and ``shingles`` (distinct hashes).
-    Every pair that shares a bucket is compared exactly.
+    ``sets`` holds the distinct ``shingles`` of each ``id``. Every pair that
+    shares a bucket is compared exactly.
     """
-    return links_in_buckets(members, lambda rows, cell: similar_pairs(rows["shingles"].tolist(), cell, similarity), block)
+    return links_in_buckets(members, lambda rows, cell: similar_pairs(rows["shingles"].tolist(), cell, similarity), block, sets)
 
 
 def similar_pairs(sets: list[np.ndarray], cell: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -151,8 +151,8 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     signed = rows.withColumn("fingerprint", fingerprint(F.col("text"))).withColumn("shingles", shingle_set(F.col("text")))
     signed = stored(signed.withColumn("id", F.xxhash64("shingles")).drop("text"), "signatures")
     sets = signed.groupBy("id").agg(F.min("doc_id").alias("least"), F.first("shingles").alias("shingles"), F.first("fingerprint").alias("print"))
-    members = sets.where(F.size("shingles") > 0).select("id", "shingles", F.explode(bands(F.col("print"))).alias("bucket"))
-    roots = connected_components(jaccard_links(members, similarity))
+    members = sets.where(F.size("shingles") > 0).select("id", F.explode(bands(F.col("print"))).alias("bucket"))
+    roots = connected_components(jaccard_links(members, sets.select("id", "shingles"), similarity))
     rooted = sets.join(roots, F.col("id") == F.col("node"), "left").select("id", "least", F.coalesce("root", "id").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("near_id")), "root").select("id", "near_id")
     return signed.join(named, "id").select("doc_id", "fingerprint", "near_id")
