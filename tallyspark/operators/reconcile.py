@@ -18,16 +18,18 @@ Source extra               ``m`` unless matchable and ``n > 0``
 Target extra               ``n`` unless matchable and ``m > 0``
 ========================  =====================================
 
-The per-column reports group on ``keys + [c]`` for every compared column
-``c`` at once: with one grouping set per column for a few columns, or, for
-wide tables, by turning each row into narrow (keys, column, value) cells so
-the shuffled rows do not widen with the column count. Either way both inputs
-are scanned once and shuffled once. Grouping is by value, so NaN matches NaN
+The per-column reports ship every row once, grouped by key. A key held at
+most once per side gives all its measures from that pair of rows. Only rows of
+repeated or null keys are grouped on ``keys + [c]`` for every compared column
+``c``, with one grouping set each. Values keep their types throughout, whatever
+the number of columns. Grouping is by value, so NaN matches NaN
 and text compares exactly.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,13 +47,14 @@ MEASURES = [
 
 SUM_TYPE = T.DecimalType(38, 2)
 
+_NESTED = (T.ArrayType, T.StructType, T.MapType)
+
 # Grouping sets carry a bit mask of the grouping columns; keep each batch
 # of keys plus compared columns well inside it.
 _MAX_GROUPING_COLUMNS = 60
 
-# From this many compared columns on, the per-column reports switch from
-# grouping sets to the keyed layout (see ``_column_report``).
-WIDE_FROM_COLUMNS = 12
+# Decimal places that floating values are summed with.
+_FLOAT_PLACES = 12
 
 
 class SchemaMismatchError(ValueError):
@@ -141,28 +144,32 @@ def _check_groupable(df: DataFrame, names: list[str]) -> None:
 
 
 def _aligned(source: DataFrame, target: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Select ``names`` from both sides, cast pairwise to one common type.
+    """Select ``names`` from both sides, each pair in one common type.
 
     The common type is the one Spark's own union coercion picks; pairs that
-    have none (for example a struct against a number) are compared as text.
+    have none (for example a struct against a number) are compared as text. So
+    is text against another type, because it may hold anything: text that is a
+    value of the other type is written as that value is, and the rest stays.
     """
-    s = source.select(*[col(n) for n in names])
-    t = target.select(*[col(n) for n in names])
-    if [f.dataType for f in s.schema.fields] == [f.dataType for f in t.schema.fields]:
-        return s, t
     s_casts, t_casts = [], []
-    for sf, tf in zip(s.schema.fields, t.schema.fields):
-        if sf.dataType == tf.dataType:
-            s_casts.append(col(sf.name))
-            t_casts.append(col(tf.name))
-            continue
-        try:
-            common = s.select(col(sf.name)).limit(0).union(t.select(col(tf.name)).limit(0)).schema[0].dataType
-        except AnalysisException:
-            common = T.StringType()
-        s_casts.append(col(sf.name).cast(common).alias(sf.name))
-        t_casts.append(col(tf.name).cast(common).alias(tf.name))
-    return s.select(*s_casts), t.select(*t_casts)
+    for name in names:
+        one, two = source.select(col(name)), target.select(col(name))
+        kinds = one.schema[0].dataType, two.schema[0].dataType
+        common = kinds[0]
+        if kinds[0] != kinds[1]:
+            try:
+                common = one.limit(0).union(two.limit(0)).schema[0].dataType
+            except AnalysisException:
+                common = T.StringType()
+        for casts, kind, other in ((s_casts, kinds[0], kinds[1]), (t_casts, kinds[1], kinds[0])):
+            value = col(name)
+            if kinds[0] != kinds[1] and T.StringType() in kinds:
+                as_other = value.try_cast(other) if kind == T.StringType() and not isinstance(other, _NESTED) else F.lit(None)
+                value = F.coalesce(as_other.cast("string"), value.cast("string"))
+            elif kind != common:
+                value = value.cast(common)
+            casts.append(value.alias(name))
+    return source.select(*s_casts), target.select(*t_casts)
 
 
 def _tagged_union(s: DataFrame, t: DataFrame, side: str) -> DataFrame:
@@ -273,44 +280,29 @@ def _compared(source: DataFrame, keys: list[str], columns: list[str] | None) ->
     return cols
 
 
-def _column_report(
-    source: DataFrame,
-    target: DataFrame,
-    keys: list[str],
-    columns: list[str],
-    weighted: bool,
-    layout: str = "auto",
-) -> DataFrame:
-    """Per-column measures, in one of three equivalent plan layouts.
-
-    ``grouping_sets`` expands each row once per compared column inside the
-    scan task; every expanded row keeps a slot for every compared column, so
-    the shuffled width grows with the square of the column count.
-    ``narrow`` turns each row into (keys, column index, value as canonical
-    text) cells first, so the shuffled width stays that of one value. Both
-    scan each input once and shuffle once. ``keyed`` ships every row once,
-    grouped by key: keys held at most once per side are folded directly from
-    the pair of rows, and only rows of repeated (or null) keys take the narrow
-    path. ``auto`` picks grouping sets for a few columns and the keyed layout
-    for wide tables.
-    """
-    if layout == "auto":
-        layout = "keyed" if len(columns) >= WIDE_FROM_COLUMNS else "grouping_sets"
-    if layout == "keyed":
-        stats = _column_report_keyed(source, target, keys, columns, weighted)
-    elif layout == "narrow":
-        stats = _column_report_narrow(source, target, keys, columns, weighted)
-    elif layout == "grouping_sets":
-        batch = max(1, _MAX_GROUPING_COLUMNS - len(keys))
-        parts = [
-            _column_report_batch(source, target, keys, columns[start : start + batch], start, weighted)
-            for start in range(0, len(columns), batch)
-        ]
-        stats = parts[0]
-        for part in parts[1:]:
-            stats = stats.unionByName(part)
-    else:
-        raise ValueError(f"unknown layout {layout!r}")
+def _places(df: DataFrame, columns: list[str]) -> int:
+    """Decimal places that hold every value of the summed columns."""
+    types = [f.dataType for f in df.schema.fields if f.name in columns]
+    return max(
+        [t.scale for t in types if isinstance(t, T.DecimalType)]
+        + [_FLOAT_PLACES for t in types if isinstance(t, (T.FloatType, T.DoubleType))]
+        + [0]
+    )
+
+
+def _units(value: Column, places: int) -> Column:
+    """The value as a whole number of its last decimal place, so that products and sums stay exact."""
+    return (value.try_cast(T.DecimalType(38, places)) * F.lit(Decimal(10**places))).cast("decimal(38,0)")
+
+
+def _column_report(source: DataFrame, target: DataFrame, keys: list[str], columns: list[str], weighted: bool) -> DataFrame:
+    """Per-column measures; sums are exact and rounded once, at the end."""
+    s, t = _aligned(source, target, keys + columns)
+    places = _places(s, columns) if weighted else None
+    stats = _column_stats(s, t, keys, columns, places)
+    if places:
+        unit = F.lit(Decimal(1).scaleb(-places))
+        stats = stats.select("__idx", *[(F.col(x) * unit).alias(x) for x in MEASURES])
 
     spark = source.sparkSession
     out_type = SUM_TYPE if weighted else T.LongType()
@@ -324,69 +316,9 @@ def _column_report(
     )
 
 
-def canonical_text(c: Column, data_type: T.DataType) -> Column:
-    """Text that is equal for two values exactly when the values are equal.
-
-    Floating values fold -0.0 into 0.0 and every NaN into one text, as
-    Spark's own grouping does; binary values are written in hex; other
-    values use Spark's text form, which is one-to-one for a fixed type.
-    """
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return F.when(F.isnan(c), F.lit("NaN")).when(c == 0, F.lit("0.0")).otherwise(c.cast("string"))
-    if isinstance(data_type, T.BinaryType):
-        return F.hex(c)
-    if isinstance(data_type, T.StringType):
-        return c
-    return c.cast("string")
-
-
-def _column_report_narrow(
-    source: DataFrame,
-    target: DataFrame,
-    keys: list[str],
-    columns: list[str],
-    weighted: bool,
-) -> DataFrame:
+def _column_stats(s: DataFrame, t: DataFrame, keys: list[str], columns: list[str], places: int | None) -> DataFrame:
+    """The five measures by column number: of rows, or of values in units of ``places`` decimals."""
     names = list(keys) + list(columns)
-    s, t = _aligned(source, target, names)
-    side = fresh_name(names, "side")
-    m, n = fresh_name(names, "m"), fresh_name(names, "n")
-    types = {f.name: f.dataType for f in s.schema.fields}
-    cells = F.array(
-        *[
-            F.struct(F.lit(i).alias("__idx"), canonical_text(col(c), types[c]).alias("__v"))
-            for i, c in enumerate(columns)
-        ]
-    )
-    narrow = (
-        _tagged_union(s, t, side)
-        .select(*[col(k) for k in keys], F.col(side), F.inline(cells))
-        .where(F.col("__v").isNotNull())
-    )
-    groups = narrow.groupBy(*[col(k) for k in keys], "__idx", "__v").agg(*_side_counts(side, m, n))
-    value = F.col("__v").try_cast(SUM_TYPE) if weighted else None
-    per_group = groups.select(
-        "__idx",
-        all_not_null(keys).alias("__keys_ok"),
-        F.col(m).alias("__m"),
-        F.col(n).alias("__n"),
-        (value if value is not None else F.lit(None).cast(SUM_TYPE)).alias("__value"),
-    )
-    weight = F.col("__value") if weighted else None
-    return per_group.groupBy("__idx").agg(
-        *_fold_measures(F.col("__m"), F.col("__n"), F.col("__keys_ok"), weight)
-    )
-
-
-def _column_report_keyed(
-    source: DataFrame,
-    target: DataFrame,
-    keys: list[str],
-    columns: list[str],
-    weighted: bool,
-) -> DataFrame:
-    names = list(keys) + list(columns)
-    s, t = _aligned(source, target, names)
     side, row = fresh_name(names, "side"), fresh_name(names, "row")
     m, n = fresh_name(names, "m"), fresh_name(names, "n")
     s_row, t_row = fresh_name(names, "s_row"), fresh_name(names, "t_row")
@@ -411,8 +343,8 @@ def _column_report_keyed(
         sv, tv = F.col(f"{s_row}.c{i}"), F.col(f"{t_row}.c{i}")
         sn, tn = sv.isNotNull(), tv.isNotNull()
         eq = keys_ok & sn & tn & (sv == tv)
-        if weighted:
-            ws, wt = sv.try_cast(SUM_TYPE), tv.try_cast(SUM_TYPE)
+        if places is not None:
+            ws, wt = _units(sv, places), _units(tv, places)
             measures = [
                 F.sum(F.when(sn, ws)),
                 F.sum(F.when(tn, wt)),
@@ -441,22 +373,17 @@ def _column_report_keyed(
         cond = c if cond is None else cond & c
     s_rep = s.join(repeated, cond, "left_semi")
     t_rep = t.join(repeated, cond, "left_semi")
-    repeated_stats = _column_report_narrow(s_rep, t_rep, keys, columns, weighted)
-
-    both = simple_stats.unionByName(repeated_stats)
+    both = simple_stats
+    batch = max(1, _MAX_GROUPING_COLUMNS - len(keys))
+    for start in range(0, len(columns), batch):
+        both = both.unionByName(_repeated_key_stats(s_rep, t_rep, keys, columns[start : start + batch], start, places))
     return both.groupBy("__idx").agg(*[F.sum(x).alias(x) for x in MEASURES])
 
 
-def _column_report_batch(
-    source: DataFrame,
-    target: DataFrame,
-    keys: list[str],
-    columns: list[str],
-    offset: int,
-    weighted: bool,
-) -> DataFrame:
+def _repeated_key_stats(s: DataFrame, t: DataFrame, keys: list[str], columns: list[str], offset: int, places: int | None) -> DataFrame:
+    """As :func:`_column_stats`, for rows whose keys repeat: by groups of equal keys and value."""
     names = list(keys) + list(columns)
-    s, t = _aligned(source, target, names)
+    s, t = (df.select(*[col(c) for c in names]) for df in (s, t))
     side = fresh_name(names, "side")
     m, n, gid = fresh_name(names, "m"), fresh_name(names, "n"), fresh_name(names, "gid")
 
@@ -475,15 +402,15 @@ def _column_report_batch(
     all_compared = sum(1 << (width - 1 - (len(keys) + i)) for i in range(len(columns)))
     idx = F.lit(None).cast("int")
     present = F.lit(None).cast("boolean")
-    value = F.lit(None).cast(SUM_TYPE)
+    value = F.lit(None).cast("decimal(38,0)")
     for j, c in enumerate(reversed(columns)):
         pos = len(columns) - 1 - j
         gid_value = all_compared & ~(1 << (width - 1 - (len(keys) + pos)))
         hit = F.col(gid) == F.lit(gid_value)
         idx = F.when(hit, F.lit(offset + pos)).otherwise(idx)
         present = F.when(hit, col(c).isNotNull()).otherwise(present)
-        if weighted:
-            value = F.when(hit, col(c).try_cast(SUM_TYPE)).otherwise(value)
+        if places is not None:
+            value = F.when(hit, _units(col(c), places)).otherwise(value)
 
     per_group = groups.select(
         idx.alias("__idx"),
@@ -494,7 +421,7 @@ def _column_report_batch(
         value.alias("__value"),
     ).where(F.col("__present"))
     matchable = F.col("__keys_ok")
-    weight = F.col("__value") if weighted else None
+    weight = F.col("__value") if places is not None else None
     return per_group.groupBy("__idx").agg(*_fold_measures(F.col("__m"), F.col("__n"), matchable, weight))
 
 
@@ -503,7 +430,6 @@ def column_counts(
     target: DataFrame,
     keys: list[str],
     columns: list[str] | None = None,
-    layout: str = "auto",
 ) -> DataFrame:
     """Per compared column: non-null counts on each side, in overlap and extra.
 
@@ -514,7 +440,7 @@ def column_counts(
     """
     cols = _compared(source, keys, columns)
     _check_groupable(source, keys + cols)
-    return _column_report(source, target, list(keys), cols, weighted=False, layout=layout)
+    return _column_report(source, target, list(keys), cols, weighted=False)
 
 
 def column_sums(
@@ -522,7 +448,6 @@ def column_sums(
     target: DataFrame,
     keys: list[str],
     columns: list[str] | None = None,
-    layout: str = "auto",
 ) -> DataFrame:
     """Per numeric compared column: control totals on each side, in overlap and extra.
 
@@ -545,7 +470,7 @@ def column_sums(
     ]
     if bad:
         raise SchemaMismatchError(f"control totals need numeric columns, got: {bad}")
-    return _column_report(source, target, list(keys), cols, weighted=True, layout=layout)
+    return _column_report(source, target, list(keys), cols, weighted=True)
 
 
 # ---------------------------------------------------------------------------
@@ -630,21 +555,24 @@ def key_profile(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFr
     )
 
 
-def mismatch_by_column(diff: DataFrame, columns: list[str], diff_column: str = "MissMatch_Column") -> DataFrame:
-    """From a row diff: per compared column, the keyed pairs whose values differ.
+def mismatch_by_column(source: DataFrame, target: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Per compared column, the pairs of rows equal on ``keys`` whose non-null values differ.
 
     One row per compared column in order (0 when it never differs), so the
-    columns that drift most stand out without reading the row diff itself.
+    columns that drift most stand out. For each key and column the pairs are
+    counted from the numbers of equal values, not made.
     """
-    names = literal_rows(diff.sparkSession, list(enumerate(columns)), [("__idx", "int"), ("Column_Name", "string")])
-    listed = (
-        diff.where(F.col(diff_column) != "")
-        .select(F.explode(F.split(F.col(diff_column), ",")).alias("Column_Name"))
-        .groupBy("Column_Name")
-        .agg(F.count(F.lit(1)).alias("differing_pairs"))
-    )
-    return (
-        names.join(F.broadcast(listed), "Column_Name", "left")
-        .orderBy("__idx")
-        .select("Column_Name", F.coalesce("differing_pairs", F.lit(0)).cast("bigint").alias("differing_pairs"))
-    )
+    cols = _compared(source, keys, columns)
+    counts = column_counts(source, target, keys, cols).withColumnRenamed("Overlap_Rec_Count", "equal_pairs")
+    s, t = (df.select(*[col(c) for c in keys + cols]) for df in _aligned(source, target, keys + cols))
+    held = [F.count(col(c)).alias(f"__h{i}") for i, c in enumerate(cols)]
+    side = [df.where(all_not_null(keys)).groupBy(*[col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(*held) for df in (s, t)]
+    both = side[0].alias("s").join(side[1].alias("t"), [f"__k{i}" for i in range(len(keys))])
+    pairs = [F.sum(F.col(f"s.__h{i}") * F.col(f"t.__h{i}")) for i in range(len(cols))]
+    cells = F.array(*[F.struct(F.lit(c).alias("name"), p.alias("pairs")) for c, p in zip(cols, pairs)])
+    met = both.agg(cells.alias("cells")).select(F.inline("cells"))
+    order = literal_rows(source.sparkSession, list(enumerate(cols)), [("__idx", "int"), ("Column_Name", "string")])
+    named = order.join(F.broadcast(met), F.col("Column_Name") == F.col("name")).select("__idx", F.col("name"), "pairs")
+    report = named.join(F.broadcast(counts), F.col("name") == F.col("Column_Name"))
+    differing = (F.coalesce("pairs", F.lit(0)) - F.col("equal_pairs")).cast("bigint")
+    return report.orderBy("__idx").select("Column_Name", differing.alias("differing_pairs"))

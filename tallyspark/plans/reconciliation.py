@@ -206,9 +206,7 @@ def recon_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recon_mismatch_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per compared column, the keyed source/target pairs whose values differ."""
-    source, target = _pair(spark, data_dir)
-    compared = [c for c in source.columns if c not in KEYS]
-    return reconcile.mismatch_by_column(reconcile.row_diff(source, target, KEYS), compared)
+    return reconcile.mismatch_by_column(*_pair(spark, data_dir), KEYS)
 
 
 KEY_PROFILE_SQL = """

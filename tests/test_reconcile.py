@@ -223,21 +223,56 @@ def test_schema_comparison(spark):
     ]
 
 
-@pytest.mark.parametrize("layout", ["grouping_sets", "narrow", "keyed"])
-def test_column_report_plan_has_no_join_per_column(spark, layout):
+def test_column_report_plan_stays_in_the_jvm_and_ships_rows_once(spark):
     schema = "k string, a int, b int, c int"
     s = spark.createDataFrame([("x", 1, 2, 3)], schema)
     t = spark.createDataFrame([("x", 1, 2, 4)], schema)
-    for report in (reconcile.column_counts(s, t, ["k"], layout=layout), reconcile.column_sums(s, t, ["k"], layout=layout)):
+    for report in (reconcile.column_counts(s, t, ["k"]), reconcile.column_sums(s, t, ["k"])):
         plan = report._jdf.queryExecution().executedPlan().toString()
-        assert ("Expand" in plan) == (layout == "grouping_sets")
-        if layout != "keyed":
-            assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
-            # One data shuffle for the groups, one for the per-column fold.
-            assert plan.count("Exchange hashpartitioning") == 2
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+# Pairs of equal keys whose values are equal or not by type, not by text.
+TYPED_PAIRS = {
+    "array<string>": ("array('a, b')", "array('a', 'b')", 0),
+    "timestamp": ("timestamp_seconds(1761440400)", "timestamp_seconds(1761444000)", 0),  # one local time, an hour apart
+    "double": ("-0D", "0D", 1),
+    "float": ("float('NaN')", "float('NaN')", 1),
+}
+
+
+@pytest.mark.parametrize("kind", TYPED_PAIRS)
+@pytest.mark.parametrize("copies", [1, 2])
+@pytest.mark.parametrize("width", [3, 15])
+def test_results_do_not_depend_on_the_number_of_columns(spark, kind, copies, width):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        s, t = (
+            spark.range(copies).selectExpr("'k' AS k", *[f"cast({v} AS {kind}) AS v{i}" for i in range(width)])
+            for v in TYPED_PAIRS[kind][:2]
+        )
+        got = by_column(reconcile.column_counts(s, t, ["k"]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(got) == width
+    assert {v[2] for v in got.values()} == {TYPED_PAIRS[kind][2] * copies * copies}
+
+
+@pytest.mark.parametrize("kind", ["double", "decimal(10,4)", "float"])
+def test_control_totals_are_rounded_once(spark, kind):
+    s = spark.range(1000).selectExpr("id", f"cast(0.005 AS {kind}) AS v")
+    repeated = s.selectExpr("id % 10 AS id", "v")
+    assert by_column(reconcile.column_sums(s, s, ["id"]))["v"][:3] == (Decimal("5.00"),) * 3
+    assert by_column(reconcile.column_sums(repeated, repeated, ["id"]))["v"][:3] == (Decimal("5.00"), Decimal("5.00"), Decimal("500.00"))
+
+
+def test_numbers_meet_text_that_is_no_number(spark):
+    s = spark.createDataFrame([("a", 1), ("b", 2), ("c", None)], "k string, v int")
+    t = spark.createDataFrame([("a", "01"), ("b", "n/a"), ("c", "")], "k string, v string")
+    assert by_column(reconcile.column_counts(s, t, ["k"]))["v"] == (2, 3, 1, 1, 2)
+    assert five(reconcile.record_summary(s, t).first())[:3] == (3, 3, 1)
+
+
 # --- properties against a brute-force reading of the definitions -------------
 
 VALUES = st.one_of(st.none(), st.integers(0, 2))
@@ -284,7 +319,6 @@ def test_reports_match_brute_force(spark, src, tgt):
     assert five(reconcile.record_summary(s, t).first()) == brute_summary(src, tgt)
     got = by_column(reconcile.column_counts(s, t, ["k"]))
     assert got == {"v": brute_counts(src, tgt, 1), "w": brute_counts(src, tgt, 2)}
-    assert by_column(reconcile.column_counts(s, t, ["k"], layout="keyed")) == got
     swapped = by_column(reconcile.column_counts(t, s, ["k"]))
     for c in ("v", "w"):
         a = got[c]
@@ -315,37 +349,18 @@ def test_unique_keys_split_source_rows(spark):
     assert not math.isnan(src)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_column_layouts_agree(spark, data_root, folder):
-    import os
-
-    from tallyspark.sources.files import read_table
-
-    s = read_table(spark, os.path.join(data_root, folder), "recon_source")
-    t = read_table(spark, os.path.join(data_root, folder), "recon_target")
-    keys = ["customer_id", "customer_name"]
-    amounts = ["total_sales", "revenue", "volume", "sales"]
-    counts = reconcile.column_counts(s, t, keys, layout="grouping_sets").collect()
-    sums = reconcile.column_sums(s, t, keys, amounts, layout="grouping_sets").collect()
-    for layout in ("narrow", "keyed"):
-        assert reconcile.column_counts(s, t, keys, layout=layout).collect() == counts
-        assert reconcile.column_sums(s, t, keys, amounts, layout=layout).collect() == sums
-
-
-def test_narrow_layout_folds_float_zero_and_nan(spark):
+def test_float_zero_and_nan_are_values(spark):
     schema = "k string, v double"
     a = spark.createDataFrame([("a", -0.0), ("b", float("nan")), ("c", 1.5)], schema)
     b = spark.createDataFrame([("a", 0.0), ("b", float("nan")), ("c", 1.25)], schema)
-    for layout in ("narrow", "grouping_sets", "keyed"):
-        assert by_column(reconcile.column_counts(a, b, ["k"], layout=layout))["v"] == (3, 3, 2, 1, 1)
+    assert by_column(reconcile.column_counts(a, b, ["k"]))["v"] == (3, 3, 2, 1, 1)
 
 
-@pytest.mark.parametrize("layout", ["grouping_sets", "narrow", "keyed"])
-def test_control_totals_skip_nan(spark, layout):
+def test_control_totals_skip_nan(spark):
     schema = "k string, v double"
     a = spark.createDataFrame([("a", float("nan")), ("b", 1.5), ("c", 2.0)], schema)
     b = spark.createDataFrame([("a", float("nan")), ("b", 1.5), ("c", 3.0)], schema)
-    got = by_column(reconcile.column_sums(a, b, ["k"], layout=layout))["v"]
+    got = by_column(reconcile.column_sums(a, b, ["k"]))["v"]
     assert got == tuple(Decimal(x) for x in ("3.50", "4.50", "1.50", "2.00", "3.00"))
 
 
@@ -367,6 +382,6 @@ def test_key_profile_and_mismatch_by_column(spark):
     b = spark.createDataFrame([("a", "x", 1, "P"), ("c", "z", 4, "r")], schema)
     profile = {r["side"]: tuple(r)[1:] for r in reconcile.key_profile(a, b, ["k", "j"]).collect()}
     assert profile == {"source": (4, 2, 1, 1), "target": (2, 2, 0, 0)}
-    diff = reconcile.row_diff(a, b, ["k", "j"])
-    drift = [tuple(r) for r in reconcile.mismatch_by_column(diff, ["v", "w"]).collect()]
-    assert drift == [("v", 1), ("w", 2)]
+    a, b = (df.withColumnRenamed("v", "v,1") for df in (a, b))
+    drift = [tuple(r) for r in reconcile.mismatch_by_column(a, b, ["k", "j"]).collect()]
+    assert drift == [("v,1", 1), ("w", 2)]
