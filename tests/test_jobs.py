@@ -53,12 +53,13 @@ def test_csv_file_job_writes_report(spark, workdir):
     result = recon_jobs.run_configured(spark, settings)
     assert report(result.column_report) == EXPECTED
     assert tuple(result.record_summary.first()) == (3, 3, 2, 1, 1)
-    files = glob.glob(os.path.join(out, "column_report", "*.csv"))
+    files = glob.glob(os.path.join(out, "*.csv"))
     with open(files[0]) as fh:
         assert fh.readline().strip() == "Column_Name," + ",".join(MEASURES)
     # A rerun replaces the report.
     recon_jobs.run_configured(spark, settings)
-    assert len(spark.read.option("header", True).csv(os.path.join(out, "column_report")).collect()) == 5
+    assert len(spark.read.option("header", True).csv(out).collect()) == 5
+    assert not [name for name in os.listdir(out) if os.path.isdir(os.path.join(out, name))]
 
 
 def test_file_job_rejects_reordered_columns(spark, workdir):
