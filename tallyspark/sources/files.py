@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.columns import quote
+
 LINE_COLUMNS = ["file_name", "line_number", "line"]
 
 
@@ -53,19 +55,14 @@ def read_csv_inferred(
     spark: SparkSession,
     path: str,
     sep: str = ",",
-    sampling_ratio: float | None = None,
 ) -> DataFrame:
     """Delimited files with a header line, column types inferred from the data.
 
     Surrounding spaces in fields are kept, as they are part of the values.
-    Inference reads the files once before the load; on very large inputs a
-    ``sampling_ratio`` below 1 limits that pass to a sample of the rows (at
-    the risk of a type that only the unsampled rows would have widened).
+    Inference reads the files once before the load; for very large inputs declare
+    a schema instead.
     """
-    reader = spark.read
-    if sampling_ratio is not None:
-        reader = reader.option("samplingRatio", str(sampling_ratio))
-    return reader.csv(
+    return spark.read.csv(
         path,
         sep=sep,
         header=True,
@@ -75,43 +72,45 @@ def read_csv_inferred(
     )
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all text files under ``path`` as ``value``. Only a newline, or the two-character form, ends a line."""
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    return raw.withColumn("value", F.regexp_replace("value", "\r$", ""))
+
+
+def _parse(lines: DataFrame, ddl: str, options: dict[str, str]) -> DataFrame:
+    return lines.select(F.from_csv("value", F.lit(ddl), {"mode": "PERMISSIVE", **options}).alias("record")).select("record.*")
+
+
 def read_delimited_schema(
     spark: SparkSession,
     path: str,
     ddl: str,
     sep: str = ",",
-    header: bool = False,
     timestamp_format: str | None = None,
     keep_padding: bool = True,
 ) -> DataFrame:
-    """Delimited files with a declared schema; bad fields become null.
+    """Headerless delimited lines with a declared schema; bad fields become null.
 
-    Fields beyond the schema are ignored, missing fields are null, and a
-    field that is not a valid value of its type is null (permissive mode).
+    Every line but an empty one gives a row, a line of spaces too. Fields beyond
+    the schema are ignored, missing fields are null, and so is a field that is
+    not a valid value of its type.
     """
-    reader = spark.read.schema(ddl).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
+    trim = str(not keep_padding).lower()
+    options = {"sep": sep, "ignoreLeadingWhiteSpace": trim, "ignoreTrailingWhiteSpace": trim}
     if timestamp_format:
-        reader = reader.option("timestampFormat", timestamp_format)
-    return reader.csv(
-        path,
-        sep=sep,
-        header=header,
-        ignoreLeadingWhiteSpace=not keep_padding,
-        ignoreTrailingWhiteSpace=not keep_padding,
-    )
+        options["timestampFormat"] = timestamp_format
+    return _parse(_lines(spark, path).where("value <> ''"), ddl, options)
 
 
 def read_csv_positional(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
-    """Delimited files read as text columns named by position; no header handling."""
-    df = spark.read.option("recursiveFileLookup", "true").csv(
-        path,
-        sep=sep,
-        header=False,
-        inferSchema=False,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    return df.toDF(*names)
+    """Delimited lines as text columns named by position, one row per line; no header handling.
+
+    Empty and missing fields are null, so an empty line is a row of nulls.
+    """
+    ddl = ", ".join(f"{quote(n)} string" for n in names)
+    options = {"sep": sep, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return _parse(_lines(spark, path), ddl, options)
 
 
 def with_source_file(df: DataFrame, column: str = "file_path") -> DataFrame:
@@ -132,7 +131,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     For jobs that do not need line positions; ``file_name`` is relative to
     ``path``.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    raw = _lines(spark, path)
     return raw.select(
         _relative_name(F.col("_metadata.file_path"), path).alias("file_name"),
         F.col("value").alias("line"),
@@ -149,8 +148,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     second, count-only pass over the text and a join against one row per
     split, which adaptive execution broadcasts.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    raw = reader.text(path).select(
+    raw = _lines(spark, path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__start"),

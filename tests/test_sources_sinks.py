@@ -184,11 +184,15 @@ def test_views_local_and_shared(spark, tiny_dir):
         spark.newSession().sql("SELECT * FROM medals_v").collect()
 
 
-def test_inference_on_a_sample_reads_every_row(spark, workdir):
-    out = os.path.join(workdir, "nums")
-    spark.range(500).selectExpr("id AS n", "cast(id AS string) AS s").write.option("header", True).csv(out)
-    back = read_csv_inferred(spark, out, sampling_ratio=0.5)
-    assert back.count() == 500 and dict(back.dtypes)["n"] == "int"
+def test_delimited_readers_give_a_row_for_every_line(spark, workdir):
+    path = os.path.join(workdir, "lines.csv")
+    with open(path, "w") as f:
+        f.write("7\n\n   \n1,a b,3\n2,x\ry,n/a,9\n")
+    typed = read_delimited_schema(spark, path, "a int, b string, c int", keep_padding=False)
+    assert sorted(map(str, map(tuple, typed.collect()))) == sorted(map(str, [(7, None, None), (None, None, None), (1, "a b", 3), (2, "x\ry", None)]))
+    text = read_csv_positional(spark, path, ["a", "b", "c"])
+    assert text.count() == 5
+    assert {r["a"] for r in text.collect()} == {"7", None, "   ", "1", "2"}
 
 
 def test_database_read_of_an_empty_table(spark):
