@@ -16,7 +16,6 @@ def ancestors(
     node_out: str = "node_id",
     ancestor_out: str = "ancestor_id",
     depth_out: str = "depth",
-    max_depth: int | None = None,
 ) -> DataFrame:
     """Every (node, ancestor, depth) pair reachable by following parent links.
 
@@ -46,7 +45,6 @@ def ancestors(
     ).where(F.col("__node") != F.col("__anc"))
 
     levels = []
-    step = 1
     while True:
         # Materialise each level in the shared checkpoint folder: it cuts the
         # plan and a lost executor does not force the walk to start over.
@@ -54,8 +52,6 @@ def ancestors(
         if frontier.isEmpty():
             break
         levels.append(frontier.select("__node", "__anc", "__depth"))
-        if max_depth is not None and step >= max_depth:
-            break
         frontier = (
             frontier.join(links, F.col("__anc") == F.col("__child"), "inner")
             .where(~F.array_contains(F.col("__path"), F.col("__parent")))
@@ -66,7 +62,6 @@ def ancestors(
                 F.array_append(F.col("__path"), F.col("__parent")).alias("__path"),
             )
         )
-        step += 1
 
     if not levels:
         id_type = df.schema[id_column].dataType.simpleString()

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import col, fresh_name, literal_rows
+from tallyspark.functions.columns import col, fresh_name, literal_rows, quote
 
 # Largest number of copies one generated array holds; more copies of a row
 # are produced in two levels so no single array grows with the count.
@@ -145,14 +145,16 @@ def lookup(
 ) -> DataFrame:
     """Enrich rows from a small dictionary shipped to every task.
 
-    The dictionary comes from the caller's memory, so its size is known and
-    checked before it is broadcast. Unknown and null keys give null.
+    The dictionary comes from the caller's memory, so its size is known: up to
+    MAX_LOOKUP_ENTRIES it is broadcast, a larger one is joined like any table.
+    Unknown and null keys give null.
     """
     pairs = list(mapping.items()) if isinstance(mapping, Mapping) else list(mapping)
-    if len(pairs) > MAX_LOOKUP_ENTRIES:
-        raise ValueError(f"lookup of {len(pairs)} entries is too large to broadcast; join a table instead")
     spark = df.sparkSession
     k = fresh_name(df.columns, "lookup_key")
-    table = literal_rows(spark, pairs, [(k, key_type), (out_column, value_type)])
+    if len(pairs) <= MAX_LOOKUP_ENTRIES:
+        table = F.broadcast(literal_rows(spark, pairs, [(k, key_type), (out_column, value_type)]))
+    else:
+        table = spark.createDataFrame(pairs, f"{quote(k)} {key_type}, {quote(out_column)} {value_type}")
     key_col = F.col(key) if isinstance(key, str) else key
-    return df.join(F.broadcast(table), key_col == F.col(k), "left").drop(k)
+    return df.join(table, key_col == F.col(k), "left").drop(k)

@@ -41,14 +41,19 @@ def _dept_condition(staff: DataFrame, departments: DataFrame):
 def staff_department_join(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     """Staff joined to departments by trimmed integer code (any join type).
 
-    The department list is fixed and tiny, so it is broadcast; the staff
-    table is never shuffled.
+    Spark sends the short department list to the staff, which stay where they
+    are. For ``right`` and ``full``, the departments that no employee names are
+    added to an inner or left join, so that staff need not be gathered by
+    department.
     """
     staff = _staff(spark, data_dir).select("emp_id", "name", "emp_dept_id")
     depts = _departments(spark, data_dir)
-    if how in ("inner", "left", "left_semi", "left_anti"):
-        depts = F.broadcast(depts)
-    return staff.join(depts, _dept_condition(staff, depts), how)
+    joined = staff.join(depts, _dept_condition(staff, depts), {"right": "inner", "full": "left"}.get(how, how))
+    if how not in ("right", "full"):
+        return joined
+    codes = staff.select("emp_dept_id").distinct()
+    empty = depts.join(codes, _dept_condition(codes, depts), "left_anti")
+    return joined.unionByName(empty, allowMissingColumns=True)
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +78,7 @@ def join_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staff_filtered_by_department(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     staff = _staff(spark, data_dir)
-    depts = F.broadcast(_departments(spark, data_dir).select("dept_id"))
+    depts = _departments(spark, data_dir).select("dept_id")
     return staff.join(depts, _dept_condition(staff, depts), how)
 
 
@@ -90,7 +95,7 @@ def join_anti(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pairing of an employee with a department (fixed department list)."""
     staff = _staff(spark, data_dir).select("emp_id")
-    depts = F.broadcast(_departments(spark, data_dir).select("dept_id"))
+    depts = _departments(spark, data_dir).select("dept_id")
     return relational.cross_pairs(staff, depts)
 
 

@@ -113,16 +113,15 @@ def landed(spark, files):
 def test_header_footer_strip(spark):
     # Made-up payroll runs: a header, data lines (one holding the header text), a trailer.
     files = {
-        "r1.txt": ["ID|Name|Salary", "100|Ann|10", "300|Bo|20", "999|ID|Name|Salary", "200|Cy|", "800|Di|5", "TRAILER|5|END"],
+        "r1.txt": ["ID|Name|Salary", "41|Pia|72", "ID|Name|Salary|9", "57|Sven|", "58|Noor|64", "TRAILER|4|END"],
         "r2.txt": ["ID|Name|Salary", "1|Ed|1", "TRAILER|1|END"],
         "r3.txt": ["ID|Name|Salary"],
     }
     got = sorted(tuple(r) for r in text_reports.header_footer(landed(spark, files)).collect())
     assert got == [
-        ("r1.txt", 0, "100|Ann|10"),
-        ("r1.txt", 1, "300|Bo|20"),
-        ("r1.txt", 2, "200|Cy|"),
-        ("r1.txt", 3, "800|Di|5"),
+        ("r1.txt", 0, "41|Pia|72"),
+        ("r1.txt", 1, "57|Sven|"),
+        ("r1.txt", 2, "58|Noor|64"),
         ("r2.txt", 0, "1|Ed|1"),
     ]
 
@@ -143,9 +142,9 @@ def test_global_index_is_gap_free_in_order(spark):
 
 def test_score_lines(spark):
     # Made-up score lines with spaces, bad values and a second '='.
-    files = {"s.txt": ["Harry=100", "Raj = 3", "Harry=117", "Raj=300", "x=", "y=abc", "z=1=2", "", "Raj=-0"]}
+    files = {"s.txt": ["Mina=40", "Jo = 8", "Mina=2", "Jo=31", "Mina=0", "x=", "y=abc", "z=1=2", "", "Jo=-0"]}
     got = dict(text_reports.score_sums(landed(spark, files)).collect())
-    assert got == {"Harry": 217, "Raj": 303}
+    assert got == {"Mina": 42, "Jo": 39}
 
 
 def test_defence_extremes_and_bottom_k(spark):
