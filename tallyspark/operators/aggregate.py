@@ -109,7 +109,7 @@ def pivot_sums(
     The values are given, so Spark needs no extra pass to discover them;
     rows with other pivot values land in no column.
     """
-    return df.groupBy(col(key)).pivot(pivot, list(values)).agg(F.sum(col(amount)))
+    return df.groupBy(col(key)).agg(*[F.sum(F.when(col(pivot) == v, col(amount))).alias(v) for v in values])
 
 
 def unpivot(

@@ -77,16 +77,16 @@ def word_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def word_totals_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row: exact total words and a HyperLogLog++ estimate of distinct words.
+def word_totals_approx(lines: DataFrame) -> DataFrame:
+    """One row: exact total words and an estimate of distinct words.
 
-    Both come from one pass with no shuffle of the words themselves; with
-    the default relative standard deviation of 1% the estimate stays well
-    within 5% of the exact figure.
+    Both come from one pass with no shuffle of the words themselves. The
+    estimate is a HyperLogLog sketch of 2^14 registers, whose relative standard
+    deviation is below 1%. It leaves out empty strings, hence the prefix.
     """
     return exploded_words(lines).agg(
         F.count(F.lit(1)).alias("total"),
-        F.approx_count_distinct("word", rsd=rsd).cast("double").alias("distinct_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "word"), 14)).cast("double").alias("distinct_approx"),
     )
 
 

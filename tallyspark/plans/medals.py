@@ -184,8 +184,8 @@ def validated_totals(lines: DataFrame, sport: str = "swimming") -> DataFrame:
     fields = split_fields(F.col("line"), LINE_SEPARATOR)
     valid = lines.where(valid_line_condition(fields, sport)).select(
         field(fields, COUNTRY_FIELD).alias("country"),
-        field(fields, TOTAL_FIELD).cast("decimal(38,0)").alias("medals"),
-    )
+        field(fields, TOTAL_FIELD).try_cast("decimal(38,0)").alias("medals"),
+    ).where("medals is not null")
     return valid.groupBy("country").agg(F.sum("medals").cast("bigint").alias("total"))
 
 

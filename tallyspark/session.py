@@ -41,8 +41,9 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one if unset.
 
-    The cluster's ``spark.checkpoint.dir`` always wins. Only a session that
-    has none (a local test session) gets a fresh folder of its own.
+    The cluster's ``spark.checkpoint.dir`` always wins. Only a local session
+    gets a folder of its own; on a cluster a missing setting is an error, as
+    executors could not read each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyspark-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")

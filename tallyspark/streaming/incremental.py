@@ -137,15 +137,16 @@ def revenue_per_order_stream(
     fields = split_fields(F.col("value"), ",")
     usable = lines.select(
         to_long(field(fields, 1)).alias("order_id"),
-        to_decimal(field(fields, 4), 38, 2).alias("subtotal"),
+        to_decimal(field(fields, 4), 38, 10).alias("subtotal"),
     ).where(F.col("order_id").isNotNull() & F.col("subtotal").isNotNull())
-    revenue = F.sum("subtotal").cast("decimal(38,2)").alias("revenue")
+    revenue = F.sum("subtotal").cast("decimal(38,10)").alias("revenue")
     return start_keyed_totals(usable, ["order_id"], [revenue], output_path, checkpoint_path)
 
 
 def revenue_table(spark: SparkSession, output_path: str) -> DataFrame:
     """Current revenue per order kept by :func:`revenue_per_order_stream`."""
-    return current_totals(spark, output_path, ["order_id"], ["revenue"])
+    totals = current_totals(spark, output_path, ["order_id"], ["revenue"])
+    return totals.withColumn("revenue", F.col("revenue").cast("decimal(38,2)"))
 
 
 def word_count_stream(
