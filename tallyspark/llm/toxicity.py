@@ -82,7 +82,11 @@ class Lexicon:
         self.states: dict[frozenset, int] = {}
         self.nodes: list[dict[int, int]] = []
         self.steps: list[dict[str, int]] = []
+        #: The best stem that a word in a state begins with, and the best whole word if it ends there.
+        self.begun: list[tuple[int, float, Term] | None] = []
+        self.ended: list[tuple[int, float, Term] | None] = []
         self.words: dict[str, tuple[Term, int] | None] = {}
+        self.dead = self._state({})
         self.start = self._state({0: 0})
 
     def _state(self, nodes: dict[int, int]) -> int:
@@ -100,6 +104,9 @@ class Lexicon:
             self.states[key] = len(self.nodes)
             self.nodes.append(nodes)
             self.steps.append({})
+            reached = [(spent, -t.weight, t) for n, spent in nodes.items() for t in self.ends[n]]
+            self.begun.append(min((r for r in reached if r[2].stem and not r[0]), default=None))
+            self.ended.append(min((r for r in reached if not r[2].stem and r[0] <= allowed_edits(r[2])), default=None))
         return self.states[key]
 
     def _step(self, state: int, c: str) -> int:
@@ -117,14 +124,16 @@ class Lexicon:
         if word in self.words:
             return self.words[word]
         found: list[tuple[int, float, Term]] = []
-        state = self.start
+        state, steps, begun = self.start, self.steps, self.begun
         for c in word:
-            state = self.steps[state].get(c, -1) if c in self.steps[state] else self._step(state, c)
-            nodes = self.nodes[state]
-            if not nodes:
+            after = steps[state].get(c)
+            state = self._step(state, c) if after is None else after
+            if state == self.dead:
                 break
-            found += [(0, -t.weight, t) for n, spent in nodes.items() if not spent for t in self.ends[n] if t.stem]
-        found += [(e, -t.weight, t) for n, e in self.nodes[state].items() for t in self.ends[n] if not t.stem and e <= allowed_edits(t)]
+            if begun[state]:
+                found.append(begun[state])
+        if self.ended[state]:
+            found.append(self.ended[state])
         best = min(found, default=None)
         if len(self.words) >= _MEMO:
             self.words.clear()
