@@ -45,7 +45,8 @@ MEASURES = [
     "Target_Extra_Rec_Count",
 ]
 
-SUM_TYPE = T.DecimalType(38, 2)
+# Fewest decimal places of a control total.
+SUM_PLACES = 2
 
 _NESTED = (T.ArrayType, T.StructType, T.MapType)
 
@@ -295,17 +296,25 @@ def _units(value: Column, places: int) -> Column:
     return (value.try_cast(T.DecimalType(38, places)) * F.lit(Decimal(10**places))).cast("decimal(38,0)")
 
 
-def _column_report(source: DataFrame, target: DataFrame, keys: list[str], columns: list[str], weighted: bool) -> DataFrame:
+def _sum_type(df: DataFrame, columns: list[str]) -> T.DecimalType:
+    """Type of the control totals: as many places as the summed decimals have, two at least."""
+    scales = [f.dataType.scale for f in df.schema.fields if f.name in columns and isinstance(f.dataType, T.DecimalType)]
+    return T.DecimalType(38, max([SUM_PLACES, *scales]))
+
+
+def _column_report(
+    source: DataFrame, target: DataFrame, keys: list[str], columns: list[str], weighted: bool, unique_keys: bool = False
+) -> DataFrame:
     """Per-column measures; sums are exact and rounded once, at the end."""
     s, t = _aligned(source, target, keys + columns)
     places = _places(s, columns) if weighted else None
-    stats = _column_stats(s, t, keys, columns, places)
+    stats = _column_stats(s, t, keys, columns, places, unique_keys)
     if places:
         unit = F.lit(Decimal(1).scaleb(-places))
         stats = stats.select("__idx", *[(F.col(x) * unit).alias(x) for x in MEASURES])
 
     spark = source.sparkSession
-    out_type = SUM_TYPE if weighted else T.LongType()
+    out_type = _sum_type(s, columns) if weighted else T.LongType()
     # Both sides hold one row per compared column: bounded by the schema,
     # not the data, so the measures are broadcast.
     names = literal_rows(spark, list(enumerate(columns)), [("__idx", "int"), ("Column_Name", "string")])
@@ -316,8 +325,14 @@ def _column_report(source: DataFrame, target: DataFrame, keys: list[str], column
     )
 
 
-def _column_stats(s: DataFrame, t: DataFrame, keys: list[str], columns: list[str], places: int | None) -> DataFrame:
-    """The five measures by column number: of rows, or of values in units of ``places`` decimals."""
+def _column_stats(
+    s: DataFrame, t: DataFrame, keys: list[str], columns: list[str], places: int | None, unique_keys: bool
+) -> DataFrame:
+    """The five measures by column number: of rows, or of values in units of ``places`` decimals.
+
+    With ``unique_keys`` no second pass looks for repeated keys; one that turns
+    up all the same is an error.
+    """
     names = list(keys) + list(columns)
     side, row = fresh_name(names, "side"), fresh_name(names, "row")
     m, n = fresh_name(names, "m"), fresh_name(names, "n")
@@ -329,15 +344,23 @@ def _column_stats(s: DataFrame, t: DataFrame, keys: list[str], columns: list[str
         return df.select(*key_cols, packed.alias(row))
 
     tagged = _tagged_union(payload(s), payload(t), side)
-    per_key = tagged.groupBy(*key_cols).agg(
+    keys_ok = all_not_null(keys)
+    s_value, t_value = F.when(F.col(side), F.col(row)), F.when(~F.col(side), F.col(row))
+    per_key = (tagged.where(keys_ok) if unique_keys else tagged).groupBy(*key_cols).agg(
         *_side_counts(side, m, n),
-        F.any_value(F.when(F.col(side), F.col(row)), True).alias(s_row),
-        F.any_value(F.when(~F.col(side), F.col(row)), True).alias(t_row),
+        F.any_value(s_value, True).alias(s_row),
+        F.any_value(t_value, True).alias(t_row),
     )
 
     # Keys held at most once on each side: the pair of rows gives every measure.
-    simple = per_key.where((F.col(m) <= 1) & (F.col(n) <= 1))
-    keys_ok = all_not_null(keys)
+    once = (F.col(m) <= 1) & (F.col(n) <= 1)
+    if unique_keys:
+        repeats = F.raise_error(F.lit(f"keys declared unique repeat: {', '.join(keys)}")).cast("boolean")
+        pairs = per_key.where(F.when(once, F.lit(True)).otherwise(repeats)).select(*key_cols, s_row, t_row)
+        # Rows with a null key part match nothing, so they need no partner and no shuffle.
+        simple = pairs.unionByName(tagged.where(~keys_ok).select(*key_cols, s_value.alias(s_row), t_value.alias(t_row)))
+    else:
+        simple = per_key.where(once)
     per_column = []
     for i in range(len(columns)):
         sv, tv = F.col(f"{s_row}.c{i}"), F.col(f"{t_row}.c{i}")
@@ -363,6 +386,8 @@ def _column_stats(s: DataFrame, t: DataFrame, keys: list[str], columns: list[str
         ]
     )
     simple_stats = wide.select(F.inline(cells))
+    if unique_keys:
+        return simple_stats
 
     # Rows of repeated or null keys: compare them value by value.
     rk = {k: fresh_name(names, f"rk{i}") for i, k in enumerate(keys)}
@@ -448,14 +473,18 @@ def column_sums(
     target: DataFrame,
     keys: list[str],
     columns: list[str] | None = None,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Per numeric compared column: control totals on each side, in overlap and extra.
 
     Same comparison as :func:`column_counts`, but each row adds its value of
     ``c`` instead of 1 (an overlapping pair adds the shared value once).
-    Measures are exact ``decimal(38,2)`` sums; an empty sum is 0; a floating
-    NaN, which has no decimal value, adds nothing. Non-numeric compared
-    columns are rejected.
+    Measures are exact sums with as many decimal places as the compared decimals
+    have, two at least; an empty sum is 0; a floating NaN, which has no decimal
+    value, adds nothing. Non-numeric compared columns are rejected.
+
+    ``unique_keys`` declares that no key repeats within a side. The result is the
+    same from half the reading, and a key that repeats ends the job.
     """
     cols = _compared(source, keys, columns)
     bad = [
@@ -470,7 +499,7 @@ def column_sums(
     ]
     if bad:
         raise SchemaMismatchError(f"control totals need numeric columns, got: {bad}")
-    return _column_report(source, target, list(keys), cols, weighted=True)
+    return _column_report(source, target, list(keys), cols, weighted=True, unique_keys=unique_keys)
 
 
 # ---------------------------------------------------------------------------
@@ -520,6 +549,31 @@ def row_diff(
     )
 
 
+def repair_changes(source: DataFrame, target: DataFrame, key: str, change_column: str = "change") -> DataFrame:
+    """The inserts, updates and deletes that make the target equal to the source.
+
+    ``key`` is unique and never null on either side. Inserts and updates carry
+    the source row; deletes carry the key and nulls. Rows whose columns all agree
+    (null agrees with null, NaN with NaN) need no change and are left out. Both
+    sides must have the same column names, order and types.
+    """
+    require_same_columns(source, target, check_types=True)
+    _check_groupable(source, source.columns)
+    s = source.select(col(key).alias("s_key"), F.struct(*[col(c) for c in source.columns]).alias("s_row"))
+    t = target.select(col(key).alias("t_key"), F.struct(*[col(c) for c in source.columns]).alias("t_row"))
+    change = (
+        F.when(F.col("t_key").isNull(), F.lit("insert"))
+        .when(F.col("s_key").isNull(), F.lit("delete"))
+        .when(~F.col("s_row").eqNullSafe(F.col("t_row")), F.lit("update"))
+    )
+    both = s.join(t, F.col("s_key") == F.col("t_key"), "full").withColumn("change", change).where("change IS NOT NULL")
+    row = F.col("s_row")
+    return both.select(
+        F.col("change").alias(change_column),
+        *[F.coalesce("s_key", "t_key").alias(c) if c == key else row.getField(c).alias(c) for c in source.columns],
+    )
+
+
 # ---------------------------------------------------------------------------
 # Profiles that explain the reports
 # ---------------------------------------------------------------------------

@@ -8,7 +8,7 @@ exactly, so lower-case or padded types match no rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators import aggregate, layout, ordering, relational
@@ -120,6 +120,65 @@ def ledger_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_balance(ledger(spark, data_dir))
 
 
+def monthly_statement(entries: DataFrame) -> DataFrame:
+    """Per customer and month with entries: opening balance, credits, debits, closing balance.
+
+    The first month opens at 0, every other at the close of the month before.
+    Entries are summed by month first, so the running balance goes over a
+    customer's months, not over its entries.
+    """
+    def total(entry_type: str):
+        return F.coalesce(F.sum(F.when(F.col("entry_type") == entry_type, F.col("amt"))), F.lit(0)).cast("decimal(38,2)")
+
+    months = entries.groupBy("cust", F.trunc("entry_ts", "month").alias("month")).agg(
+        total("C").alias("credits"), total("D").alias("debits")
+    )
+    so_far = Window.partitionBy("cust").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.col("credits") - F.col("debits")
+    closing = F.sum(change).over(so_far)
+    return months.select(
+        "cust",
+        "month",
+        (closing - change).cast("decimal(38,2)").alias("opening_balance"),
+        "credits",
+        "debits",
+        closing.cast("decimal(38,2)").alias("closing_balance"),
+    )
+
+
+def ledger_statement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of every customer, carried forward from month to month."""
+    return monthly_statement(ledger(spark, data_dir))
+
+
+def load_batches(entries: DataFrame, path: str) -> DataFrame:
+    """Put whole daily batches into the lasting ledger table at ``path``; returns the table.
+
+    The table is stored by batch. Loading a batch replaces what the table held of
+    it and touches no other, so batches may come in any order and again. Copies of
+    an entry, which always share its batch, are kept once.
+    """
+    (
+        entries.distinct()
+        .hint("rebalance", "batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+    return entries.sparkSession.read.schema(entries.schema).parquet(path).select(*entries.columns)
+
+
+def ledger_load_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the delivered batches into the ledger table at ``path`` and return the table."""
+    return load_batches(ledger(spark, data_dir), path or scratch_path(spark, "ledger"))
+
+
+def row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole numbers from 0, one for each ledger row, for instance to hand out new entry numbers."""
+    return spark.range(ledger(spark, data_dir).count())
+
+
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as stored, every column and row."""
     return ledger(spark, data_dir)
@@ -187,3 +246,19 @@ SELECT cust,
 FROM ledger_entries GROUP BY cust ORDER BY cust
 """
 ALL_ENTRIES_SQL = "SELECT * FROM ledger_entries"
+ENTRIES_ONCE_SQL = "SELECT DISTINCT * FROM ledger_entries"
+ROW_NUMBERS_SQL = "SELECT unnest(range((SELECT count(*) FROM ledger_entries))) AS id"
+MONTHLY_STATEMENT_SQL = """
+WITH months AS (
+  SELECT cust, CAST(date_trunc('month', entry_ts) AS DATE) AS month,
+         coalesce(sum(amt) FILTER (WHERE entry_type = 'C'), 0) AS credits,
+         coalesce(sum(amt) FILTER (WHERE entry_type = 'D'), 0) AS debits
+  FROM ledger_entries GROUP BY ALL
+)
+SELECT cust, month,
+       coalesce(sum(credits - debits) OVER (PARTITION BY cust ORDER BY month
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS opening_balance,
+       credits, debits,
+       sum(credits - debits) OVER (PARTITION BY cust ORDER BY month) AS closing_balance
+FROM months
+"""

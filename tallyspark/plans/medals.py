@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import equals_ignore_case, field, split_fields
@@ -68,6 +68,18 @@ def medals_job(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     return spark.sql(f"SELECT country, sum(total_medals) AS total FROM {view} GROUP BY country")
 
 
+def medal_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medal table of each year: countries ranked by gold, then silver, then bronze.
+
+    Equal results share a rank and the ranks after them are skipped. The ranking
+    goes over the countries of a year, summed before.
+    """
+    sums = [F.coalesce(F.sum(f"{kind}_medals"), F.lit(0)).alias(kind) for kind in ("gold", "silver", "bronze")]
+    results = _records(spark, data_dir).groupBy("year", "country").agg(*sums)
+    best_first = Window.partitionBy("year").orderBy(F.desc("gold"), F.desc("silver"), F.desc("bronze"))
+    return results.select("year", F.rank().over(best_first).alias("rank"), "country", "gold", "silver", "bronze")
+
+
 def medal_swimming_by_country(spark: SparkSession, data_dir: str, sport: str = SWIMMING) -> DataFrame:
     """Total medals in one sport (exact name) per country."""
     rows = _records(spark, data_dir).where(F.col("sport") == sport)
@@ -283,3 +295,13 @@ VALID_SWIMMING_TOTALS_SQL = f"""
 SELECT f[3] AS country, CAST(sum(CAST(f[10] AS DECIMAL(38,0))) AS BIGINT) AS total
 FROM (SELECT {_TAB_FIELDS} AS f FROM medal_lines) WHERE {_VALID} GROUP BY f[3]
 """
+MEDAL_TABLE_SQL = """
+WITH results AS (
+  SELECT year, country, CAST(coalesce(sum(gold_medals), 0) AS BIGINT) AS gold,
+         CAST(coalesce(sum(silver_medals), 0) AS BIGINT) AS silver, CAST(coalesce(sum(bronze_medals), 0) AS BIGINT) AS bronze
+  FROM medal_records GROUP BY year, country
+)
+SELECT year, (SELECT count(*) + 1 FROM results b WHERE b.year IS NOT DISTINCT FROM a.year
+              AND (b.gold, b.silver, b.bronze) > (a.gold, a.silver, a.bronze)) AS rank, country, gold, silver, bronze
+FROM results a
+"""

@@ -16,6 +16,7 @@ from tallyspark.functions.text import contains_text, field, full_match, split_fi
 from tallyspark.operators import lines as line_ops
 from tallyspark.operators import ordering
 from tallyspark.operators.window import global_index
+from tallyspark.session import scratch_path, stored
 from tallyspark.sinks.writers import key_value_line, write_text_lines
 from tallyspark.sources import catalog
 from tallyspark.sources.files import read_csv_positional, read_table, read_text, read_text_lines
@@ -26,6 +27,7 @@ SCORES = "score_lines"
 CREATURES = "creature_lines"
 
 # A payroll record: numeric id, a name without pipes, an optional numeric salary.
+PAYROLL_TRAILER_PATTERN = r"TRAILER\|[0-9]{1,18}\|END"
 PAYROLL_RECORD_PATTERN = r"[0-9]+\|[^|]*\|[0-9]*"
 # Declared schema of a payroll file (pipe-separated; header and trailer lines
 # have no numeric id and read as null).
@@ -145,6 +147,33 @@ def payroll_view_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll_view(payroll_records(_table(spark, data_dir, PAYROLL)))
 
 
+def payroll_completeness(lines: DataFrame) -> DataFrame:
+    """Per payroll file, the line count its trailer declares against the lines received.
+
+    The first line is the header. The last, if it is another and a well-formed
+    trailer, declares how many lines stand between them; a file without one is not
+    complete.
+    """
+    files = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.when(F.max("line_number") > F.min("line_number"), F.max_by("line", "line_number")).alias("last"),
+    )
+    declared = F.when(full_match(F.col("last"), PAYROLL_TRAILER_PATTERN), F.split_part("last", F.lit("|"), F.lit(2)).cast("bigint"))
+    received = F.col("n") - 1 - F.when(F.col("declared_lines").isNotNull(), 1).otherwise(0)
+    counted = files.withColumn("declared_lines", declared).withColumn("received_lines", received)
+    complete = F.coalesce(F.col("declared_lines") == F.col("received_lines"), F.lit(False))
+    return counted.select("file_name", "declared_lines", "received_lines", complete.alias("complete"))
+
+
+def payroll_completeness_job(spark: SparkSession, data_dir: str, held_back_path: str | None = None) -> DataFrame:
+    """Check every payroll file by its trailer; the lines of incomplete ones go to ``held_back_path``."""
+    lines = _table(spark, data_dir, PAYROLL)
+    report = stored(payroll_completeness(lines), "payroll-completeness")
+    held_back = lines.join(report.where("NOT complete"), "file_name", "left_semi")
+    held_back.write.mode("overwrite").parquet(held_back_path or scratch_path(spark, "payroll-held-back"))
+    return report
+
+
 # --- scores -----------------------------------------------------------------
 
 
@@ -261,6 +290,18 @@ SELECT file_name, line_number, CAST(row_number() OVER (ORDER BY file_name, line_
 FROM prose_lines
 """
 PAYROLL_RECORD_LINES_SQL = r"SELECT * FROM payroll_lines WHERE regexp_full_match(line, '[0-9]+\|[^|]*\|[0-9]*')"
+PAYROLL_COMPLETENESS_SQL = r"""
+WITH files AS (
+  SELECT file_name, count(*) AS n,
+         CASE WHEN max(line_number) > min(line_number) THEN arg_max(line, line_number) END AS last
+  FROM payroll_lines GROUP BY file_name
+), counted AS (
+  SELECT file_name, n, CAST(nullif(regexp_extract(last, '^TRAILER\|([0-9]{1,18})\|END$', 1), '') AS BIGINT) AS declared_lines FROM files
+)
+SELECT file_name, declared_lines, n - 1 - CAST(declared_lines IS NOT NULL AS INTEGER) AS received_lines,
+       coalesce(declared_lines = received_lines, false) AS complete
+FROM counted
+"""
 PAYROLL_BODY_SQL = """
 WITH h AS (SELECT file_name, arg_min(line, line_number) AS header FROM payroll_lines GROUP BY file_name),
 body AS (

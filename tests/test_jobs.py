@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 import uuid
+from decimal import Decimal
 
 import pytest
 
+from tallyspark.operators import reconcile
 from tallyspark.operators.reconcile import MEASURES, SchemaMismatchError
-from tallyspark.plans import recon_jobs, staff
+from tallyspark.plans import ledger, recon_jobs, staff, text_reports
 from tallyspark.sources.jdbc import Connection, write_jdbc
 
 SCHEMA = (
@@ -129,3 +132,69 @@ def test_join_sql_forms_agree(spark, tiny_dir):
     a = sorted(tuple(r) for r in staff.join_sql(spark, tiny_dir).collect())
     b = sorted(tuple(r) for r in staff.join_sql(spark, tiny_dir, comma_form=True).collect())
     assert a == b and len(a) > 0
+
+
+# Made-up stock counts of two shops; some rows name no shop.
+STOCK = "item string, shop string, pieces int, weight decimal(9,3)"
+COUNTED = [("nail", "north", 40, "0.125"), ("saw", "north", 3, "1.500"), ("axe", None, 7, "2.250"), ("axe", None, 9, None)]
+BOOKED = [("nail", "north", 40, "0.125"), ("saw", "north", 5, "1.500"), ("rope", "south", 1, "0.005"), ("axe", None, 7, "2.250")]
+
+
+def stock(spark, data):
+    return spark.createDataFrame([(i, s, p, w and Decimal(w)) for i, s, p, w in data], STOCK)
+
+
+def test_unique_keys_give_the_same_totals_and_are_checked(spark):
+    s, t = stock(spark, COUNTED), stock(spark, BOOKED)
+    plain, declared = (reconcile.column_sums(s, t, ["item", "shop"], unique_keys=u) for u in (False, True))
+    assert report(plain) == report(declared)
+    assert report(declared)["weight"] == tuple(Decimal(x) for x in ("3.875", "3.880", "1.625", "2.250", "2.255"))
+    with pytest.raises(Exception, match="declared unique"):
+        reconcile.column_sums(s.union(s), t, ["item", "shop"], unique_keys=True).collect()
+
+
+def test_settings_document_drives_totals_and_row_diff(spark, workdir):
+    paths = {"sourceFile": os.path.join(workdir, "s"), "targetFile": os.path.join(workdir, "t")}
+    stock(spark, COUNTED).write.parquet(paths["sourceFile"])
+    stock(spark, BOOKED).write.parquet(paths["targetFile"])
+    document = os.path.join(workdir, "settings.json")
+    with open(document, "w") as fh:
+        json.dump({"fileFormat": {"fileType": "parquet"}, "filePath": paths, "primaryKey": {"primaryKeyValue": ["item", "shop"]}}, fh, indent=2)
+    settings = recon_jobs.load_settings(spark, document)
+    assert report(recon_jobs.run_configured_sums(spark, settings))["pieces"] == (59, 53, 40, 19, 13)
+    diff = recon_jobs.run_configured_row_diff(spark, settings, os.path.join(workdir, "diff"))
+    assert sorted((r["item"], r["MATCHING"], r["MissMatch_Column"]) for r in diff.row_diff.collect()) == [
+        ("axe", "N", ""), ("axe", "N", ""), ("nail", "Y", ""), ("saw", "N", "pieces"),
+    ]
+
+
+def test_changes_turn_the_target_into_the_source(spark):
+    schema = "id int, name string, rate double"
+    source = [(1, "a", None), (2, "b ", 0.5), (3, None, float("nan")), (5, "new", 1.0)]
+    target = [(1, "a", 0.0), (2, "b ", 0.5), (3, None, float("nan")), (4, "old", 2.0)]
+    s, t = spark.createDataFrame(source, schema), spark.createDataFrame(target, schema)
+    changes = sorted(tuple(r) for r in reconcile.repair_changes(s, t, "id").collect())
+    assert changes == [("delete", 4, None, None), ("insert", 5, "new", 1.0), ("update", 1, "a", None)]
+    assert reconcile.repair_changes(s, s, "id").count() == 0
+
+
+def test_ledger_batches_load_in_any_order_and_again(spark, tiny_dir, workdir):
+    entries = ledger.ledger(spark, tiny_dir)
+    path = os.path.join(workdir, "ledger")
+    last = entries.agg({"batch_id": "max"}).first()[0]
+    late, early = entries.where(f"batch_id > {last // 2}"), entries.where(f"batch_id <= {last // 2}")
+    for delivery in (late, early, late):
+        table = ledger.load_batches(delivery, path)
+    assert table.count() == entries.select("entry_id").distinct().count()
+    assert table.exceptAll(entries.distinct()).count() == 0
+
+
+def test_incomplete_payroll_files_are_held_back(spark, workdir):
+    # Made-up payroll files: whole, one line short, without a trailer, only a trailer.
+    files = {"a": ["ID", "1", "", "TRAILER|2|END"], "b": ["ID", "1", "TRAILER|2|END"], "c": ["ID", "1", "TRAILER|1|END "], "d": ["TRAILER|0|END"]}
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "file_name string, line_number bigint, line string").write.parquet(os.path.join(workdir, "payroll_lines.parquet"))
+    held = os.path.join(workdir, "held")
+    got = sorted(tuple(r) for r in text_reports.payroll_completeness_job(spark, workdir, held).collect())
+    assert got == [("a", 2, 2, True), ("b", 2, 1, False), ("c", None, 2, False), ("d", None, 0, False)]
+    assert spark.read.parquet(held).count() == 7

@@ -16,7 +16,7 @@ import os
 import duckdb
 import pytest
 
-from tallyspark.plans import ledger, medals, order_items, recon_jobs, reconciliation, staff, text_reports
+from tallyspark.plans import ledger, medals, order_items, recon_jobs, reconciliation, staff, statement_recon, text_reports
 
 CASES = {
     "record_summary": (reconciliation.recon_record_summary, reconciliation.RECORD_SUMMARY_SQL),
@@ -30,6 +30,13 @@ CASES = {
     "row_diff_job": (recon_jobs.recon_row_diff_job, reconciliation.ROW_DIFF_SQL),
     "key_profile": (reconciliation.recon_key_profile, reconciliation.KEY_PROFILE_SQL),
     "mismatch_by_column": (reconciliation.recon_mismatch_by_column, reconciliation.MISMATCH_BY_COLUMN_SQL),
+    "statement_totals": (statement_recon.statement_totals, statement_recon.STATEMENT_TOTALS_SQL),
+    "statement_changes": (statement_recon.repair_statements, statement_recon.STATEMENT_CHANGES_SQL),
+    "monthly_statement": (ledger.ledger_statement_job, ledger.MONTHLY_STATEMENT_SQL),
+    "ledger_load": (ledger.ledger_load_job, ledger.ENTRIES_ONCE_SQL),
+    "row_numbers": (ledger.row_numbers, ledger.ROW_NUMBERS_SQL),
+    "medal_table": (medals.medal_table_job, medals.MEDAL_TABLE_SQL),
+    "payroll_completeness": (text_reports.payroll_completeness_job, text_reports.PAYROLL_COMPLETENESS_SQL),
     "non_null_counts": (reconciliation.non_null_counts, reconciliation.NON_NULL_COUNTS_SQL),
     "column_totals": (reconciliation.column_sums, reconciliation.COLUMN_TOTALS_SQL),
     "fill_numeric_nulls": (reconciliation.fill_numeric_nulls, reconciliation.FILLED_SOURCE_SQL),
