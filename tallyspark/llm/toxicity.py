@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +42,8 @@ CONTEXT = 80
 
 _WORD = re.compile(r"\w+")
 _OPEN, _CLOSE = "\"“„«‹", "\"”“»›"
-_MEMO = 1_000_000
+#: Words and automaton states that a lexicon remembers before it starts over.
+_MEMO, _STATES = 300_000, 60_000
 
 
 class Term(NamedTuple):
@@ -79,6 +81,9 @@ class Lexicon:
                 node = self.children[node][c]
                 self.budget[node] = max(self.budget[node], allowed_edits(term))
             self.ends[node].append(term)
+        self._forget()
+
+    def _forget(self) -> None:
         self.states: dict[frozenset, int] = {}
         self.nodes: list[dict[int, int]] = []
         self.steps: list[dict[str, int]] = []
@@ -123,6 +128,8 @@ class Lexicon:
         """The term with the fewest edits, the weightier of equals, and its edits."""
         if word in self.words:
             return self.words[word]
+        if len(self.words) >= _MEMO or len(self.nodes) >= _STATES:
+            self._forget()
         found: list[tuple[int, float, Term]] = []
         state, steps, begun = self.start, self.steps, self.begun
         for c in word:
@@ -135,12 +142,26 @@ class Lexicon:
         if self.ended[state]:
             found.append(self.ended[state])
         best = min(found, default=None)
-        if len(self.words) >= _MEMO:
-            self.words.clear()
         self.words[word] = best and (best[2], best[0])
         return self.words[word]
 
 
+@lru_cache(maxsize=1)
+def lexicon_of(terms: tuple[Term, ...]) -> Lexicon:
+    """One lexicon for all tasks of a worker process, since its states take seconds to grow."""
+    return Lexicon(list(terms))
+
+
+def whole_words(text: str, word: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each place where ``word`` stands on its own."""
+    start = text.find(word)
+    while start >= 0:
+        end = start + len(word)
+        if not any(c.isalnum() or c == "_" for c in (text[max(0, start - 1) : start], text[end : end + 1])):
+            yield start, end
+        start = text.find(word, end)
+
+
 def quoted(text: str, start: int, end: int) -> bool:
     """Whether a quotation on the same line begins before the span and ends after it."""
     before = text[max(0, start - CONTEXT) : start].rpartition("\n")[2]
@@ -158,17 +179,16 @@ FEATURES = ("bias", "open_exact", "open_misspelled", "quoted_exact", "quoted_mis
 def describe(text: str | None, lexicon: Lexicon) -> list[float]:
     """The FEATURES of a text; all but the bias are zero without a match."""
     text = (text or "").lower()
-    match = lexicon.match
     row = [1.0] + [0.0] * (len(FEATURES) - 1)
-    if not any(map(match, set(_WORD.findall(text)))):
-        return row
-    for m in _WORD.finditer(text):
-        if hit := match(m[0]):
-            inside = quoted(text, m.start(), m.end())
-            row[1 + 2 * inside + (hit[1] > 0)] += hit[0].weight
-            if not inside and not hit[1]:
+    # Sorted, so that sums of weights do not depend on the order of a set.
+    for word in sorted(filter(lexicon.match, set(_WORD.findall(text)))):
+        term, edits = lexicon.match(word)
+        for start, end in whole_words(text, word):
+            inside = quoted(text, start, end)
+            row[1 + 2 * inside + (edits > 0)] += term.weight
+            if not inside and not edits:
                 row[5] = 1.0
-                row[6] = max(row[6], hit[0].weight)
+                row[6] = max(row[6], term.weight)
     return [row[0], *np.log1p(row[1:5]).tolist(), row[5], row[6] / 5]
 
 
@@ -241,7 +261,7 @@ def learn(labelled: DataFrame) -> Model:
     sent = labelled.sparkSession.sparkContext.broadcast(terms)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon = Lexicon(sent.value)
+        lexicon = lexicon_of(tuple(sent.value))
         for batch in batches:
             rows = pd.DataFrame([describe(t, lexicon) for t in batch["text"]], columns=FEATURES)
             yield rows.assign(toxic=batch["toxic"].to_numpy())
@@ -277,13 +297,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 def with_toxicity(docs: DataFrame, model: Model, text: str = "text", out: str = "toxicity") -> DataFrame:
     """Add ``out``: how likely each text is toxic, 0 to 1. Null and empty texts have the score of a text without matches."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    made: list[Lexicon] = []
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        if not made:
-            made.append(Lexicon(sent.value.terms))
-        rows = np.array([describe(t, made[0]) for t in texts]).reshape(len(texts), len(FEATURES))
+        lexicon = lexicon_of(tuple(sent.value.terms))
+        rows = np.array([describe(t, lexicon) for t in texts]).reshape(len(texts), len(FEATURES))
         return pd.Series(sent.value.score(rows))
 
     return docs.withColumn(out, score(col(text)))
