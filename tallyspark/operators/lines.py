@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.parse import is_digits
 from tallyspark.functions.text import contains_text, equals_ignore_case, field, words
 from tallyspark.operators.window import global_index
+from tallyspark.session import stored_for_join
 
 
 def first_lines(lines: DataFrame, out: str = "header") -> DataFrame:
@@ -20,7 +21,7 @@ def drop_header(lines: DataFrame) -> DataFrame:
 
     Lines that merely contain the header, or differ in case or spaces, stay.
     """
-    headers = first_lines(lines, "__header")
+    headers = stored_for_join(first_lines(lines, "__header"), "headers")
     return (
         lines.join(headers, "file_name", "inner")
         .where(F.col("line") != F.col("__header"))
@@ -36,7 +37,7 @@ def strip_header_footer(lines: DataFrame, idx: str = "idx") -> DataFrame:
     remaining lines are numbered from 0 in line order and the last one (the
     footer) is dropped whatever it holds. Result: file_name, ``idx``, line.
     """
-    headers = first_lines(lines, "__header")
+    headers = stored_for_join(first_lines(lines, "__header"), "headers")
     body = (
         lines.join(headers, "file_name", "inner")
         .where(~F.col("line").contains(F.col("__header")))
@@ -48,7 +49,7 @@ def strip_header_footer(lines: DataFrame, idx: str = "idx") -> DataFrame:
         F.max("__pos").alias("__last"),
     )
     return (
-        indexed.join(bounds, "file_name", "inner")
+        indexed.join(stored_for_join(bounds, "line-bounds"), "file_name", "inner")
         .where(F.col("__pos") < F.col("__last"))
         .select("file_name", (F.col("__pos") - F.col("__first")).alias(idx), "line")
     )

@@ -7,7 +7,6 @@ which recovers the same three columns.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +57,15 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Word frequencies of raw text files, written as ``word,count`` text lines.
 
-    Returns the counts as computed (word, count); the written lines are the
-    same counts rendered as text.
+    Returns the counts (word, count) read back from the written lines.
     """
-    counts = line_ops.word_counts(read_text(spark, input_path)).persist()
+    counts = line_ops.word_counts(read_text(spark, input_path))
     write_text_lines(counts.select(key_value_line(F.col("word"), F.col("count")).alias("line")), output_path)
-    return counts
+    line = F.col("value")
+    return spark.read.option("lineSep", "\n").text(output_path).select(
+        F.regexp_extract(line, "(?s)^(.*),[0-9]+$", 1).alias("word"),
+        F.substring_index(line, ",", -1).cast("bigint").alias("count"),
+    )
 
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +105,9 @@ def header_footer(lines: DataFrame) -> DataFrame:
 def header_footer_job(spark: SparkSession, input_path: str) -> DataFrame:
     """Header and footer stripped from raw payroll files, lines numbered per file.
 
-    The numbered lines feed both the per-file headers and the body, so they
-    are kept (memory, spilling to disk) instead of reading the files again.
+    The text is read twice, for the header of each file and for its body.
     """
-    lines = read_text_lines(spark, input_path).persist(StorageLevel.MEMORY_AND_DISK)
-    return header_footer(lines)
+    return header_footer(read_text_lines(spark, input_path))
 
 
 def payroll_records(lines: DataFrame) -> DataFrame:
@@ -236,7 +236,7 @@ def creature_defence_job(spark: SparkSession, input_path: str, output_path: str)
     Both results are written under ``output_path`` (``extremes`` and
     ``kind_mentions``, Parquet) and returned as read back.
     """
-    lines = read_text_lines(spark, input_path).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = read_text_lines(spark, input_path).persist()
     defence_extremes(lines).write.mode("errorifexists").parquet(f"{output_path}/extremes")
     kind_mentions(lines).write.mode("errorifexists").parquet(f"{output_path}/kind_mentions")
     lines.unpersist()

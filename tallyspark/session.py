@@ -13,6 +13,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Stored size up to which a table is sent whole to every executor for a join.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -82,6 +86,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_for_join(df: DataFrame, label: str) -> DataFrame:
+    """Store the small side of a join and have it broadcast if its files are small indeed.
+
+    The large side then stays where it was read. Beyond BROADCAST_BYTES the join
+    is left to Spark, with the same rows.
+    """
+    table = stored(df, label)
+    small = input_bytes(df.sparkSession, table.inputFiles()) <= BROADCAST_BYTES
+    return F.broadcast(table) if small else table
+
+
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total size of the files under ``paths``, from the file system's metadata."""
     sc = spark.sparkContext

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import quote
+from tallyspark.session import stored_for_join
 
 LINE_COLUMNS = ["file_name", "line_number", "line"]
 
@@ -145,8 +146,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     position of the line in its file. The numbering is exact however the
     files are cut into splits (see ``spark.sql.files.maxPartitionBytes``),
     so large files are still read by many tasks in parallel. It costs a
-    second, count-only pass over the text and a join against one row per
-    split, which adaptive execution broadcasts.
+    second, count-only pass over the text, made at once, and a join against
+    one row per split; the lines themselves are not shuffled.
     """
     raw = _lines(spark, path).select(
         F.col("value").alias("line"),
@@ -160,7 +161,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     earlier = Window.partitionBy("__path").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    lines = raw.join(splits, ["__path", "__start"], "inner")
+    lines = raw.join(stored_for_join(splits, "text-splits"), ["__path", "__start"], "inner")
     return lines.select(
         _relative_name(F.col("__path"), path).alias("file_name"),
         (F.col("__rid") - F.col("__first") + F.col("__before") + 1).alias("line_number"),

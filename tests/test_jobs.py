@@ -12,7 +12,8 @@ import pytest
 
 from tallyspark.operators import reconcile
 from tallyspark.operators.reconcile import MEASURES, SchemaMismatchError
-from tallyspark.plans import ledger, recon_jobs, staff, text_reports
+from tallyspark.plans import ledger, order_items, recon_jobs, staff, text_reports
+from tallyspark.sources.files import read_text_lines
 from tallyspark.sources.jdbc import Connection, write_jdbc
 
 SCHEMA = (
@@ -198,3 +199,45 @@ def test_incomplete_payroll_files_are_held_back(spark, workdir):
     got = sorted(tuple(r) for r in text_reports.payroll_completeness_job(spark, workdir, held).collect())
     assert got == [("a", 2, 2, True), ("b", 2, 1, False), ("c", None, 2, False), ("d", None, 0, False)]
     assert spark.read.parquet(held).count() == 7
+
+
+def write_files(folder, files):
+    """Text files made up for a test."""
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    return folder
+
+
+def test_converted_files_are_read_back_as_written(spark, workdir):
+    source = write_files(os.path.join(workdir, "in"), {"a+b.csv": "1,2\n\n,x,\n", "007": "9\n"})
+    got = order_items.convert_delimiter_job(spark, source, os.path.join(workdir, "out"))
+    assert sorted(map(tuple, got.select("file_name", "line_number", "line").collect())) == [
+        ("007", 1, "9"), ("a+b.csv", 1, "1|2"), ("a+b.csv", 2, ""), ("a+b.csv", 3, "|x|"),
+    ]
+    assert len(glob.glob(os.path.join(workdir, "out", "file_name=*", "*.txt"))) == 2
+
+
+def test_word_counts_are_read_back_as_written(spark, workdir):
+    source = write_files(os.path.join(workdir, "in"), {"notes": "red, blue\nblue 1,2\n\n"})
+    got = text_reports.word_count_job(spark, source, os.path.join(workdir, "out"))
+    assert {tuple(r) for r in got.collect()} == {("red,", 1), ("blue", 2), ("1,2", 1), ("", 1)}
+    written = [line for p in glob.glob(os.path.join(workdir, "out", "*.txt")) for line in open(p, encoding="utf-8")]
+    assert sorted(written) == [",1\n", "1,2,1\n", "blue,2\n", "red,,1\n"]
+
+
+def test_revenue_job_sums_exactly_and_sets_unusable_lines_aside(spark, workdir):
+    lines = "1,7,3,1,0.005,1\n" * 100 + "2,8,3,1,NULL,1\n3, 8 ,3,1,2.50,1\nshort\n"
+    source = write_files(os.path.join(workdir, "in"), {"items": lines})
+    rejects = os.path.join(workdir, "rejects")
+    got = order_items.revenue_per_order_job(spark, source, os.path.join(workdir, "out"), rejects)
+    assert {tuple(r) for r in got.collect()} == {(7, Decimal("0.50"), "7,0.50"), (8, Decimal("2.50"), "8,2.50")}
+    found = spark.read.parquet(rejects).select("line_number", "line").collect()
+    assert sorted(map(tuple, found)) == [(101, "2,8,3,1,NULL,1"), (103, "short")]
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, workdir):
+    source = write_files(os.path.join(workdir, "in"), {"notes": "a\nb\n"})
+    plan = read_text_lines(spark, source)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
