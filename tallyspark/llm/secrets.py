@@ -3,7 +3,8 @@
 Two models of character pairs are trained from labelled strings, one from
 secrets and one from ordinary words and identifiers. A long run of key
 characters that no pattern covers is a secret where the first model explains it
-better than the second by a margin that ordinary strings do not reach.
+clearly better than the second. Only words too short to be such a secret count
+as ordinary, so a table's own unlabelled secrets do not hide each other.
 
 All positions are code points, with the end exclusive.
 """
@@ -46,8 +47,14 @@ _WORD = re.compile(r"(?<![^\W_])[A-Za-z0-9+/_=-]{6,}(?![^\W_])")
 SAMPLE_ROWS = 10_000
 #: Strings of each label, at most, that are taken from one document.
 SAMPLE_STRINGS = 20
-#: Bits per character by which the random model must at least be the better one.
-LEAST_MARGIN = 0.5
+#: Bits per character by which the model of secrets must be the better one.
+MARGIN = 0.5
+#: Share of each model that is spread evenly, so that a few unseen pairs, as around the signs in a name, decide nothing.
+_EVEN = 0.01
+#: Pairs that the chance of the second character alone stands for, after each first one.
+_BACKOFF = 10
+#: A string of fewer different characters is a ruled line or the like, not random.
+_LEAST_DIFFERENT = 6
 
 _INDEX = np.full(128, 0, np.int64)
 _INDEX[[ord(c) for c in _KEY_CHARS]] = np.arange(1, len(_KEY_CHARS) + 1)
@@ -60,10 +67,9 @@ class Span(NamedTuple):
 
 
 class RandomModel(NamedTuple):
-    """Bits by which each character pair is likelier in secrets, and the margin a secret must reach."""
+    """Bits by which each character pair is likelier in secrets."""
 
     ratio: np.ndarray
-    margin: float
 
     def score(self, string: str) -> float:
         """Mean log-likelihood ratio per character, in bits."""
@@ -98,27 +104,25 @@ def _ordered(spans: Iterable[Span]) -> list[Span]:
 
 
 def train(strings: pd.DataFrame) -> RandomModel | None:
-    """Fit the two models to ``string`` and ``secret`` (boolean). None unless both labels occur.
-
-    The margin is the highest score of any ordinary string, so that none of
-    them would be reported, and LEAST_MARGIN at least.
-    """
+    """Fit the two models to ``string`` and ``secret`` (boolean). None unless both labels occur."""
     if strings["secret"].nunique() < 2:
         return None
     chance = []
     for label in (True, False):
-        pairs = np.full((len(_KEY_CHARS) + 1,) * 2, 0.1)
+        pairs = np.zeros((len(_KEY_CHARS) + 1,) * 2)
         for s in strings.loc[strings["secret"] == label, "string"]:
             np.add.at(pairs, _pairs(s), 1)
-        chance.append(pairs / pairs.sum(axis=1, keepdims=True))
-    model = RandomModel(np.log2(chance[0] / chance[1]), LEAST_MARGIN)
-    ordinary = [model.score(s) for s in strings.loc[~strings["secret"], "string"] if len(s) >= LEAST_RANDOM]
-    return model._replace(margin=max([LEAST_MARGIN, *ordinary]))
+        # After an unseen character a secret may go on with any other, a word with those that are frequent in words.
+        single = 1 / len(pairs) if label else pairs.sum(axis=0) / pairs.sum()
+        pairs = (pairs + _BACKOFF * single) / (pairs.sum(axis=1, keepdims=True) + _BACKOFF)
+        chance.append((1 - _EVEN) * pairs + _EVEN / len(pairs))
+    return RandomModel(np.log2(chance[0] / chance[1]))
 
 
 def labelled_strings(docs: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS) -> DataFrame:
     """Strings labelled by the patterns: values of known secrets, and words outside of them.
 
+    Longer strings outside of them may be secrets as well and get no label.
     Taken from at most ``rows`` documents, spread over the table by a hash of
     their text.
     """
@@ -136,7 +140,8 @@ def labelled_strings(docs: DataFrame, text: str = "text", rows: int = SAMPLE_ROW
                 for s in spans:
                     free = free[: s.start] + " " * (s.end - s.start) + free[s.end :]
                 out += [(v, True) for v in values[:SAMPLE_STRINGS] if v]
-                out += [(w, False) for w in sorted(set(_WORD.findall(free)), key=len)[-SAMPLE_STRINGS:]]
+                words = {w for w in _WORD.findall(free) if len(w) < LEAST_RANDOM}
+                out += [(w, False) for w in sorted(words, key=lambda w: (len(w), w))[-SAMPLE_STRINGS:]]
             yield pd.DataFrame(out, columns=["string", "secret"])
 
     return sample.mapInPandas(label, "string string, secret boolean")
@@ -152,7 +157,7 @@ def find_secrets(text: str | None, model: RandomModel | None) -> list[Span]:
     found = [
         Span(m.start(), RANDOM, m.end())
         for m in _RUN.finditer(text)
-        if all(m.end() <= a or m.start() >= b for a, b in taken) and model.score(m[0]) > model.margin
+        if all(m.end() <= a or m.start() >= b for a, b in taken) and len(set(m[0])) >= _LEAST_DIFFERENT and model.score(m[0]) > MARGIN
     ]
     return _ordered(known + found)
 
