@@ -77,17 +77,20 @@ def plan_phases(blocks: dict[str, int], weights: dict[str, int]) -> list[Phase]:
     return phases
 
 
-def mix(docs: DataFrame, weights: dict[str, int], source: str = "source", rest: int = 1, block: int = BLOCK_ROWS) -> DataFrame:
+def mix(docs: DataFrame, weights: dict[str | None, int], source: str = "source", rest: int = 1, block: int = BLOCK_ROWS) -> DataFrame:
     """Add ``mix_group``, ``mix_block`` and ``mix_position``: every row's source, block and place in the mix.
 
     ``weights`` maps sources to positive whole numbers. All other sources, and
-    rows without one, form one group with weight ``rest``, named by null. No row
+    rows without one, form one group, named by null. Its weight is that of the
+    key None, or ``rest`` where there is none. No row
     is dropped or repeated. Positions are unique; the last block of a source
     may be short, which leaves gaps. Within a source rows are in the order of a
     hash of their content. A source may hold any share of the rows: it is
     numbered in ranges.
     """
     docs = docs.drop("mix_group", "mix_block", "mix_position")
+    rest = weights.get(None, rest)
+    weights = {s: w for s, w in weights.items() if s is not None}
     named = F.when(col(source).isin(list(weights)), F.concat(F.lit("="), col(source))) if weights else F.lit(None)
     whole = F.struct(*[col(c) for c in docs.columns]).alias("row")
     rows = docs.select(whole, F.coalesce(named, F.lit("")).alias("group"), F.xxhash64(*[col(c) for c in docs.columns]).alias("hash"))
@@ -130,15 +133,25 @@ def _turns(spark: SparkSession, phases: list[Phase]) -> DataFrame:
     return spark.createDataFrame(rows, "turn_group string, first bigint, end bigint, start bigint, round bigint, places array<int>")
 
 
-def flattened_weights(docs: DataFrame, source: str = "source") -> dict[str, int]:
+def flattened_weights(docs: DataFrame, source: str = "source") -> dict[str | None, int]:
     """Weights by the square root of each source's size, so that large sources do not drown small ones.
 
-    The largest NAMED_SOURCES sources get one each.
+    The largest NAMED_SOURCES sources get one each; where there are more, only
+    those whose share is a whole weight at least. None has the sum of all
+    others, among which rows are mixed evenly.
     """
-    named = docs.where(col(source).isNotNull()).groupBy(col(source).alias("source")).count()
-    largest = named.orderBy(F.desc("count"), "source").limit(NAMED_SOURCES).collect()
-    total = sum(r["count"] ** 0.5 for r in largest)
-    return {r["source"]: max(1, round(TOTAL_WEIGHT * r["count"] ** 0.5 / total)) for r in largest}
+    sizes = docs.groupBy(col(source).alias("source")).count().withColumn("root", F.sqrt("count"))
+    whole = sizes.agg(F.count("*").alias("sources"), F.sum("root").alias("roots")).first()
+    own = sizes.where("source is not null")
+    if whole["sources"] > NAMED_SOURCES:
+        own = own.where(F.col("root") * TOTAL_WEIGHT >= whole["roots"])
+    largest = own.orderBy(F.desc("count"), "source").limit(NAMED_SOURCES).collect()
+    total = sum(r["root"] for r in largest)
+    others = whole["sources"] - len(largest)
+    weights = {r["source"]: max(1, round(TOTAL_WEIGHT * r["root"] / (whole["roots"] if others else total))) for r in largest}
+    if others:
+        weights[None] = max(1, round(sum(weights.values()) * (whole["roots"] - total) / total)) if largest else 1
+    return weights
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

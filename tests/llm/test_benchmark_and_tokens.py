@@ -103,6 +103,17 @@ def test_mixing_keeps_every_row_and_its_target(spark):
         assert all(abs(blocks[:now].count(s) - w * now / 10) < 1 for s, w in share.items())
 
 
+def test_many_small_sources_keep_their_share(spark):
+    sizes = {"a": 400, "b": 400} | {f"small{k}": 4 for k in range(299)} | {None: 4}
+    docs = spark.createDataFrame([(k, s) for s, n in sizes.items() for k in range(n)], "doc_id bigint, source string")
+    rows = mixing.mix(docs, mixing.flattened_weights(docs), block=4).orderBy("mix_position").collect()
+    assert len(rows) == sum(sizes.values())
+    roots = sum(n**0.5 for n in sizes.values())
+    for now in range(100, 1200, 100):
+        held = [r["source"] for r in rows[:now]]
+        assert all(abs(held.count(s) - now * 20 / roots) <= 8 for s in "ab")
+
+
 def test_mixing_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id bigint, source string")
     assert mixing.flattened_weights(empty) == {}
