@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import col
@@ -148,26 +148,50 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     group are.
     """
     rows = docs.select(col(doc_id).alias("doc_id"), col(text).alias("text"))
-    signed = rows.withColumn("fingerprint", fingerprint(F.col("text"))).withColumn("shingles", shingle_set(F.col("text")))
-    signed = stored(signed.withColumn("id", F.xxhash64("shingles")).drop("text"), "signatures")
-    sets = signed.groupBy("id").agg(F.min("doc_id").alias("least"), F.first("shingles").alias("shingles"), F.first("fingerprint").alias("print"))
-    members = sets.where(F.size("shingles") > 0).select("id", F.explode(bands(F.col("print"))).alias("bucket"))
-    roots = connected_components(jaccard_links(members, sets.select("id", "shingles"), similarity))
+    signed = stored(rows.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"), set_id(F.col("text")).alias("id")), "signatures")
+    sets = signed.groupBy("id").agg(F.min("doc_id").alias("least"), F.first("fingerprint").alias("print"))
+
+    # Near copies share many buckets. Those with the same members count as one, so a pair is compared once.
+    bucket = Window.partitionBy("bucket")
+    members = sets.select("id", "least", F.explode(bands(F.col("print"))).alias("bucket")).select(
+        "id", "least", *[f("id").over(bucket).alias(f.__name__) for f in (F.min, F.max, F.count)], F.bit_xor(F.xxhash64("id")).over(bucket).alias("all")
+    )
+    members = stored(members.where("min < max").select(F.xxhash64("min", "max", "count", "all").alias("bucket"), "id", "least").distinct(), "collisions")
+
+    # Only texts that share a bucket are cut into shingles again.
+    wanted = members.select(F.col("least").alias("holder")).distinct()
+    texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
+    shingled = texts.select(set_id(F.col("text")).alias("id"), shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["id"])
+    roots = connected_components(jaccard_links(members.select("bucket", "id"), shingled, similarity))
     rooted = sets.join(roots, F.col("id") == F.col("node"), "left").select("id", "least", F.coalesce("root", "id").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("near_id")), "root").select("id", "near_id")
     return signed.join(named, "id").select("doc_id", "fingerprint", "near_id")
 
 
+def shingle_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
+    """The distinct shingle hashes of each text, sorted."""
+    for part in slices(texts):
+        values, text, _ = shingles(hash_words(part), len(part), size)
+        for own in np.split(values, np.searchsorted(text, np.arange(1, len(part)))):
+            yield np.unique(own.view(np.int64))
+
+
 def shingle_set(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """The distinct shingle hashes of a text column, sorted; empty for a text without words."""
 
     @F.pandas_udf("array<bigint>")
     def hashes(texts: pd.Series) -> pd.Series:
-        out: list[np.ndarray] = []
-        for part in slices(texts):
-            values, text, _ = shingles(hash_words(part), len(part), size)
-            cuts = np.searchsorted(text, np.arange(1, len(part)))
-            out += [np.unique(v.view(np.int64)) for v in np.split(values, cuts)]
-        return pd.Series(out, dtype=object)
+        return pd.Series(list(shingle_sets(texts, size)), dtype=object)
 
     return hashes(text)
+
+
+def set_id(text: Column, size: int = SHINGLE_WORDS) -> Column:
+    """One hash of all distinct shingles of a text column: equal for texts with equal sets."""
+
+    @F.pandas_udf("bigint")
+    def whole(texts: pd.Series) -> pd.Series:
+        sums = [mix(s.view(np.uint64)).sum(dtype=np.uint64) for s in shingle_sets(texts, size)]
+        return pd.Series(mix(np.array(sums, np.uint64)).view(np.int64))
+
+    return whole(text)
