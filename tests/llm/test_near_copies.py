@@ -111,6 +111,17 @@ def test_passages_are_found_wherever_they_stand(table):
     assert all(len(set(c.split()) & set(shared.split())) > 20 for c in cut)
 
 
+def test_a_passage_that_a_text_repeats_is_listed_at_every_place(table):
+    shared = sentence(10, 60)
+    twice = f"{sentence(20, 60)} {shared} {sentence(21, 60)} {shared} {sentence(22, 60)}"
+    found = passages.repeated_passages(table([(1, twice), (2, f"{sentence(23, 60)} {shared}")])).collect()
+    first, second = twice.index(shared), twice.rindex(shared)
+    inside = lambda at: {r["start"] - at for r in found if r["doc_id"] == 1 and at <= r["start"] and r["end"] <= at + len(shared)}
+    both = inside(first) & inside(second)
+    assert both
+    assert all(r["removable"] for r in found if r["doc_id"] == 1 and r["start"] - second in both)
+
+
 def test_empty_tables(table):
     empty = table([])
     for result in (simhash.components(empty), simhash.one_of_each(empty), fingerprints.near_documents(empty), passages.repeated_passages(empty)):
