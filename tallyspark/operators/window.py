@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import col, fresh_name
-from tallyspark.session import checkpoint_root
+from tallyspark.session import stored
 
 # Lower bits of monotonically_increasing_id() hold the row's position
 # within its partition; the upper bits hold the partition index.
@@ -47,16 +47,14 @@ def global_index(
     positions are read from that one copy (this also keeps a lost executor
     from changing any position).
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pid, rid = fresh_name(df.columns, "pid"), fresh_name(df.columns, "rid")
-    ordered = (
+    ordered = stored(
         df.repartitionByRange(n, *[col(c) for c in order])
         .sortWithinPartitions(*[col(c) for c in order])
         .withColumn(pid, F.spark_partition_id())
-        .withColumn(rid, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn(rid, F.monotonically_increasing_id()),
+        "ordered",
     )
     counts = ordered.groupBy(pid).agg(F.count(F.lit(1)).alias("__rows"))
     # One row per partition: bounded by the partition count.
