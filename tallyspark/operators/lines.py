@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.parse import is_digits
 from tallyspark.functions.text import contains_text, equals_ignore_case, field, words
-from tallyspark.operators.window import global_index
 from tallyspark.session import stored_for_join
 
+#: Lines whose dropped neighbours are looked up together.
+STRETCH = 1024
+
 
 def first_lines(lines: DataFrame, out: str = "header") -> DataFrame:
     """Each file's first line: one row per file (file_name, ``out``)."""
@@ -36,22 +38,36 @@ def strip_header_footer(lines: DataFrame, idx: str = "idx") -> DataFrame:
     (case-sensitive) goes, including data lines that happen to hold it. The
     remaining lines are numbered from 0 in line order and the last one (the
     footer) is dropped whatever it holds. Result: file_name, ``idx``, line.
+
+    ``lines`` must hold every line of its files. A line's new number is its old
+    one less the dropped lines before it, which are known by stretches of
+    ``STRETCH`` lines, so the text is neither sorted nor moved.
     """
     headers = stored_for_join(first_lines(lines, "__header"), "headers")
-    body = (
-        lines.join(headers, "file_name", "inner")
-        .where(~F.col("line").contains(F.col("__header")))
-        .select("file_name", "line_number", "line")
+    marked = lines.join(headers, "file_name", "inner").select(
+        "file_name",
+        F.floor(F.col("line_number") / STRETCH).alias("__stretch"),
+        "line_number",
+        F.col("line").contains(F.col("__header")).alias("__gone"),
+        "line",
     )
-    indexed = global_index(body, ["file_name", "line_number"], "__pos")
-    bounds = indexed.groupBy("file_name").agg(
-        F.min("__pos").alias("__first"),
-        F.max("__pos").alias("__last"),
+    stretches = marked.groupBy("file_name", "__stretch").agg(
+        F.collect_list(F.when(F.col("__gone"), F.col("line_number"))).alias("__dropped"),
+        F.max(F.when(~F.col("__gone"), F.col("line_number"))).alias("__end"),
     )
-    return (
-        indexed.join(stored_for_join(bounds, "line-bounds"), "file_name", "inner")
-        .where(F.col("__pos") < F.col("__last"))
-        .select("file_name", (F.col("__pos") - F.col("__first")).alias(idx), "line")
+    in_file = Window.partitionBy("file_name")
+    earlier = in_file.orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.select(
+        "file_name",
+        "__stretch",
+        "__dropped",
+        F.coalesce(F.sum(F.size("__dropped")).over(earlier), F.lit(0)).alias("__before"),
+        F.max("__end").over(in_file).alias("__last"),
+    )
+    body = marked.join(stored_for_join(stretches, "line-stretches"), ["file_name", "__stretch"])
+    here = F.size(F.filter("__dropped", lambda n: n < F.col("line_number")))
+    return body.where(~F.col("__gone") & (F.col("line_number") < F.col("__last"))).select(
+        "file_name", (F.col("line_number") - 1 - F.col("__before") - here).alias(idx), "line"
     )
 
 

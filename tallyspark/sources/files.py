@@ -1,11 +1,9 @@
 """File readers: named formats, delimited text, Parquet, text lines and whole files.
 
 Text lines keep their file and their 1-based position in it. Spark's text
-reader has no row index, so the position is rebuilt from the split layout:
-every line is tagged at the scan with its file, the byte offset of its
-split and a per-task row id; a small per-split table (one row per split,
-not per line) gives each split its first row id and the number of lines in
-the earlier splits of the same file. No window over all lines is needed.
+reader has no row index, so each line is tagged at the scan with its file, the
+byte offset of its split and its place in the task, and stored with these. One
+row per split, counted from the stored lines, then turns places into positions.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import quote
-from tallyspark.session import stored_for_join
+from tallyspark.session import stored, stored_for_join
 
 LINE_COLUMNS = ["file_name", "line_number", "line"]
 
@@ -143,18 +141,19 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` as (file_name, line_number, line) rows.
 
     ``file_name`` is relative to ``path``; ``line_number`` is the 1-based
-    position of the line in its file. The numbering is exact however the
-    files are cut into splits (see ``spark.sql.files.maxPartitionBytes``),
-    so large files are still read by many tasks in parallel. It costs a
-    second, count-only pass over the text, made at once, and a join against
-    one row per split; the lines themselves are not shuffled.
+    position of the line in its file. Large files are read by many tasks in
+    parallel (see ``spark.sql.files.maxPartitionBytes``). The text is read once and
+    stored in the checkpoint folder together with the split of each line, since
+    Spark may cut the files differently the next time it reads them. The lines
+    are not shuffled.
     """
-    raw = _lines(spark, path).select(
+    tagged = _lines(spark, path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__start"),
         F.monotonically_increasing_id().alias("__rid"),
     )
+    raw = stored(tagged, "text-lines")
     splits = raw.groupBy("__path", "__start").agg(
         F.min("__rid").alias("__first"),
         F.count(F.lit(1)).alias("__n"),

@@ -223,3 +223,27 @@ def test_reports_with_one_hot_key(spark):
     assert tuple(summary) == (9000, 4500, 3 * 1000 * 500 + 3000, 3000, 0)
     surplus = reconcile.unmatched_rows(s, t).groupBy("side").count().collect()
     assert {r["side"]: r["count"] for r in surplus} == {"source": 1500 + 3000}
+
+
+def test_line_positions_do_not_depend_on_later_splits(spark, workdir):
+    write_files(workdir, {"a.txt": "".join(f"{i}\n" for i in range(20000)), "b.txt": "x\n"})
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        lines = read_text_lines(spark, workdir)
+        spark.conf.set("spark.sql.files.minPartitionNum", "13")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        got = sorted(lines.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert [tuple(r) for r in got] == sorted([("a.txt", i + 1, str(i)) for i in range(20000)] + [("b.txt", 1, "x")])
+
+
+def test_kept_lines_are_numbered_without_a_sort_over_stretches(spark):
+    body = ["head", *[f"{i} head" if i % 3 == 0 and i % 5000 > 2000 else str(i) for i in range(9000)], "end"]
+    got = text_reports.header_footer(landed(spark, {"long": body, "only": ["head", "head 2"]}))
+    want = [line for line in body if "head" not in line][:-1]
+    assert sorted(tuple(r) for r in got.collect()) == [("long", i, line) for i, line in enumerate(want)]
+    assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
