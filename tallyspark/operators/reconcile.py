@@ -18,24 +18,28 @@ Source extra               ``m`` unless matchable and ``n > 0``
 Target extra               ``n`` unless matchable and ``m > 0``
 ========================  =====================================
 
-The per-column reports ship every row once, grouped by key. A key held at
-most once per side gives all its measures from that pair of rows. Only rows of
-repeated or null keys are grouped on ``keys + [c]`` for every compared column
-``c``, with one grouping set each. Values keep their types throughout, whatever
-the number of columns. Grouping is by value, so NaN matches NaN
-and text compares exactly.
+The per-column reports first collapse equal rows, counting the copies on each
+side, and store these rows once. A key with one such row per side gives all its
+measures from that pair of rows. Only rows of other keys are grouped on
+``keys + [c]`` for every compared column ``c``, with one grouping set each.
+Values keep their types throughout, whatever the number of columns. Grouping is
+by value, so NaN matches NaN and text compares exactly.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tallyspark.functions.columns import all_not_null, col, fresh_name, literal_rows
+from tallyspark.functions.columns import all_not_null, col, fresh_name, literal_rows, quote
+from tallyspark.session import stored
 
 MEASURES = [
     "Source_Rec_Count",
@@ -57,6 +61,9 @@ _MAX_GROUPING_COLUMNS = 60
 # Decimal places that floating values are summed with.
 _FLOAT_PLACES = 12
 
+# Digits of the row counts that values are multiplied with.
+_ROW_DIGITS = 18
+
 
 class SchemaMismatchError(ValueError):
     """The two sides cannot be reconciled as described."""
@@ -67,20 +74,12 @@ class SchemaMismatchError(ValueError):
 # ---------------------------------------------------------------------------
 
 
-def _type_name(data_type: T.DataType) -> str:
-    """SQL type name in simple form; timestamps without zone read ``timestamp``."""
-    if isinstance(data_type, T.TimestampNTZType):
-        return "timestamp"
-    if isinstance(data_type, T.TimestampType):
-        return "timestamp_ltz"
-    return data_type.simpleString()
-
-
 def schema_comparison(source: DataFrame, target: DataFrame) -> DataFrame:
     """Side-by-side listing of both schemas, one row per column position.
 
     Columns: position (1-based), source_column, source_type, target_column,
-    target_type, same_name (exact, case counts) and same_type. The result
+    target_type, same_name (exact, case counts) and same_type. A time without
+    zone is a ``timestamp_ntz``, one with zone a ``timestamp``. The result
     has as many rows as the wider input has columns.
     """
     s_fields = source.schema.fields
@@ -91,8 +90,8 @@ def schema_comparison(source: DataFrame, target: DataFrame) -> DataFrame:
         tf = t_fields[pos - 1] if pos <= len(t_fields) else None
         s_name = sf.name if sf else None
         t_name = tf.name if tf else None
-        s_type = _type_name(sf.dataType) if sf else None
-        t_type = _type_name(tf.dataType) if tf else None
+        s_type = sf.dataType.simpleString() if sf else None
+        t_type = tf.dataType.simpleString() if tf else None
         rows.append(
             (
                 pos,
@@ -153,13 +152,13 @@ def _aligned(source: DataFrame, target: DataFrame, names: list[str]) -> tuple[Da
     value of the other type is written as that value is, and the rest stays.
     """
     s_casts, t_casts = [], []
+    known = [(df, {f.name: f.dataType for f in df.schema.fields}) for df in (source, target)]
     for name in names:
-        one, two = source.select(col(name)), target.select(col(name))
-        kinds = one.schema[0].dataType, two.schema[0].dataType
+        kinds = tuple(types[name] if name in types else df.select(col(name)).schema[0].dataType for df, types in known)
         common = kinds[0]
         if kinds[0] != kinds[1]:
             try:
-                common = one.limit(0).union(two.limit(0)).schema[0].dataType
+                common = source.select(col(name)).limit(0).union(target.select(col(name)).limit(0)).schema[0].dataType
             except AnalysisException:
                 common = T.StringType()
         for casts, kind, other in ((s_casts, kinds[0], kinds[1]), (t_casts, kinds[1], kinds[0])):
@@ -188,7 +187,7 @@ def _fold_measures(m: Column, n: Column, matchable: Column, weight: Column | Non
     """The five measures as aggregate expressions over (m, n) groups."""
 
     def w(x: Column) -> Column:
-        return x if weight is None else x * weight
+        return x if weight is None else x.cast(f"decimal({_ROW_DIGITS},0)") * weight
 
     return [
         F.sum(w(m)).alias(MEASURES[0]),
@@ -281,19 +280,55 @@ def _compared(source: DataFrame, keys: list[str], columns: list[str] | None) ->
     return cols
 
 
-def _places(df: DataFrame, columns: list[str]) -> int:
-    """Decimal places that hold every value of the summed columns."""
-    types = [f.dataType for f in df.schema.fields if f.name in columns]
-    return max(
-        [t.scale for t in types if isinstance(t, T.DecimalType)]
-        + [_FLOAT_PLACES for t in types if isinstance(t, (T.FloatType, T.DoubleType))]
-        + [0]
-    )
+class _Exact(NamedTuple):
+    """How the values of a column are summed without losing a digit.
+
+    As they are, or in two parts: the digits behind the point, and whole numbers.
+    ``parts`` turns the SQL text of a value into that of its parts. Reports on wide
+    tables have thousands of such terms, which Spark reads much faster as text.
+    """
+
+    places: int
+    parts: Callable[[str], list[str]]
+
+
+def _part_type(places: int) -> str:
+    return f"decimal({min(places + 1, 38)},{places})"
+
+
+def _split(value: str, places: int) -> list[str]:
+    """The digits of a decimal behind the point and its whole number, both with its sign."""
+    whole = f"cast(floor(abs({value})) AS decimal(38,0))"
+    return [f"cast({value} % 1 AS {_part_type(places)})", f"CASE WHEN {value} < 0 THEN -{whole} ELSE {whole} END"]
+
+
+def _split_float(value: str) -> list[str]:
+    """As :func:`_split`. NaN and infinity, which have no decimal value, give null."""
+    # From 2^53 on, a floating value has no decimal places.
+    small = f"abs({value}) < {2**53}D"
+    rest, whole = _split(f"cast({value} AS decimal(38,{_FLOAT_PLACES}))", _FLOAT_PLACES)
+    large = f"WHEN abs({value}) < double('infinity') THEN cast({value} AS decimal(38,0))"
+    return [f"CASE WHEN {small} THEN {rest} END", f"CASE WHEN {small} THEN {whole} {large} END"]
+
+
+def _exact(data_type: T.DataType) -> _Exact:
+    """How to sum a numeric type so that products with a number of rows stay exact."""
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return _Exact(_FLOAT_PLACES, _split_float)
+    if not isinstance(data_type, T.DecimalType) or not data_type.scale:
+        return _Exact(0, lambda value: [f"cast({value} AS decimal(38,0))"])
+    if data_type.precision + _ROW_DIGITS >= 38:
+        return _Exact(data_type.scale, lambda value: _split(value, data_type.scale))
+    return _Exact(data_type.scale, lambda value: [value])
 
 
-def _units(value: Column, places: int) -> Column:
-    """The value as a whole number of its last decimal place, so that products and sums stay exact."""
-    return (value.try_cast(T.DecimalType(38, places)) * F.lit(Decimal(10**places))).cast("decimal(38,0)")
+def _total(rest: str, whole: str, places: int, out: T.DecimalType) -> str:
+    """The sum of both parts, rounded once to the places of ``out``; 0 if there is none."""
+    rest, more = _split(f"coalesce({rest}, 0)", places)
+    whole = f"(coalesce({whole}, 0) + {more})"
+    # With one sign for both, rounding the rest rounds the sum.
+    lent = f"CASE WHEN {whole} > 0 AND {rest} < 0 THEN 1 WHEN {whole} < 0 AND {rest} > 0 THEN -1 ELSE 0 END"
+    return f"cast({whole} - {lent} AS decimal(37,{out.scale})) + cast({rest} + {lent} AS {_part_type(out.scale)})"
 
 
 def _sum_type(df: DataFrame, columns: list[str]) -> T.DecimalType:
@@ -307,31 +342,26 @@ def _column_report(
 ) -> DataFrame:
     """Per-column measures; sums are exact and rounded once, at the end."""
     s, t = _aligned(source, target, keys + columns)
-    places = _places(s, columns) if weighted else None
-    stats = _column_stats(s, t, keys, columns, places, unique_keys)
-    if places:
-        unit = F.lit(Decimal(1).scaleb(-places))
-        stats = stats.select("__idx", *[(F.col(x) * unit).alias(x) for x in MEASURES])
-
-    spark = source.sparkSession
+    sums = [_exact(s.schema[c].dataType) for c in columns] if weighted else None
+    places = max(x.places for x in sums) if sums else 0
+    stats = _column_stats(s, t, keys, columns, sums, places, unique_keys)
     out_type = _sum_type(s, columns) if weighted else T.LongType()
+    measure = (lambda x: F.expr(_total(x, f"{x}_whole", places, out_type))) if weighted else F.col
+
     # Both sides hold one row per compared column: bounded by the schema,
     # not the data, so the measures are broadcast.
-    names = literal_rows(spark, list(enumerate(columns)), [("__idx", "int"), ("Column_Name", "string")])
+    names = literal_rows(source.sparkSession, list(enumerate(columns)), [("__idx", "int"), ("Column_Name", "string")])
     report = names.join(F.broadcast(stats), "__idx", "left")
-    return report.orderBy("__idx").select(
-        "Column_Name",
-        *[F.coalesce(F.col(x), F.lit(0)).cast(out_type).alias(x) for x in MEASURES],
-    )
+    return report.orderBy("__idx").select("Column_Name", *[F.coalesce(measure(x), F.lit(0)).cast(out_type).alias(x) for x in MEASURES])
 
 
 def _column_stats(
-    s: DataFrame, t: DataFrame, keys: list[str], columns: list[str], places: int | None, unique_keys: bool
+    s: DataFrame, t: DataFrame, keys: list[str], columns: list[str], sums: list[_Exact] | None, places: int, unique_keys: bool
 ) -> DataFrame:
-    """The five measures by column number: of rows, or of values in units of ``places`` decimals.
+    """The five measures by column number: of rows, or of values with ``places`` and parts in whole numbers beside them.
 
-    With ``unique_keys`` no second pass looks for repeated keys; one that turns
-    up all the same is an error.
+    With ``unique_keys`` nothing looks for repeated keys; one that turns up all
+    the same is an error.
     """
     names = list(keys) + list(columns)
     side, row = fresh_name(names, "side"), fresh_name(names, "row")
@@ -345,80 +375,88 @@ def _column_stats(
 
     tagged = _tagged_union(payload(s), payload(t), side)
     keys_ok = all_not_null(keys)
-    s_value, t_value = F.when(F.col(side), F.col(row)), F.when(~F.col(side), F.col(row))
-    per_key = (tagged.where(keys_ok) if unique_keys else tagged).groupBy(*key_cols).agg(
-        *_side_counts(side, m, n),
-        F.any_value(s_value, True).alias(s_row),
-        F.any_value(t_value, True).alias(t_row),
-    )
-
-    # Keys held at most once on each side: the pair of rows gives every measure.
-    once = (F.col(m) <= 1) & (F.col(n) <= 1)
     if unique_keys:
+        s_value, t_value = F.when(F.col(side), F.col(row)), F.when(~F.col(side), F.col(row))
+        rows = [F.any_value(s_value, True).alias(s_row), F.any_value(t_value, True).alias(t_row)]
+        per_key = tagged.where(keys_ok).groupBy(*key_cols).agg(*_side_counts(side, m, n), *rows)
         repeats = F.raise_error(F.lit(f"keys declared unique repeat: {', '.join(keys)}")).cast("boolean")
-        pairs = per_key.where(F.when(once, F.lit(True)).otherwise(repeats)).select(*key_cols, s_row, t_row)
+        once = F.when((F.col(m) <= 1) & (F.col(n) <= 1), F.lit(True)).otherwise(repeats)
         # Rows with a null key part match nothing, so they need no partner and no shuffle.
-        simple = pairs.unionByName(tagged.where(~keys_ok).select(*key_cols, s_value.alias(s_row), t_value.alias(t_row)))
-    else:
-        simple = per_key.where(once)
-    per_column = []
-    for i in range(len(columns)):
-        sv, tv = F.col(f"{s_row}.c{i}"), F.col(f"{t_row}.c{i}")
-        sn, tn = sv.isNotNull(), tv.isNotNull()
-        eq = keys_ok & sn & tn & (sv == tv)
-        if places is not None:
-            ws, wt = _units(sv, places), _units(tv, places)
-            measures = [
-                F.sum(F.when(sn, ws)),
-                F.sum(F.when(tn, wt)),
-                F.sum(F.when(eq, ws)),
-                F.sum(F.when(sn & ~eq, ws)),
-                F.sum(F.when(tn & ~eq, wt)),
-            ]
-        else:
-            measures = [F.count_if(sn), F.count_if(tn), F.count_if(eq), F.count_if(sn & ~eq), F.count_if(tn & ~eq)]
-        per_column.append([x.alias(f"__{i}_{j}") for j, x in enumerate(measures)])
-    wide = simple.agg(*[x for group in per_column for x in group])
-    cells = F.array(
-        *[
-            F.struct(F.lit(i).alias("__idx"), *[F.col(f"__{i}_{j}").alias(MEASURES[j]) for j in range(5)])
-            for i in range(len(columns))
-        ]
+        alone = tagged.where(~keys_ok).select(*key_cols, s_value.alias(s_row), t_value.alias(t_row))
+        pairs = per_key.where(once).select(*key_cols, s_row, t_row).unionByName(alone)
+        return _pair_stats(pairs, keys_ok, len(columns), s_row, t_row, None, None, sums, places)
+
+    # Equal rows collapse to one with its number of copies on each side.
+    different = stored(tagged.groupBy(*key_cols, row).agg(*_side_counts(side, m, n)), "different-rows")
+    in_s, in_t = F.col(m) > 0, F.col(n) > 0
+    kinds = fresh_name(names, "kinds")
+    per_key = different.groupBy(*key_cols).agg(
+        F.sum(m).alias(m),
+        F.sum(n).alias(n),
+        F.greatest(F.count_if(in_s), F.count_if(in_t)).alias(kinds),
+        F.any_value(F.when(in_s, F.col(row)), True).alias(s_row),
+        F.any_value(F.when(in_t, F.col(row)), True).alias(t_row),
     )
-    simple_stats = wide.select(F.inline(cells))
-    if unique_keys:
-        return simple_stats
+    both = _pair_stats(per_key.where(F.col(kinds) == 1), keys_ok, len(columns), s_row, t_row, m, n, sums, places)
 
-    # Rows of repeated or null keys: compare them value by value.
+    # Keys with different rows on one side: compare them value by value.
     rk = {k: fresh_name(names, f"rk{i}") for i, k in enumerate(keys)}
-    repeated = per_key.where((F.col(m) > 1) | (F.col(n) > 1)).select(*[col(k).alias(rk[k]) for k in keys])
-    cond = None
-    for k in keys:
-        c = col(k).eqNullSafe(F.col(rk[k]))
-        cond = c if cond is None else cond & c
-    s_rep = s.join(repeated, cond, "left_semi")
-    t_rep = t.join(repeated, cond, "left_semi")
-    both = simple_stats
+    counts = different.groupBy(*key_cols).agg(F.greatest(F.count_if(in_s), F.count_if(in_t)).alias(kinds))
+    repeated = counts.where(F.col(kinds) > 1).select(*[col(k).alias(rk[k]) for k in keys])
+    cond = reduce(and_, [col(k).eqNullSafe(F.col(rk[k])) for k in keys])
+    values = [F.col(row).getField(f"c{i}").alias(c) for i, c in enumerate(columns)]
+    rest = different.join(repeated, cond, "left_semi").select(*key_cols, *values, m, n)
     batch = max(1, _MAX_GROUPING_COLUMNS - len(keys))
     for start in range(0, len(columns), batch):
-        both = both.unionByName(_repeated_key_stats(s_rep, t_rep, keys, columns[start : start + batch], start, places))
-    return both.groupBy("__idx").agg(*[F.sum(x).alias(x) for x in MEASURES])
+        part = columns[start : start + batch]
+        both = both.unionByName(_repeated_key_stats(rest, keys, part, start, m, n, sums and sums[start : start + batch], places))
+    return both.groupBy("__idx").agg(*[F.sum(x).alias(x) for x in both.columns if x != "__idx"])
 
 
-def _repeated_key_stats(s: DataFrame, t: DataFrame, keys: list[str], columns: list[str], offset: int, places: int | None) -> DataFrame:
-    """As :func:`_column_stats`, for rows whose keys repeat: by groups of equal keys and value."""
+def _pair_stats(
+    pairs: DataFrame, keys_ok: Column, n_columns: int, s_row: str, t_row: str, m: str | None, n: str | None, sums: list[_Exact] | None, places: int
+) -> DataFrame:
+    """The measures of keys with at most one row on each side, of which there are ``m`` and ``n`` copies (else one)."""
+    copies = [(F.col(x) if x else F.lit(1)).alias(name) for x, name in ((m, "m"), (n, "n"))]
+    pairs = pairs.select(keys_ok.alias("ok"), *copies, F.col(s_row).alias("s"), F.col(t_row).alias("t"))
+    parts = [x.parts for x in sums] if sums else [lambda v: [f"CASE WHEN {v} IS NOT NULL THEN 1L END"]] * n_columns
+
+    # The parts of each value and whether the pair is equal, worked out once for all measures.
+    narrow, found, cells = [], [], []
+    times = (lambda v, rows: f"{v} * cast({rows} AS decimal({_ROW_DIGITS},0))" if sums else f"{v} * {rows}") if m else lambda v, rows: v
+    for i in range(n_columns):
+        narrow.append(f"coalesce(ok AND s.c{i} = t.c{i}, false) AS e{i}")
+        cell = [f"{i} AS __idx"]
+        own = {x: parts[i](f"{x}.c{i}") for x in "st"}
+        for k in range(len(own["s"])):
+            s_part, t_part = f"s{i}_{k}", f"t{i}_{k}"
+            narrow += [f"{own['s'][k]} AS {s_part}", f"{own['t'][k]} AS {t_part}"]
+            found += [
+                f"sum({times(s_part, 'm')}) AS r{i}_0_{k}",
+                f"sum({times(t_part, 'n')}) AS r{i}_1_{k}",
+                f"sum(CASE WHEN e{i} THEN {times(s_part, 'm * n')} END) AS r{i}_2_{k}",
+                f"sum(CASE WHEN NOT e{i} THEN {times(s_part, 'm')} END) AS r{i}_3_{k}",
+                f"sum(CASE WHEN NOT e{i} THEN {times(t_part, 'n')} END) AS r{i}_4_{k}",
+            ]
+        for j, name in enumerate(MEASURES):
+            if not sums:
+                cell.append(f"r{i}_{j}_0 AS {name}")
+                continue
+            whole = f"r{i}_{j}_1" if len(own["s"]) > 1 else "NULL"
+            cell += [f"cast(r{i}_{j}_0 AS decimal(38,{places})) AS {name}", f"cast({whole} AS decimal(38,0)) AS {name}_whole"]
+        cells.append(f"struct({', '.join(cell)})")
+    found = pairs.selectExpr("m", "n", *narrow).agg(*map(F.expr, found))
+    return found.selectExpr(f"inline(array({', '.join(cells)}))")
+
+
+def _repeated_key_stats(
+    rows: DataFrame, keys: list[str], columns: list[str], offset: int, m: str, n: str, sums: list[_Exact] | None, places: int
+) -> DataFrame:
+    """As :func:`_pair_stats`, for keys with several rows on a side: by groups of equal keys and value."""
     names = list(keys) + list(columns)
-    s, t = (df.select(*[col(c) for c in names]) for df in (s, t))
-    side = fresh_name(names, "side")
-    m, n, gid = fresh_name(names, "m"), fresh_name(names, "n"), fresh_name(names, "gid")
-
-    grouping = [col(x) for x in names]
+    gid = fresh_name([*names, m, n], "gid")
     sets = [[*[col(k) for k in keys], col(c)] for c in columns]
-    groups = (
-        _tagged_union(s, t, side)
-        .groupingSets(sets, *grouping)
-        .agg(F.grouping_id().alias(gid), *_side_counts(side, m, n))
-    )
+    groups = rows.groupingSets(sets, *[col(x) for x in names]).agg(F.grouping_id().alias(gid), F.sum(m).alias(m), F.sum(n).alias(n))
 
     # grouping_id() sets bit (width - 1 - i) when grouping column i is
     # left out of the set; the set for column j leaves out every other
@@ -427,15 +465,16 @@ def _repeated_key_stats(s: DataFrame, t: DataFrame, keys: list[str], columns: li
     all_compared = sum(1 << (width - 1 - (len(keys) + i)) for i in range(len(columns)))
     idx = F.lit(None).cast("int")
     present = F.lit(None).cast("boolean")
-    value = F.lit(None).cast("decimal(38,0)")
-    for j, c in enumerate(reversed(columns)):
-        pos = len(columns) - 1 - j
-        gid_value = all_compared & ~(1 << (width - 1 - (len(keys) + pos)))
-        hit = F.col(gid) == F.lit(gid_value)
+    value, whole = F.lit(None).cast(_part_type(places)), F.lit(None).cast("decimal(38,0)")
+    for pos, c in enumerate(columns):
+        hit = F.col(gid) == F.lit(all_compared & ~(1 << (width - 1 - (len(keys) + pos))))
         idx = F.when(hit, F.lit(offset + pos)).otherwise(idx)
         present = F.when(hit, col(c).isNotNull()).otherwise(present)
-        if places is not None:
-            value = F.when(hit, _units(col(c), places)).otherwise(value)
+        if sums:
+            # Whole numbers are kept apart throughout, so that one type holds the rest of every column.
+            own, scale = sums[pos].parts(quote(c)), sums[pos].places
+            rest, more = map(F.expr, own if len(own) > 1 else _split(own[0], scale))
+            value, whole = F.when(hit, rest).otherwise(value), F.when(hit, more).otherwise(whole)
 
     per_group = groups.select(
         idx.alias("__idx"),
@@ -443,11 +482,15 @@ def _repeated_key_stats(s: DataFrame, t: DataFrame, keys: list[str], columns: li
         all_not_null(keys).alias("__keys_ok"),
         F.col(m).alias("__m"),
         F.col(n).alias("__n"),
-        value.alias("__value"),
+        value.cast(_part_type(places)).alias("__value"),
+        whole.alias("__whole"),
     ).where(F.col("__present"))
-    matchable = F.col("__keys_ok")
-    weight = F.col("__value") if places is not None else None
-    return per_group.groupBy("__idx").agg(*_fold_measures(F.col("__m"), F.col("__n"), matchable, weight))
+    folded = lambda weight: _fold_measures(F.col("__m"), F.col("__n"), F.col("__keys_ok"), weight)
+    if not sums:
+        return per_group.groupBy("__idx").agg(*folded(None))
+    wholes = [x.alias(f"{name}_whole") for x, name in zip(folded(F.col("__whole")), MEASURES)]
+    found = per_group.groupBy("__idx").agg(*folded(F.col("__value")), *wholes)
+    return found.select("__idx", *[F.col(x).cast(k).alias(x) for x in found.columns[1:] for k in ["decimal(38,0)" if x.endswith("_whole") else f"decimal(38,{places})"]])
 
 
 def column_counts(
@@ -484,7 +527,7 @@ def column_sums(
     value, adds nothing. Non-numeric compared columns are rejected.
 
     ``unique_keys`` declares that no key repeats within a side. The result is the
-    same from half the reading, and a key that repeats ends the job.
+    same without a stored copy of the rows, and a key that repeats ends the job.
     """
     cols = _compared(source, keys, columns)
     bad = [

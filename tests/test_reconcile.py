@@ -230,6 +230,8 @@ def test_column_report_plan_stays_in_the_jvm_and_ships_rows_once(spark):
     for report in (reconcile.column_counts(s, t, ["k"]), reconcile.column_sums(s, t, ["k"])):
         plan = report._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        # Both passes read the stored rows; the extracts themselves are not read again.
+        assert "FileScan parquet" in plan and "Scan ExistingRDD" not in plan
 
 
 # Pairs of equal keys whose values are equal or not by type, not by text.
@@ -385,3 +387,24 @@ def test_key_profile_and_mismatch_by_column(spark):
     a, b = (df.withColumnRenamed("v", "v,1") for df in (a, b))
     drift = [tuple(r) for r in reconcile.mismatch_by_column(a, b, ["k", "j"]).collect()]
     assert drift == [("v,1", 1), ("w", 2)]
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+@pytest.mark.parametrize(
+    "kind, values, total",
+    [
+        ("decimal(18,8)", ["0.12345678", "1.00000001"], "1.12345679"),
+        ("decimal(38,18)", ["200000000000000.000000000000000001", "-0.000000000000000002"], "199999999999999.999999999999999999"),
+        ("decimal(38,0)", ["12345678901234567890123456789012345", "1"], "12345678901234567890123456789012346"),
+        ("double", ["1e21", "0.25"], "1000000000000000000000.25"),
+        ("double", ["-0.75", "0.5"], "-0.25"),
+        ("bigint", ["9223372036854775807", "9223372036854775807"], "18446744073709551614"),
+    ],
+)
+def test_control_totals_keep_every_digit(spark, kind, values, total, copies):
+    rows = [(i % copies, v) for i, v in enumerate(values)] if copies > 1 else [(i, v) for i, v in enumerate(values)]
+    s = spark.createDataFrame(rows, "id int, v string").selectExpr("id", f"cast(v as {kind}) v")
+    if copies > 1:  # every key has two different rows
+        s = s.union(s.selectExpr("id", f"cast(0 as {kind}) v"))
+    got = by_column(reconcile.column_sums(s, s, ["id"]))["v"]
+    assert got[:3] == (Decimal(total),) * 3 and got[3:] == (0, 0)
