@@ -1,12 +1,29 @@
-"""Walking parent links (reporting lines, account trees)."""
+"""Walking parent links (reporting lines, account trees).
+
+Every round doubles the distance that is covered, so the number of Spark jobs grows
+with the logarithm of the depth of the trees. Each round is stored in the shared
+checkpoint folder, which keeps plans short and survives lost executors.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import col, literal_rows
-from tallyspark.session import checkpoint_root
+from tallyspark.functions.columns import col
+from tallyspark.session import stored
+
+
+def _links(df: DataFrame, id_column: str, parent_column: str) -> DataFrame:
+    """Rows (``node``, ``up``) that name an existing row, and not themselves, as parent."""
+    ids = df.select(col(id_column).alias("up")).distinct()
+    links = df.select(col(id_column).alias("node"), col(parent_column).alias("up")).where("node <> up")
+    return links.join(ids, "up", "left_semi").select("node", "up").distinct()
+
+
+def _jumps(links: DataFrame) -> DataFrame:
+    """Each node with the one twice as far up."""
+    return links.join(links.select(F.col("node").alias("up"), F.col("up").alias("top")), "up").select("node", F.col("top").alias("up"))
 
 
 def ancestors(
@@ -22,55 +39,78 @@ def ancestors(
     Depth 1 is the direct parent. A link is followed only when it names an
     existing row, so a null or unknown parent ends the chain (and is not
     listed). Should a chain come back to an id already on it, the walk
-    stops before repeating it.
+    stops before repeating it. Ids must be unique.
+    """
+    known = stored(_links(df, id_column, parent_column).withColumn("depth", F.lit(1)), "ancestors")
+    far, step, before = known, 1, None
+    while (live := far.count()) and live != before:
+        # The way up to the farthest known ancestor, and on by all that is known of that one.
+        onwards = known.select(F.col("node").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
+        found = far.drop("depth").join(onwards, "up").select("node", F.col("top").alias("up"), (F.col("more") + step).alias("depth"))
+        found = stored(found, "ancestors")
+        known, step, before = known.union(found), 2 * step, live
+        far = found.where(F.col("depth") == step)
+    if live:
+        # No chain has ended in this round, so those that are left run in circles.
+        circling = far.select("node").distinct()
+        ended = known.join(circling, "node", "left_anti")
+        round_, size = known.join(circling, "node", "left_semi"), None
+        while True:
+            nearest = round_.where("node <> up").groupBy("node", "up").agg(F.min("depth").alias("depth"))
+            round_ = stored(nearest, "circles")
+            if (now := round_.count()) == size:
+                break
+            size = now
+            onwards = round_.select(F.col("node").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
+            round_ = round_.union(round_.join(onwards, "up").select("node", "top", F.col("depth") + F.col("more")))
+        known = ended.union(round_)
+    return known.select(F.col("node").alias(node_out), F.col("up").alias(ancestor_out), F.col("depth").cast("int").alias(depth_out))
 
-    The walk extends all chains one level per step with an equi-join of
-    the current frontier against the parent links, so the number of Spark
-    jobs grows with the depth of the trees, not with the number of rows.
-    Each level is checkpointed, which keeps plans short.
+
+def _sums_below(own: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``n`` and ``total`` summed over itself and all below it, and the links that never end.
+
+    The sums are right only if there are no such links.
     """
-    checkpoint_root(df.sparkSession)
-    ids = df.select(col(id_column).alias("__id")).where(F.col("__id").isNotNull()).distinct()
-    links = (
-        df.select(col(id_column).alias("__child"), col(parent_column).alias("__parent"))
-        .where(F.col("__child").isNotNull() & F.col("__parent").isNotNull())
-        .join(ids, F.col("__parent") == F.col("__id"), "left_semi")
-        .distinct()
-    )
-    frontier = links.select(
-        F.col("__child").alias("__node"),
-        F.col("__parent").alias("__anc"),
-        F.lit(1).alias("__depth"),
-        F.array(F.col("__child"), F.col("__parent")).alias("__path"),
-    ).where(F.col("__node") != F.col("__anc"))
-
-    levels = []
-    while True:
-        # Materialise each level in the shared checkpoint folder: it cuts the
-        # plan and a lost executor does not force the walk to start over.
-        frontier = frontier.checkpoint(eager=True)
-        if frontier.isEmpty():
-            break
-        levels.append(frontier.select("__node", "__anc", "__depth"))
-        frontier = (
-            frontier.join(links, F.col("__anc") == F.col("__child"), "inner")
-            .where(~F.array_contains(F.col("__path"), F.col("__parent")))
-            .select(
-                F.col("__node"),
-                F.col("__parent").alias("__anc"),
-                (F.col("__depth") + 1).alias("__depth"),
-                F.array_append(F.col("__path"), F.col("__parent")).alias("__path"),
-            )
+    sums, before = own, None
+    while (live := links.count()) and live != before:
+        gained = links.join(sums, "node").groupBy(F.col("up").alias("node")).agg(F.sum("n").alias("more"), F.sum("total").alias("extra"))
+        sums = sums.join(gained, "node", "left").select(
+            "node", (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"), (F.col("total") + F.coalesce("extra", F.lit(0))).alias("total")
         )
+        sums, links, before = stored(sums, "sums-below"), stored(_jumps(links), "jumps"), live
+    return sums, links
 
-    if not levels:
-        id_type = df.schema[id_column].dataType.simpleString()
-        return literal_rows(df.sparkSession, [], [(node_out, id_type), (ancestor_out, id_type), (depth_out, "int")])
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.select(
-        F.col("__node").alias(node_out),
-        F.col("__anc").alias(ancestor_out),
-        F.col("__depth").cast("int").alias(depth_out),
+
+def totals_below(df: DataFrame, id_column: str, parent_column: str, value_column: str) -> DataFrame:
+    """For every row, how many others are below it by parent links, and the sum of their values.
+
+    Returns ``node``, ``children`` (directly below), ``n`` and ``total``; null values add
+    nothing. Rows whose links run in a circle are below each other, each counted once,
+    and nobody is below themselves. Ids must be unique.
+    """
+    links = stored(_links(df, id_column, parent_column), "links")
+    own = df.select(col(id_column).alias("node"), F.lit(1).cast("bigint").alias("n"), F.coalesce(col(value_column).cast("bigint"), F.lit(0)).alias("total"))
+    sums, endless = _sums_below(own, links)
+    if not endless.isEmpty():
+        # Jumps lead into the circles, and in the end only to the nodes on them.
+        size = None
+        while (now := endless.select("up").distinct().count()) != size:
+            endless, size = stored(_jumps(endless), "jumps"), now
+        on_circle = endless.select(F.col("up").alias("node")).distinct()
+        sums, _ = _sums_below(own, links.join(on_circle, "node", "left_anti"))
+        # Each circle is named by its smallest member.
+        around = stored(links.join(on_circle, "node", "left_semi").withColumn("least", F.least("node", "up")), "circles")
+        names = None
+        while (now := around.agg(F.sum(F.xxhash64("node", "least").cast("decimal(38,0)"))).first()) != names:
+            ahead = around.select(F.col("node").alias("up"), F.col("up").alias("top"), F.col("least").alias("other"))
+            around = stored(around.join(ahead, "up").select("node", F.col("top").alias("up"), F.least("least", "other").alias("least")), "circles")
+            names = now
+        members = around.select("node", "least").join(sums, "node")
+        circles = members.groupBy("least").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        sums = sums.join(on_circle, "node", "left_anti").union(members.select("node", "least").join(circles, "least").select("node", "n", "total"))
+    children = links.groupBy(F.col("up").alias("node")).agg(F.count("*").alias("children"))
+    values = own.select("node", F.col("total").alias("own"))
+    return sums.join(values, "node").join(children, "node", "left").select(
+        "node", F.coalesce("children", F.lit(0)).alias("children"), (F.col("n") - 1).alias("n"), (F.col("total") - F.col("own")).alias("total")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -158,3 +159,20 @@ def lookup(
         table = spark.createDataFrame(pairs, f"{quote(k)} {key_type}, {quote(out_column)} {value_type}")
     key_col = F.col(key) if isinstance(key, str) else key
     return df.join(table, key_col == F.col(k), "left").drop(k)
+
+
+def newest_values(sides: list[DataFrame], key: str, time: str) -> DataFrame:
+    """One row per ``key`` with the newest known value of every other column.
+
+    ``sides`` have the same columns. Each column is settled by itself: the row with
+    the latest ``time`` that holds a value gives it. At one time the earlier of
+    ``sides`` goes before the later ones, then the largest value wins. ``time`` is the
+    latest of all. Values are aggregated before they are shuffled, so a key may have
+    any number of rows.
+    """
+    names = sides[0].columns
+    rank = fresh_name(names, "rank")
+    tagged = [df.select(*[col(c) for c in names], F.lit(-i).alias(rank)) for i, df in enumerate(sides)]
+    rows = reduce(DataFrame.unionByName, tagged)
+    newest = [F.max(F.when(col(c).isNotNull(), F.struct(col(time), F.col(rank), col(c).alias("value")))).getField("value").alias(c) for c in names if c not in (key, time)]
+    return rows.groupBy(col(key)).agg(*newest, F.max(col(time)).alias(time)).select(*[col(c) for c in names])

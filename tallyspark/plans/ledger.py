@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.columns import literal_rows
 from tallyspark.operators import aggregate, layout, ordering, relational
 from tallyspark.sinks.writers import write_compacted, write_rebalanced
 from tallyspark.sources.files import read_parquet, read_table, with_source_file
-from tallyspark.session import scratch_path
+from tallyspark.session import scratch_path, stored
 
 TABLE = "ledger_entries"
 
@@ -24,6 +25,9 @@ ENTRY_TYPE_NAMES = {"C": "credit", "D": "debit", "R": "reversal"}
 # Entry types that get their own column in the per-customer pivot.
 PIVOT_TYPES = ["C", "D", "R"]
 
+# Daily batches that the lasting ledger table keeps in one folder.
+PERIOD_BATCHES = 32
+
 LARGE_DEBIT_THRESHOLD = "1000.00"
 
 
@@ -152,31 +156,38 @@ def ledger_statement_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_batches(entries: DataFrame, path: str) -> DataFrame:
-    """Put whole daily batches into the lasting ledger table at ``path``; returns the table.
+    """Add delivered entries to the lasting ledger table at ``path``; returns the table.
 
-    The table is stored by batch. Loading a batch replaces what the table held of
-    it and touches no other, so batches may come in any order and again. Copies of
-    an entry, which always share its batch, are kept once.
+    An entry is added if the table does not hold its ``entry_id`` yet, so deliveries
+    may be whole batches or parts of them, come in any order and again. Copies of an
+    entry are equal and share its batch, which is never null; so only the batches of
+    the delivery are looked through, and stored files are never written again.
     """
-    (
-        entries.distinct()
-        .hint("rebalance", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-    return entries.sparkSession.read.schema(entries.schema).parquet(path).select(*entries.columns)
-
-
-def ledger_load_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Load the delivered batches into the ledger table at ``path`` and return the table."""
-    return load_batches(ledger(spark, data_dir), path or scratch_path(spark, "ledger"))
+    spark = entries.sparkSession
+    entries = entries.dropDuplicates(["entry_id"])
+    entries = entries.withColumn("period", F.floor(F.col("batch_id") / PERIOD_BATCHES))
+    table = spark.read.schema(entries.schema)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        periods = [r[0] for r in entries.select("period").distinct().collect()]  # about one a month
+        known = table.parquet(path).where(F.col("period").isin(periods)).select("entry_id")
+        entries = stored(entries.join(known, "entry_id", "left_anti").select(*entries.columns), "new-entries")
+    entries.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(path)
+    return table.parquet(path).drop("period")
 
 
 def row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole numbers from 0, one for each ledger row, for instance to hand out new entry numbers."""
-    return spark.range(ledger(spark, data_dir).count())
+    """The whole numbers from 0, one for each ledger row, for instance to hand out new entry numbers.
+
+    The range starts from a table of one literal row, its first number and its
+    length, and an empty ledger gives an empty table of the same schema.
+    """
+    numbers = [("id", "bigint")]
+    n = ledger(spark, data_dir).count()
+    if not n:
+        return literal_rows(spark, [], numbers)
+    first, length = literal_rows(spark, [(0, n)], [("first", "bigint"), ("length", "bigint")]).first()
+    return spark.range(first, first + length)
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import aggregate, ordering, reconcile, relational
+from tallyspark.operators.relational import newest_values
+from tallyspark.session import scratch_path
 from tallyspark.sources import catalog
 from tallyspark.sources.files import read_table
 
@@ -59,6 +61,14 @@ def recon_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.schema_comparison(*_pair(spark, data_dir))
 
 
+def customer_master(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write one master row per customer to ``path``, with the newest known value of every column; returns it."""
+    path = path or scratch_path(spark, "customer-master")
+    master = newest_values(list(_pair(spark, data_dir)), "customer_id", "updated_at")
+    master.write.mode("overwrite").parquet(path)
+    return spark.read.schema(master.schema).parquet(path)
+
+
 def non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null values of every target column, each under the column's own name."""
     return aggregate.non_null_counts(read_table(spark, data_dir, TARGET_TABLE))
@@ -227,3 +237,9 @@ MISMATCH_BY_COLUMN_SQL = "\nUNION ALL\n".join(
 FROM recon_source s JOIN recon_target t ON {_on('s', 't', KEYS)} WHERE s.{c} <> t.{c}"""
     for c in _COMPARED
 )
+_NEWEST = "first({c} ORDER BY {c} IS NULL, updated_at DESC, side, {c} DESC) AS {c}"
+CUSTOMER_MASTER_SQL = f"""
+SELECT customer_id, {", ".join(_NEWEST.format(c=c) for c in ["customer_name", "category", *AMOUNT_COLUMNS, "discount_rate"])},
+       max(updated_at) AS updated_at
+FROM (SELECT *, 0 AS side FROM recon_source UNION ALL SELECT *, 1 FROM recon_target) GROUP BY customer_id
+"""

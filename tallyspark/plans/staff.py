@@ -138,6 +138,13 @@ def staff_with_superior(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired.select("emp_id", "name", "superior_emp_id", "superior_name")
 
 
+def staff_team_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee, the head count and salaries of everyone below, over all levels."""
+    below = hierarchy.totals_below(read_table(spark, data_dir, "staff"), "emp_id", "superior_emp_id", "salary")
+    names = {"node": "emp_id", "children": "direct_reports", "n": "all_reports", "total": "team_salary"}
+    return below.select(*[F.col(c).alias(name) for c, name in names.items()])
+
+
 def staff_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee with each superior above them and the levels between."""
     return hierarchy.ancestors(
@@ -253,3 +260,14 @@ FROM staff WHERE salary = (SELECT min(salary) FROM staff) GROUP BY salary
 """
 DEPARTMENTS_THRICE_SQL = "SELECT d.* FROM departments d, range(3)"
 STAFF_LINES_SQL = "SELECT CAST(emp_id AS VARCHAR) || ',' || name AS line FROM staff"
+TEAM_COST_SQL = """
+WITH RECURSIVE up AS (
+  SELECT s.emp_id AS e, p.emp_id AS a FROM staff s JOIN staff p ON p.emp_id = s.superior_emp_id
+  UNION
+  SELECT up.e, p.emp_id FROM up JOIN staff s ON s.emp_id = up.a JOIN staff p ON p.emp_id = s.superior_emp_id
+)
+SELECT s.emp_id, (SELECT count(*) FROM staff d WHERE d.superior_emp_id = s.emp_id AND d.emp_id <> s.emp_id) AS direct_reports,
+       count(b.emp_id) AS all_reports, CAST(coalesce(sum(b.salary), 0) AS BIGINT) AS team_salary
+FROM staff s LEFT JOIN up ON up.a = s.emp_id AND up.e <> s.emp_id LEFT JOIN staff b ON b.emp_id = up.e
+GROUP BY s.emp_id
+"""

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import itertools
 import json
 import os
+import random
 import uuid
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from tallyspark.operators import reconcile
+from tallyspark.operators import reconcile, relational
 from tallyspark.operators.reconcile import MEASURES, SchemaMismatchError
-from tallyspark.plans import ledger, order_items, recon_jobs, staff, text_reports
+from tallyspark.plans import ledger, order_items, recon_jobs, settlement, staff, text_reports
 from tallyspark.sources.files import read_text_lines
 from tallyspark.sources.jdbc import Connection, write_jdbc
 
@@ -184,7 +188,8 @@ def test_ledger_batches_load_in_any_order_and_again(spark, tiny_dir, workdir):
     path = os.path.join(workdir, "ledger")
     last = entries.agg({"batch_id": "max"}).first()[0]
     late, early = entries.where(f"batch_id > {last // 2}"), entries.where(f"batch_id <= {last // 2}")
-    for delivery in (late, early, late):
+    part = late.where("entry_id % 3 = 0")
+    for delivery in (part, late, early, part, late):
         table = ledger.load_batches(delivery, path)
     assert table.count() == entries.select("entry_id").distinct().count()
     assert table.exceptAll(entries.distinct()).count() == 0
@@ -241,3 +246,29 @@ def test_numbering_lines_does_not_shuffle_them(spark, workdir):
     source = write_files(os.path.join(workdir, "in"), {"notes": "a\nb\n"})
     plan = read_text_lines(spark, source)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_debits_are_settled_by_the_oldest_credits(spark, monkeypatch):
+    monkeypatch.setattr(settlement, "STRETCH", 4)
+    random.seed(6)
+    rows = [(i, random.choice("ab"), random.choice(["C", "D", "D", "R"]), Decimal(random.randrange(1, 9)), dt.datetime(2025, 1, 1 + random.randrange(9))) for i in range(80)]
+    rows += rows[:10] + [(99, "a", "C", None, dt.datetime(2025, 1, 1)), (98, "a", "D", Decimal(-5), dt.datetime(2025, 1, 1))]
+    entries = spark.createDataFrame(rows, "entry_id bigint, cust string, entry_type string, amt decimal(18,2), entry_ts timestamp_ntz")
+    want = []
+    for cust in "ab":
+        # One coin at a time.
+        coins = {k: [r[0] for r in sorted(set(rows[:80]), key=lambda r: (r[4], r[0])) if r[1:3] == (cust, k) for _ in range(int(r[3]))] for k in "CD"}
+        pairs = Counter(itertools.zip_longest(coins["C"], coins["D"]))
+        want += [(cust, c, d, Decimal(n)) for (c, d), n in pairs.items()]
+    key = lambda r: tuple((x is None, x) for x in r[:3])
+    assert sorted((tuple(r) for r in settlement.settle(entries).collect()), key=key) == sorted(want, key=key)
+
+
+def test_newest_values_are_settled_column_by_column(spark):
+    schema = "id int, t int, a string, b double"
+    one = spark.createDataFrame([(1, 1, "old", 1.0), (1, 3, None, None), (1, 2, "x", 2.0), (2, 1, None, None)], schema)
+    two = spark.createDataFrame([(1, 2, "y", float("nan")), (3, 1, "", 0.0), (3, 1, "z", float("nan"))], schema)
+    got = relational.newest_values([one, two], "id", "t")
+    assert sorted(map(str, got.collect())) == [
+        "Row(id=1, t=3, a='x', b=2.0)", "Row(id=2, t=1, a=None, b=None)", "Row(id=3, t=1, a='z', b=nan)"
+    ]

@@ -159,6 +159,24 @@ def test_ancestors_stop_at_unknown_and_cycles(spark):
     assert got == [(2, 1, 1), (3, 1, 2), (3, 2, 1), (5, 6, 1), (6, 5, 1)]
 
 
+def test_long_chains_and_circles(spark):
+    # 0..40 in a line, 50..54 in a circle with 60 and 61 before it, 70 above itself.
+    up = {k: k - 1 for k in range(1, 41)} | {50: 51, 51: 52, 52: 53, 53: 54, 54: 50, 60: 52, 61: 60, 70: 70, 0: None}
+    links = spark.createDataFrame([(k, v, k) for k, v in up.items()], "id bigint, parent bigint, pay int")
+    chains = {}
+    for k in up:
+        chains[k], at = [], up[k]
+        while at in up and at != k and at not in chains[k]:
+            chains[k].append(at)
+            at = up[at]
+    got = rows(hierarchy.ancestors(links, "id", "parent", "id", "anc", "depth"))
+    assert sorted(got) == sorted((k, a, d) for k, chain in chains.items() for d, a in enumerate(chain, 1))
+    below = {k: [x for x in up if k in chains[x]] for k in up}
+    direct = {k: sum(v == k for x, v in up.items() if x != k) for k in up}
+    got = rows(hierarchy.totals_below(links, "id", "parent", "pay"))
+    assert sorted(got) == sorted((k, direct[k], len(b), sum(b)) for k, b in below.items())
+
+
 def test_keep_and_release(spark, tiny_dir):
     from tallyspark.sources.files import read_table
 
