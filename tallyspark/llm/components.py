@@ -64,19 +64,19 @@ def join_sets(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def bucket_cells(members: DataFrame, block: int) -> DataFrame:
     """Deal the members of every bucket so that no task compares more than two blocks.
 
-    ``members`` has a ``bucket``, an ``id`` and more columns. A bucket of up
-    to ``block`` members is one cell. A larger one is cut into parts by a hash
+    ``members`` has a ``bucket``, an ``id``, a ``weight`` and more columns. A bucket
+    of up to ``block`` in weight is one cell. A larger one is cut into parts by a hash
     of the id, and each pair of parts is a cell of its own, so that every two
     members still meet in one. Buckets of one member go. Adds ``cell``.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    parts = F.ceil(F.col("size") / block).cast("int")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("weight").alias("weights")).where("size > 1")
+    parts = F.ceil(F.col("weights") / block).cast("int")
     part = F.pmod(F.xxhash64("id"), parts).cast("int")
     cells = F.transform(
         F.sequence(F.lit(0), parts - 1),
         lambda other: F.least(part, other) * parts + F.greatest(part, other),
     )
-    return members.join(sizes, "bucket").withColumn("cell", F.explode(cells)).drop("size")
+    return members.join(sizes, "bucket").withColumn("cell", F.explode(cells)).drop("size", "weights")
 
 
 Near = Callable[[pd.DataFrame, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -86,7 +86,8 @@ def links_in_buckets(members: DataFrame, near: Near, block: int, details: DataFr
     """Links (``a``, ``b``) that join all near members (bucket, id) of each bucket.
 
     ``details`` has more columns by ``id`` for the comparison; only members that
-    meet another one are joined with them.
+    meet another one are joined with them. ``block`` bounds what is compared at once:
+    so many members, or so much of their ``weight`` where they have one.
 
     ``near`` gets the rows of whole cells and the cell each row is in, sorted,
     and yields index pairs of near rows. Instead of all pairs, a cell returns
@@ -106,7 +107,7 @@ def links_in_buckets(members: DataFrame, near: Near, block: int, details: DataFr
         rest: list[pd.DataFrame] = []
         for batch in batches:
             rest.append(batch)
-            if not len(batch) or sum(map(len, rest)) < block:
+            if not len(batch) or sum(b["weight"].sum() for b in rest) < block:
                 continue
             rows, last = pd.concat(rest, ignore_index=True), batch.iloc[-1]
             unfinished = (rows["bucket"] == last["bucket"]) & (rows["cell"] == last["cell"])
@@ -115,7 +116,9 @@ def links_in_buckets(members: DataFrame, near: Near, block: int, details: DataFr
         if rest:
             yield compare(pd.concat(rest, ignore_index=True))
 
-    cells = bucket_cells(members, block)
+    if "weight" not in members.columns:
+        members = members.withColumn("weight", F.lit(1))
+    cells = bucket_cells(members.withColumn("weight", F.greatest("weight", F.lit(1))), block)
     if details is not None:
         cells = cells.join(details, "id")
     cells = cells.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", "id")

@@ -13,21 +13,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import col
 from tallyspark.llm.components import connected_components, links_in_buckets
 from tallyspark.llm.words import hash_words, mix, shingles, slices
-from tallyspark.session import stored
+from tallyspark.session import stored, stored_for_join
 
 SHINGLE_WORDS = 5
 HASHES = 128
-#: Places in a band: with 128 places, pairs at similarity 0.8 share a band with probability 0.9998.
+#: Places in a band: of 128 places, pairs at similarity 0.8 share a band with probability 0.95, at 0.85 with 0.99.
 BAND = 8
 SIMILARITY = 0.8
-#: Texts of one bucket that are compared in one task.
-BLOCK = 2_000
+#: Shingles of one bucket, and sets, that are compared at once.
+BLOCK, BLOCK_TEXTS = 1_000_000, 2_000
 #: Cells of up to so many members are compared together.
 SMALL_CELL = 64
 
@@ -86,13 +86,16 @@ def likeness(a: Column, b: Column) -> Column:
     return share(a, b)
 
 
-def jaccard_links(members: DataFrame, sets: DataFrame, similarity: float, block: int = BLOCK) -> DataFrame:
+def jaccard_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) that join all members (bucket, id) of a bucket whose shingle sets are similar enough.
 
     ``sets`` holds the distinct ``shingles`` of each ``id``. Every pair that
-    shares a bucket is compared exactly.
+    shares a bucket is compared exactly. Where sets may be large, ``members``
+    tells their sizes as ``weight``.
     """
-    return links_in_buckets(members, lambda rows, cell: similar_pairs(rows["shingles"].tolist(), cell, similarity), block, sets)
+    least = F.lit(BLOCK // BLOCK_TEXTS)
+    members = members.withColumn("weight", F.greatest("weight", least) if "weight" in members.columns else least)
+    return links_in_buckets(members, lambda rows, cell: similar_pairs(rows["shingles"].tolist(), cell, similarity), BLOCK, sets)
 
 
 def similar_pairs(sets: list[np.ndarray], cell: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -132,66 +135,70 @@ def similar_pairs(sets: list[np.ndarray], cell: np.ndarray, similarity: float) -
             yield np.full(len(near), k), near
 
 
-def bands(print_: Column, n_hashes: int = HASHES, band: int = BAND) -> Column:
-    """One hash per band of a fingerprint."""
-    width = band * _HEX
-    return F.array(*[F.xxhash64(F.lit(k), F.substring(print_, k * width + 1, width)) for k in range(n_hashes // band)])
+def text_keys(text: Column, size: int = SHINGLE_WORDS) -> Column:
+    """What near copies are found by, from one reading of each text.
+
+    ``id`` is a hash of all distinct shingles, equal for texts with equal sets;
+    ``weight`` is their number; ``band0`` and so on hash a band of the signature each.
+    """
+    names = [f"band{k}" for k in range(HASHES // BAND)]
+    factors = mix(np.arange(1, BAND // 4 + 1, dtype=np.uint64)) | np.uint64(1)
+
+    @F.pandas_udf("id bigint, weight int, " + ", ".join(f"{name} bigint" for name in names))
+    def keys(texts: pd.Series) -> pd.DataFrame:
+        done = [pd.DataFrame(columns=["id", "weight", *names], dtype=np.int64)]
+        for part in slices(texts):
+            hashes, owner, _ = shingles(hash_words(part), len(part), size)
+            # Four places fill one 64-bit number.
+            packed = signatures(hashes, owner, len(part)).view(np.uint64).reshape(len(part), len(names), -1)
+            found = mix((packed * factors).sum(2, dtype=np.uint64) + np.arange(len(names), dtype=np.uint64)).view(np.int64)
+            own = [np.unique(h) for h in np.split(hashes, np.searchsorted(owner, np.arange(1, len(part))))]
+            sums = mix(np.array([mix(h).sum(dtype=np.uint64) for h in own], np.uint64)).view(np.int64)
+            done.append(pd.DataFrame({"id": sums, "weight": [len(h) for h in own], **dict(zip(names, found.T))}))
+        return pd.concat(done, ignore_index=True)
+
+    return keys(text)
 
 
 def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """Each row's fingerprint and the smallest id among its near copies.
+    """Each row's near copy with the smallest id, which may be the row itself.
 
     Bands of signatures are joined in Spark and pairs in a shared bucket are
     verified by their exact Jaccard similarity. Equal shingle sets are collapsed
-    before. Returns ``doc_id``, ``fingerprint``, ``near_id``. Texts without
-    words are copies of each other. An id is null only where all ids of its
-    group are.
+    before. Returns ``doc_id``, ``near_id``. Texts without words, null ones included,
+    are copies of each other. An id is null only where all ids of its group are.
     """
     rows = docs.select(col(doc_id).alias("doc_id"), col(text).alias("text"))
-    signed = stored(rows.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"), set_id(F.col("text")).alias("id")), "signatures")
-    sets = signed.groupBy("id").agg(F.min("doc_id").alias("least"), F.first("fingerprint").alias("print"))
+    keyed = stored(rows.select("doc_id", text_keys(F.col("text")).alias("key")).select("doc_id", "key.*"), "text-keys")
+    names = [c for c in keyed.columns if c.startswith("band")]
+    sets = stored(keyed.groupBy("id").agg(F.min("doc_id").alias("least"), *[F.first(c).alias(c) for c in ("weight", *names)]), "shingle-sets")
 
     # Near copies share many buckets. Those with the same members count as one, so a pair is compared once.
-    bucket = Window.partitionBy("bucket")
-    members = sets.select("id", "least", F.explode(bands(F.col("print"))).alias("bucket")).select(
-        "id", "least", *[f("id").over(bucket).alias(f.__name__) for f in (F.min, F.max, F.count)], F.bit_xor(F.xxhash64("id")).over(bucket).alias("all")
-    )
-    members = stored(members.where("min < max").select(F.xxhash64("min", "max", "count", "all").alias("bucket"), "id", "least").distinct(), "collisions")
-
-    # Only texts that share a bucket are cut into shingles again.
-    wanted = members.select(F.col("least").alias("holder")).distinct()
+    placed = sets.select("id", "least", "weight", F.explode(F.array(*names)).alias("at"))
+    held = placed.groupBy("at").agg(F.min("id").alias("min"), F.max("id").alias("max"), F.bit_xor(F.xxhash64("id")).alias("all"))
+    shared = stored_for_join(held.where("min < max").select("at", F.xxhash64("min", "max", "all").alias("bucket")), "shared-buckets")
+    members = stored(placed.join(shared, "at").select("bucket", "id", "least", "weight").distinct(), "collisions")
+
+    # Only texts that share a bucket are cut into shingles again, where they are.
+    wanted = stored_for_join(members.select(F.col("least").alias("holder")).distinct(), "holders")
     texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-    shingled = texts.select(set_id(F.col("text")).alias("id"), shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["id"])
-    roots = connected_components(jaccard_links(members.select("bucket", "id"), shingled, similarity))
+    shingled = texts.select(text_keys(F.col("text")).getField("id").alias("id"), shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["id"])
+    roots = stored(connected_components(jaccard_links(members.select("bucket", "id", "weight"), shingled, similarity)), "near-sets")
     rooted = sets.join(roots, F.col("id") == F.col("node"), "left").select("id", "least", F.coalesce("root", "id").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("near_id")), "root").select("id", "near_id")
-    return signed.join(named, "id").select("doc_id", "fingerprint", "near_id")
-
-
-def shingle_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
-    """The distinct shingle hashes of each text, sorted."""
-    for part in slices(texts):
-        values, text, _ = shingles(hash_words(part), len(part), size)
-        for own in np.split(values, np.searchsorted(text, np.arange(1, len(part)))):
-            yield np.unique(own.view(np.int64))
+    return keyed.select("doc_id", "id").join(named, "id").select("doc_id", "near_id")
 
 
 def shingle_set(text: Column, size: int = SHINGLE_WORDS) -> Column:
-    """The distinct shingle hashes of a text column, sorted; empty for a text without words."""
+    """The distinct shingles of a text column as 32-bit hashes, sorted; empty for a text without words."""
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(shingle_sets(texts, size)), dtype=object)
+        out: list[np.ndarray] = []
+        for part in slices(texts):
+            values, owner, _ = shingles(hash_words(part), len(part), size)
+            short = (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            out += [np.unique(own) for own in np.split(short, np.searchsorted(owner, np.arange(1, len(part))))]
+        return pd.Series(out, dtype=object)
 
     return hashes(text)
-
-
-def set_id(text: Column, size: int = SHINGLE_WORDS) -> Column:
-    """One hash of all distinct shingles of a text column: equal for texts with equal sets."""
-
-    @F.pandas_udf("bigint")
-    def whole(texts: pd.Series) -> pd.Series:
-        sums = [mix(s.view(np.uint64)).sum(dtype=np.uint64) for s in shingle_sets(texts, size)]
-        return pd.Series(mix(np.array(sums, np.uint64)).view(np.int64))
-
-    return whole(text)
