@@ -31,6 +31,9 @@ BLOCK, BLOCK_TEXTS = 1_000_000, 2_000
 #: Cells of up to so many members are compared together.
 SMALL_CELL = 64
 
+#: Bytes of text whose shingles a task holds at once.
+SLICE = 1 << 18
+
 _HEX = 4  # digits per place
 _MULTIPLY = mix(np.arange(1, 1025, dtype=np.uint64)) | np.uint64(1)
 _ADD = mix(np.arange(2001, 3025, dtype=np.uint64))
@@ -63,7 +66,7 @@ def fingerprint(text: Column, size: int = SHINGLE_WORDS, n_hashes: int = HASHES)
     @F.pandas_udf("string")
     def sign(texts: pd.Series) -> pd.Series:
         out: list[str] = []
-        for part in slices(texts):
+        for part in slices(texts, SLICE):
             hashes, text, _ = shingles(hash_words(part), len(part), size)
             places = signatures(hashes, text, len(part), n_hashes).astype(">u2")
             digits = places.tobytes().hex()
@@ -147,14 +150,14 @@ def text_keys(text: Column, size: int = SHINGLE_WORDS) -> Column:
     @F.pandas_udf("id bigint, weight int, " + ", ".join(f"{name} bigint" for name in names))
     def keys(texts: pd.Series) -> pd.DataFrame:
         done = [pd.DataFrame(columns=["id", "weight", *names], dtype=np.int64)]
-        for part in slices(texts):
+        for part in slices(texts, SLICE):
             hashes, owner, _ = shingles(hash_words(part), len(part), size)
             # Four places fill one 64-bit number.
             packed = signatures(hashes, owner, len(part)).view(np.uint64).reshape(len(part), len(names), -1)
             found = mix((packed * factors).sum(2, dtype=np.uint64) + np.arange(len(names), dtype=np.uint64)).view(np.int64)
-            own = [np.unique(h) for h in np.split(hashes, np.searchsorted(owner, np.arange(1, len(part))))]
-            sums = mix(np.array([mix(h).sum(dtype=np.uint64) for h in own], np.uint64)).view(np.int64)
-            done.append(pd.DataFrame({"id": sums, "weight": [len(h) for h in own], **dict(zip(names, found.T))}))
+            own = distinct_shingles(part, hashes, owner)
+            ids = np.array([set_id(h) for h in own], np.uint64).view(np.int64)
+            done.append(pd.DataFrame({"id": ids, "weight": [len(h) for h in own], **dict(zip(names, found.T))}))
         return pd.concat(done, ignore_index=True)
 
     return keys(text)
@@ -182,7 +185,7 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Only texts that share a bucket are cut into shingles again, where they are.
     wanted = stored_for_join(members.select(F.col("least").alias("holder")).distinct(), "holders")
     texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-    shingled = texts.select(text_keys(F.col("text")).getField("id").alias("id"), shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["id"])
+    shingled = texts.select(shingle_set(F.col("text")).alias("set")).select("set.*").dropDuplicates(["id"])
     roots = stored(connected_components(jaccard_links(members.select("bucket", "id", "weight"), shingled, similarity)), "near-sets")
     rooted = sets.join(roots, F.col("id") == F.col("node"), "left").select("id", "least", F.coalesce("root", "id").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("near_id")), "root").select("id", "near_id")
@@ -190,15 +193,25 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def shingle_set(text: Column, size: int = SHINGLE_WORDS) -> Column:
-    """The distinct shingles of a text column as 32-bit hashes, sorted; empty for a text without words."""
-
-    @F.pandas_udf("array<int>")
-    def hashes(texts: pd.Series) -> pd.Series:
-        out: list[np.ndarray] = []
-        for part in slices(texts):
-            values, owner, _ = shingles(hash_words(part), len(part), size)
-            short = (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            out += [np.unique(own) for own in np.split(short, np.searchsorted(owner, np.arange(1, len(part))))]
-        return pd.Series(out, dtype=object)
+    """The ``id`` of :func:`text_keys` and the distinct ``shingles`` as 32-bit hashes, sorted; none without words."""
+
+    @F.pandas_udf("id bigint, shingles array<int>")
+    def sets(texts: pd.Series) -> pd.DataFrame:
+        ids, out = [], []
+        for part in slices(texts, SLICE):
+            for own in distinct_shingles(part, *shingles(hash_words(part), len(part), size)[:2]):
+                ids.append(set_id(own))
+                out.append(np.unique((own >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+        return pd.DataFrame({"id": np.array(ids, np.uint64).view(np.int64), "shingles": pd.Series(out, dtype=object)})
+
+    return sets(text)
+
+
+def distinct_shingles(texts: list[bytes], hashes: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
+    """The distinct hashes of each text."""
+    return [np.unique(own) for own in np.split(hashes, np.searchsorted(owner, np.arange(1, len(texts))))]
+
 
-    return hashes(text)
+def set_id(hashes: np.ndarray) -> np.uint64:
+    """One hash of a set of hashes."""
+    return mix(mix(hashes).sum(dtype=np.uint64, keepdims=True))[0]

@@ -44,10 +44,18 @@ _LEVEL = 3
 
 
 def url_key(url: str | None) -> str:
-    """The sorting key of a URL: host labels from the last to the first, then path and query. Empty for null."""
-    parts = urlsplit((url or "").strip()) if "[" not in (url or "") else None
+    """The sorting key of a URL: host labels from the last to the first, then path and query. Empty for null.
+
+    It depends only on the text that a record's header keeps of the URL. One that is no
+    valid URL counts as text without a host.
+    """
+    url = _text(url)
+    try:
+        parts = urlsplit(url.strip()) if "[" not in url else None
+    except ValueError:
+        parts = None
     if parts is None or not parts.netloc:
-        key = url or ""
+        key = url
     else:
         host, _, port = parts.netloc.rpartition("@")[2].lower().partition(":")
         key = ",".join(reversed(host.split("."))) + (f":{port}" if port else "") + ")" + (parts.path or "/")

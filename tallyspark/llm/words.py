@@ -45,13 +45,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
-    """The texts in UTF-8, null as empty, in lists of about SLICE_BYTES."""
+def slices(texts: Iterable[str | None], most: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """The texts in UTF-8, null as empty, in lists of about ``most`` bytes."""
     part: list[bytes] = []
     size = 0
     for t in texts:
         b = t.encode() if t else b""
-        if part and size + len(b) > SLICE_BYTES:
+        if part and size + len(b) > most:
             yield part
             part, size = [], 0
         part.append(b)

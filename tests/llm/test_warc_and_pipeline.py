@@ -32,6 +32,15 @@ def test_pages_come_back_whole(spark, monkeypatch):
         assert (r["record_type"], r["refers_to"]) == (("response", None) if keeper == r["page_id"] else ("revisit", keeper))
 
 
+def test_any_url_can_be_archived(spark):
+    urls = ["http://a]b.example/", "http://a\u2100b.example/", "http://[1", "http://[::1]/x", "//", "http://k.ex\r\nample/\n keeper"]
+    html = sentence(2, 400)
+    pages = spark.createDataFrame([(k, u, html, "") for k, u in enumerate(urls)], PAGES)
+    archive = warc.write_archive(pages, scratch_path(spark, "archive"))
+    got = {r["page_id"]: (r["html"], r["refers_to"]) for r in warc.read_captures(pages, archive).collect()}
+    assert got == {k: (html, None if k == 5 else 5) for k in range(6)}
+
+
 def test_lookups_of_pages_that_were_never_archived(spark):
     pages = spark.createDataFrame([(k, f"http://a.example/{k}", "text", "") for k in range(20)], PAGES)
     archive = warc.write_archive(pages, scratch_path(spark, "archive"))
