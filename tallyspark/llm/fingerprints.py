@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 BLOCK, BLOCK_TEXTS = 1_000_000, 2_000
 #: Cells of up to so many members are compared together.
 SMALL_CELL = 64
+#: Values that members of cells may share, counted for every pair, when these are compared together.
+SHARED_VALUES = 1 << 22
 
 #: Bytes of text whose shingles a task holds at once.
 SLICE = 1 << 18
@@ -102,16 +104,33 @@ def jaccard_links(members: DataFrame, sets: DataFrame, similarity: float) -> Dat
 
 
 def similar_pairs(sets: list[np.ndarray], cell: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of one cell whose sets have a Jaccard similarity of ``similarity`` or more. ``cell`` must be sorted."""
+    """Index pairs of one cell whose sets have a Jaccard similarity of ``similarity`` or more. ``cell`` must be sorted.
+
+    Cells are compared a few at a time, by the number of shared values that their members may have.
+    """
+    if not len(sets):
+        return
     sizes = np.array([len(s) for s in sets], np.int64)
+    cell = np.unique(cell, return_inverse=True)[1]
+    costs = np.bincount(cell, sizes * np.minimum(np.bincount(cell)[cell], SMALL_CELL))
+    part = ((np.cumsum(costs) - costs) // SHARED_VALUES)[cell]
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(sets)]
+    for begin, end in zip(cuts, cuts[1:]):
+        for a, b in _compare(sets[begin:end], sizes[begin:end], cell[begin:end] - cell[begin], costs[cell[begin:end]], similarity):
+            yield a + begin, b + begin
+
+
+def _compare(
+    sets: list[np.ndarray], sizes: np.ndarray, cell: np.ndarray, costs: np.ndarray, similarity: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     if not sizes.sum():
         return
     owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
     order = np.lexsort((owner, values, cell[owner]))
     owner, values = owner[order], values[order]
-    members = np.bincount(cell)[cell]
+    large = (np.bincount(cell)[cell] > SMALL_CELL) | (costs > SHARED_VALUES)
     # Small cells, all at once: members that stand ``k`` places apart among those that share a value.
-    small = members[owner] <= SMALL_CELL
+    small = ~large[owner]
     few, shared = owner[small], values[small]
     pairs = []
     for k in range(1, SMALL_CELL):
@@ -125,7 +144,7 @@ def similar_pairs(sets: list[np.ndarray], cell: np.ndarray, similarity: float) -
         near = common >= similarity * (sizes[a] + sizes[b] - common) - 1e-9
         yield a[near], b[near]
     # Large cells, member by member against all others.
-    for c in np.unique(cell[members > SMALL_CELL]):
+    for c in np.unique(cell[large]):
         lo, hi = np.searchsorted(cell, [c, c + 1])
         begin, end = np.searchsorted(cell[owner], [c, c + 1])
         own_values, own_owner = values[begin:end], owner[begin:end] - lo
