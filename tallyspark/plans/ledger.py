@@ -176,6 +176,14 @@ def load_batches(entries: DataFrame, path: str) -> DataFrame:
     return table.parquet(path).drop("period")
 
 
+def ledger_load_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the delivered entries into the lasting ledger table at ``path`` and return the table.
+
+    Without ``path`` the table goes when the application ends.
+    """
+    return load_batches(ledger(spark, data_dir), path or scratch_path(spark, "ledger"))
+
+
 def row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole numbers from 0, one for each ledger row, for instance to hand out new entry numbers.
 

@@ -16,7 +16,7 @@ import os
 import duckdb
 import pytest
 
-from tallyspark.plans import ledger, medals, order_items, recon_jobs, reconciliation, staff, statement_recon, text_reports
+from tallyspark.plans import ledger, medals, order_items, recon_jobs, reconciliation, settlement, staff, statement_recon, text_reports
 
 CASES = {
     "record_summary": (reconciliation.recon_record_summary, reconciliation.RECORD_SUMMARY_SQL),
@@ -34,6 +34,10 @@ CASES = {
     "statement_changes": (statement_recon.repair_statements, statement_recon.STATEMENT_CHANGES_SQL),
     "monthly_statement": (ledger.ledger_statement_job, ledger.MONTHLY_STATEMENT_SQL),
     "ledger_load": (ledger.ledger_load_job, ledger.ENTRIES_ONCE_SQL),
+    "ledger_corrections": (settlement.ledger_corrections, settlement.CHANGED_BALANCES_SQL),
+    "ledger_settlement": (settlement.ledger_settlement, settlement.SETTLEMENT_SQL),
+    "customer_master": (reconciliation.customer_master, reconciliation.CUSTOMER_MASTER_SQL),
+    "team_cost": (staff.staff_team_cost, staff.TEAM_COST_SQL),
     "row_numbers": (ledger.row_numbers, ledger.ROW_NUMBERS_SQL),
     "medal_table": (medals.medal_table_job, medals.MEDAL_TABLE_SQL),
     "payroll_completeness": (text_reports.payroll_completeness_job, text_reports.PAYROLL_COMPLETENESS_SQL),
