@@ -9,7 +9,7 @@ and whose exact similarity then reaches the threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.columns import col
 from tallyspark.llm.components import connected_components, links_in_buckets
 from tallyspark.llm.words import hash_words, mix, shingles, slices
-from tallyspark.session import stored, stored_for_join
+from tallyspark.session import arrow_batches, stored, stored_for_join
 
 SHINGLE_WORDS = 5
 HASHES = 128
@@ -31,10 +31,10 @@ BLOCK, BLOCK_TEXTS = 1_000_000, 2_000
 #: Cells of up to so many members are compared together.
 SMALL_CELL = 64
 #: Values that members of cells may share, counted for every pair, when these are compared together.
-SHARED_VALUES = 1 << 22
+SHARED_VALUES = 1 << 21
 
-#: Bytes of text whose shingles a task holds at once.
-SLICE = 1 << 18
+#: Bytes of text whose shingles a task holds at once, and texts that reach a Python worker together.
+SLICE, BATCH_TEXTS = 1 << 18, 1_000
 
 _HEX = 4  # digits per place
 _MULTIPLY = mix(np.arange(1, 1025, dtype=np.uint64)) | np.uint64(1)
@@ -67,17 +67,26 @@ def fingerprint(text: Column, size: int = SHINGLE_WORDS, n_hashes: int = HASHES)
 
     @F.pandas_udf("string")
     def sign(texts: pd.Series) -> pd.Series:
-        out: list[str] = []
-        for part in slices(texts, SLICE):
-            hashes, text, _ = shingles(hash_words(part), len(part), size)
-            places = signatures(hashes, text, len(part), n_hashes).astype(">u2")
-            digits = places.tobytes().hex()
-            out += [digits[k : k + _HEX * n_hashes] for k in range(0, len(digits), _HEX * n_hashes)]
-        return pd.Series(out, dtype=object)
+        return pd.Series(hex_digits(text_signatures(texts, size, n_hashes)), dtype=object)
 
     return sign(text)
 
 
+def text_signatures(texts: Iterable[str | None], size: int = SHINGLE_WORDS, n_hashes: int = HASHES) -> np.ndarray:
+    """A signature per text, in 16-bit places. Null counts as empty."""
+    done = [np.zeros((0, n_hashes), np.uint16)]
+    for part in slices(texts, SLICE):
+        hashes, text, _ = shingles(hash_words(part), len(part), size)
+        done.append(signatures(hashes, text, len(part), n_hashes))
+    return np.concatenate(done)
+
+
+def hex_digits(places: np.ndarray) -> list[str]:
+    """Each signature as hex digits, four a place."""
+    digits, n = places.astype(">u2").tobytes().hex(), _HEX * places.shape[1]
+    return [digits[k : k + n] for k in range(0, len(digits), n)]
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal places of two fingerprints, 0 to 1: the estimated Jaccard similarity."""
 
@@ -191,13 +200,15 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     are copies of each other. An id is null only where all ids of its group are.
     """
     rows = docs.select(col(doc_id).alias("doc_id"), col(text).alias("text"))
-    keyed = stored(rows.select("doc_id", text_keys(F.col("text")).alias("key")).select("doc_id", "key.*"), "text-keys")
+    with arrow_batches(docs.sparkSession, BATCH_TEXTS):
+        keyed = stored(rows.select("doc_id", text_keys(F.col("text")).alias("key")).select("doc_id", "key.*"), "text-keys")
     names = [c for c in keyed.columns if c.startswith("band")]
-    sets = stored(keyed.groupBy("id").agg(F.min("doc_id").alias("least"), *[F.first(c).alias(c) for c in ("weight", *names)]), "shingle-sets")
+    sets = stored_for_join(keyed.groupBy("id").agg(F.min("doc_id").alias("least")), "shingle-sets")
 
     # Near copies share many buckets. Those with the same members count as one, so a pair is compared once.
-    placed = sets.select("id", "least", "weight", F.explode(F.array(*names)).alias("at"))
-    held = placed.groupBy("at").agg(F.min("id").alias("min"), F.max("id").alias("max"), F.bit_xor(F.xxhash64("id")).alias("all"))
+    holds = (keyed["id"] == sets["id"]) & keyed["doc_id"].eqNullSafe(sets["least"])
+    placed = keyed.join(sets, holds).select(keyed["id"], "least", "weight", F.explode(F.array(*names)).alias("at"))
+    held = placed.groupBy("at").agg(F.min("id").alias("min"), F.max("id").alias("max"), F.bit_xor("id").alias("all"))
     shared = stored_for_join(held.where("min < max").select("at", F.xxhash64("min", "max", "all").alias("bucket")), "shared-buckets")
     members = stored(placed.join(shared, "at").select("bucket", "id", "least", "weight").distinct(), "collisions")
 
