@@ -182,8 +182,10 @@ def with_benchmark_hits(
     runs of words (start, end exclusive), joined where they touch, and
     ``items`` the ids, as strings, of all items with an occurring window,
     sorted and each once. All columns and all rows of ``docs`` stay. Without
-    items, or where items have no words, nothing is hit.
+    items, or where items have no words, nothing is hit. A column of ``docs``
+    that has the name ``out`` is replaced.
     """
+    docs = docs.drop(*[c for c in docs.columns if c.lower() == out.lower() != text.lower()])
     sized = items.select(col(item_id).cast("string").alias("id"), col(item_text).alias("text"))
     chars = sized.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-chars // block_chars))

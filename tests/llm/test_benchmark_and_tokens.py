@@ -63,6 +63,16 @@ def greedy(word, first, later):
     return n
 
 
+def test_benchmark_hits_replace_a_column_of_their_name(spark):
+    text = sentence(1, 30)
+    docs = spark.createDataFrame([(1, text, "old"), (2, None, None)], "doc_id bigint, text string, Benchmark_Hits string")
+    items = spark.createDataFrame([("a", text), ("b", sentence(2, 30))], "item_id string, text string")
+    for block_chars in (10, 1_000_000):
+        got = decontaminate.with_benchmark_hits(docs, items, block_chars=block_chars)
+        assert got.columns == ["doc_id", "text", "benchmark_hits"]
+        assert {r["doc_id"]: r["benchmark_hits"]["items"] for r in got.collect()} == {1: ["a"], 2: []}
+
+
 def test_automaton_counts_what_greedy_search_counts():
     random.seed(2)
     draw = lambda n, k: {"".join(random.choices("abc", k=random.randint(1, k))) for _ in range(n)}
