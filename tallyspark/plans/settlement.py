@@ -70,15 +70,16 @@ def settle(entries: DataFrame) -> DataFrame:
     ends = placed.groupBy("cust", end.alias("end")).agg(*ids)
 
     ends = global_index(ends, ["cust", "end"], "place").withColumn("stretch", F.floor(F.col("place") / STRETCH))
-    here = Window.partitionBy("cust", "stretch").orderBy("end")
-    onwards = here.rowsBetween(0, Window.unboundedFollowing)
-    near = ends.select("cust", "stretch", "end", F.lag("end").over(here).alias("start"), *[F.first(s, True).over(onwards).alias(s) for s in sides])
+    # Read backwards, as Spark keeps a running value from the first row on but starts anew for each row of a frame that runs to the last.
+    here = Window.partitionBy("cust", "stretch").orderBy(F.desc("end"))
+    onwards = here.rowsBetween(Window.unboundedPreceding, 0)
+    near = ends.select("cust", "stretch", "end", F.lead("end").over(here).alias("start"), *[F.last(s, True).over(onwards).alias(s) for s in sides])
     # What lies beyond a stretch is known from one row for each.
     first = [F.min_by(s, F.when(F.col(s).isNotNull(), F.col("end"))).alias(s) for s in sides]
     stretches = ends.groupBy("cust", "stretch").agg(F.max("end").alias("last"), *first)
-    along = Window.partitionBy("cust").orderBy("stretch")
-    later = along.rowsBetween(1, Window.unboundedFollowing)
-    beyond = stretches.select("cust", "stretch", F.lag("last").over(along).alias("previous"), *[F.first(s, True).over(later).alias(f"next_{s}") for s in sides])
+    along = Window.partitionBy("cust").orderBy(F.desc("stretch"))
+    later = along.rowsBetween(Window.unboundedPreceding, -1)
+    beyond = stretches.select("cust", "stretch", F.lead("last").over(along).alias("previous"), *[F.last(s, True).over(later).alias(f"next_{s}") for s in sides])
     both = near.join(stored_for_join(beyond, "stretches"), ["cust", "stretch"])
     return both.select(
         "cust",

@@ -264,6 +264,13 @@ def test_debits_are_settled_by_the_oldest_credits(spark, monkeypatch):
     assert sorted((tuple(r) for r in settlement.settle(entries).collect()), key=key) == sorted(want, key=key)
 
 
+def test_settling_a_large_customer_keeps_running_values(spark):
+    # A frame that runs to the last row is worked through again for every row.
+    entries = spark.createDataFrame([(1, "a", "C", 1, dt.datetime(2025, 1, 1))], "entry_id bigint, cust string, entry_type string, amt int, entry_ts timestamp_ntz")
+    plan = settlement.settle(entries)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_newest_values_are_settled_column_by_column(spark):
     schema = "id int, t int, a string, b double"
     one = spark.createDataFrame([(1, 1, "old", 1.0), (1, 3, None, None), (1, 2, "x", 2.0), (2, 1, None, None)], schema)
