@@ -86,3 +86,15 @@ def test_revenue_and_word_streams_match_batch(spark, workdir):
     landing2, out2, ckpt2 = (os.path.join(workdir, x) for x in ("landing2", "out2", "ckpt2"))
     run_in_two_turns(lambda: incremental.word_count_stream(spark, landing2, out2, ckpt2, files_per_batch=1), files, landing2)
     assert rows(incremental.word_count_table(spark, out2)) == rows(word_counts(lines))
+
+
+def test_many_small_files_are_counted_together(spark, workdir):
+    staged, landing, out, ckpt = (os.path.join(workdir, x) for x in ("staged", "landing", "out", "ckpt"))
+    os.makedirs(staged)
+    files = [os.path.join(staged, f"{k:02d}.txt") for k in range(40)]
+    for k, name in enumerate(files):
+        with open(name, "w") as fh:
+            fh.write(f"all {k % 2}\n")
+    run_in_two_turns(lambda: incremental.word_count_stream(spark, landing, out, ckpt), files, landing)
+    assert rows(incremental.word_count_table(spark, out)) == [("0", 20), ("1", 20), ("all", 40)]
+    assert sum(name.startswith("batch_id=") for name in os.listdir(out)) == 2
