@@ -4,8 +4,8 @@ Shared passages start anywhere in a text, so its own line breaks are no help. A
 paragraph here is ``PARAGRAPH_WORDS`` words from an anchor, and anchors are
 chosen by content: of every ``ANCHOR_WORDS`` neighbouring places the one with
 the smallest hash. Two documents that share a passage therefore cut the same
-paragraphs from it: at least one from any passage of
-``PARAGRAPH_WORDS + ANCHOR_WORDS - 1`` words.
+paragraphs from it: at least one from any passage of ``REACH`` words. A shorter
+text is also a paragraph as a whole.
 
 Equal paragraphs are collapsed first. The rest are joined where a band of their
 MinHash signatures collides, verified by exact Jaccard similarity, and grouped
@@ -30,33 +30,65 @@ from tallyspark.sources.files import read_table
 
 PARAGRAPH_WORDS = 26
 ANCHOR_WORDS = 26
+#: Words from which on a passage surely holds a paragraph.
+REACH = PARAGRAPH_WORDS + ANCHOR_WORDS - 1
+#: A text of fewer words is so like a paragraph inside it that it needs none besides itself.
+PARTED_WORDS = 32
 #: Bands of a signature and places in each: pairs at similarity 0.8 collide with probability 0.95 per paragraph.
 BANDS, PLACES = 3, 2
 
-_WEIGHTS = mix(np.arange(1, PARAGRAPH_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
+_WEIGHTS = mix(np.arange(1, REACH, dtype=np.uint64)) | np.uint64(1)
 
 
 def _windows(values: np.ndarray, size: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(values, size)
 
 
-def anchors(words: Words) -> np.ndarray:
-    """First words of the paragraphs of all texts. A text too short for ANCHOR_WORDS places has none."""
-    reach = PARAGRAPH_WORDS + ANCHOR_WORDS - 1
-    if len(words.hashes) < reach:
-        return np.zeros(0, np.int64)
-    starts = np.flatnonzero(words.text[: len(words.text) - reach + 1] == words.text[reach - 1 :])
-    order = mix(words.hashes[:-2] ^ (words.hashes[1:-1] << np.uint64(1)) ^ (words.hashes[2:] << np.uint64(2)))
-    return np.unique(starts + _windows(order, ANCHOR_WORDS)[starts].argmin(axis=1)) if len(starts) else starts
+def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The paragraphs of all texts: their first words and their numbers of words.
+
+    A text of fewer than REACH words is one as a whole. If it has PARTED_WORDS or
+    more, it also has the one that a longer text with the same words would have.
+    """
+    h, text = words.hashes, words.text
+    counts = np.bincount(text)
+    firsts = np.cumsum(counts) - counts
+    short = (counts > 0) & (counts < REACH)
+    places = _starts(text, PARAGRAPH_WORDS)
+    # Where no paragraph can begin, the order is last.
+    order = np.full(len(h) + ANCHOR_WORDS, np.iinfo(np.uint64).max)
+    order[places] = mix(h[places] ^ (h[places + 1] << np.uint64(1)) ^ (h[places + 2] << np.uint64(2)))
+    starts = np.concatenate([_starts(text, REACH), firsts[short & (counts >= PARTED_WORDS)]])
+    at = np.unique(starts + _windows(order, ANCHOR_WORDS)[starts].argmin(axis=1))
+    return np.concatenate([at, firsts[short]]), np.concatenate([np.full(len(at), PARAGRAPH_WORDS), counts[short]])
+
+
+def _starts(text: np.ndarray, size: int) -> np.ndarray:
+    """Words that ``size - 1`` more words of the same text follow."""
+    n = max(0, len(text) - size + 1)
+    return np.flatnonzero(text[:n] == text[size - 1 : size - 1 + n])
+
+
+def paragraph_shingles(words: Words, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the paragraphs of ``size`` words from ``at``: a hash of all their words, their shingles in a row and the paragraph of each.
+
+    A paragraph of fewer than SHINGLE_WORDS words has one shingle of all its words.
+    """
+    if not len(at):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    _, word = _ranges(size)
+    content = mix(np.add.reduceat(words.hashes[np.repeat(at, size) + word] * _WEIGHTS[word], np.cumsum(size) - size))
+    following = np.concatenate([words.hashes, np.zeros(SHINGLE_WORDS - 1, np.uint64)])
+    every = mix(sum(following[k : k + len(words.hashes)] * _WEIGHTS[k] for k in range(SHINGLE_WORDS)))
+    owner, k = _ranges(np.maximum(size - SHINGLE_WORDS + 1, 1))
+    parts = np.where(size[owner] < SHINGLE_WORDS, content[owner], every[at[owner] + k])
+    return content.view(np.int64), parts, owner
 
 
-def paragraph_shingles(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the paragraphs that begin at ``at``: a hash of all their words, and their shingles."""
-    own = words.hashes[at[:, None] + np.arange(PARAGRAPH_WORDS)]
-    content = mix((own * _WEIGHTS).sum(axis=1, dtype=np.uint64))
-    n = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-    parts = sum(own[:, k : k + n] * _WEIGHTS[k] for k in range(SHINGLE_WORDS))
-    return content.view(np.int64), mix(parts)
+def _ranges(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts`` members of each group, in a row: the group and the position in it."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -67,11 +99,10 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             done = 0
             for part in slices(batch["text"]):
                 words = hash_words(part)
-                at = anchors(words)
-                content, parts = paragraph_shingles(words, at)
-                n = parts.shape[1] if len(at) else 1
-                places = signatures(parts.ravel(), np.repeat(np.arange(len(at)), n), len(at), BANDS * PLACES, wide=True)
-                rows = {"doc_id": batch["doc_id"].iloc[done + words.text[at]].array, "start": words.start[at], "end": words.end[at + PARAGRAPH_WORDS - 1], "content": content}
+                at, size = anchors(words)
+                content, parts, owner = paragraph_shingles(words, at, size)
+                places = signatures(parts, owner, len(at), BANDS * PLACES, wide=True)
+                rows = {"doc_id": batch["doc_id"].iloc[done + words.text[at]].array, "start": words.start[at], "end": words.end[at + size - 1], "content": content}
                 for k in range(BANDS):
                     band = sum(places[:, k * PLACES + p] * _WEIGHTS[p] for p in range(PLACES))
                     rows[f"band{k}"] = mix(band + np.uint64(k)).view(np.int64)
@@ -90,10 +121,11 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             for text, contents in zip(batch["text"], batch["contents"]):
                 words = hash_words([(text or "").encode()])
-                content, parts = paragraph_shingles(words, anchors(words))
+                content, parts, owner = paragraph_shingles(words, *anchors(words))
                 content, first = np.unique(content, return_index=True)
                 own = np.isin(content, contents)
-                yield pd.DataFrame({"id": content[own], "shingles": [np.unique(p.view(np.int64)) for p in parts[first[own]]]})
+                begin, end = (np.searchsorted(owner, first[own], side) for side in ("left", "right"))
+                yield pd.DataFrame({"id": content[own], "shingles": [np.unique(parts[b:e].view(np.int64)) for b, e in zip(begin, end)]})
 
     holders = docs.join(lists, F.col("doc_id").eqNullSafe(F.col("holder"))).select("text", "contents")
     return holders.mapInPandas(cut, "id bigint, shingles array<bigint>").dropDuplicates(["id"])
@@ -105,8 +137,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Returns ``doc_id``, ``start`` and ``end`` (code points, end exclusive),
     ``passage_id`` (equal for all occurrences), ``first_doc_id`` (smallest id
     that holds it) and ``removable`` (false for the first occurrence). Documents
-    that share no passage, null texts and short texts have no rows. Rows with
-    one id are one document.
+    that share no passage and texts without words, null ones included, have no
+    rows. Rows with one id are one document.
     """
     docs = docs.select(col(doc_id).cast("bigint").alias("doc_id"), col(text).alias("text"))
     cut = stored(paragraphs(docs), "paragraphs")

@@ -111,6 +111,22 @@ def test_passages_are_found_wherever_they_stand(table):
     assert all(len(set(c.split()) & set(shared.split())) > 20 for c in cut)
 
 
+def test_short_texts_are_passages_as_a_whole(table):
+    sizes = [1, 3, 5, 12, 25, 26, 27, 31, 32, 40, 50, 51]
+    texts = {n: sentence(300 + n, n) for n in sizes}
+    docs = [*texts.items(), *((100 + n, f" {t.upper()}.") for n, t in texts.items()), (500, sentence(7, 45)), (501, "-")]
+    found = passages.repeated_passages(table(docs)).collect()
+    assert {r["doc_id"] for r in found} == {*sizes, *(100 + n for n in sizes)}
+    assert all(r["first_doc_id"] == r["doc_id"] % 100 and r["removable"] == (r["doc_id"] > 100) for r in found)
+    assert {(r["doc_id"], r["start"], r["end"]) for r in found} >= {(n, 0, len(t)) for n, t in texts.items() if n < 51}
+
+
+def test_short_texts_are_found_with_an_edited_end_and_a_word_more(table):
+    a, b = sentence(8, 45), sentence(9, 50)
+    found = passages.repeated_passages(table([(1, a), (2, f"{a} other"), (3, b), (4, f"{b} other words"), (5, sentence(6, 45))])).collect()
+    assert {(r["doc_id"], r["first_doc_id"]) for r in found} == {(1, 1), (2, 1), (3, 3), (4, 3)}
+
+
 def test_a_passage_that_a_text_repeats_is_listed_at_every_place(table):
     shared = sentence(10, 60)
     twice = f"{sentence(20, 60)} {shared} {sentence(21, 60)} {shared} {sentence(22, 60)}"
